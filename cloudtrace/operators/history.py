@@ -46,7 +46,6 @@ def last_before(
     values: Mapping[str, Column],
     slice_col: Column,
     inclusive: bool = False,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for every row, the last non-null value of each expression over the earlier rows of its key.
 
@@ -54,9 +53,8 @@ def last_before(
     whose first component grows with ``slice_col`` (slices are contiguous ranges of the order). With ``inclusive`` the current row counts as "earlier". Output
     columns are named after the keys of ``values``.
 
-    The per-slice summary reads the input a second time. When only some rows can carry a value (the
-    right side of an as-of join), pass those rows as ``summary_source`` so that the summary reads just
-    them; otherwise materialise an expensive input first (see :func:`materialize`).
+    The per-slice summary reads the input a second time (only the key, order and value columns); an
+    expensive input should be materialised first (see :func:`materialize`).
     """
     names = list(values)
     tmp_in = {n: f"_in_{n}" for n in names}
@@ -70,8 +68,7 @@ def last_before(
     within = sliced.withColumns({tmp_in[n]: F.last(values[n], ignorenulls=True).over(w_in) for n in names})
 
     order_key = F.struct(*[F.col(o) for o in order])
-    source = sliced if summary_source is None else summary_source.withColumn(_SLICE, slice_col)
-    per_slice = source.groupBy(*part).agg(
+    per_slice = sliced.groupBy(*part).agg(
         *[F.max_by(values[n], F.when(values[n].isNotNull(), order_key)).alias(tmp_bucket[n]) for n in names]
     )
     w_carry = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -142,7 +139,6 @@ def asof_join(
         {"_match": F.col("_right")},
         days_slice("_t", slice_days),
         inclusive=True,
-        summary_source=r_side,
     )
     matched = scanned.where(F.col("_side") == 1).select(
         "_left", F.when(F.col("_t").isNotNull(), F.col("_match")).alias("_match")

@@ -1,0 +1,51 @@
+"""Helpers to run reference statements in DuckDB and compare rows with Spark results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from pathlib import Path
+
+import duckdb
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for p in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalised(rows):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=repr)
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False):
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
+    got = [tuple(r) for r in spark_df.collect()]
+    if ordered:
+        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
+    else:
+        g, e = normalised(got), normalised(expected)
+        assert len(g) == len(e), (len(g), len(e))
+        assert g == e
