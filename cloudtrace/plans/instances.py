@@ -146,14 +146,18 @@ def _first_non_empty(*cols: str) -> Column:
 
 
 def trace_from_finished(
-    finished: DataFrame, instance_type: str, masker: Masker, settings: TraceSettings = DEFAULT_SETTINGS
+    finished: DataFrame,
+    instance_type: str,
+    masker: Masker,
+    settings: TraceSettings = DEFAULT_SETTINGS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Shape finished event records into instance-trace rows (masked, with derived seconds).
 
     The host is the event's host, else the instance's; for bare metal the instance's node comes first.
     Identifiers are masked; NULL or empty identifiers become ``''``. Seconds are fractional, NULL-propagating
-    and may be negative. The result keeps ``event_audit_id`` as a stable tie-breaker for ordering and the
-    three size fields for packing.
+    and may be negative. The result keeps ``event_audit_id`` as a stable tie-breaker for ordering, the
+    three size fields for packing, and the ``keep`` columns.
     """
     if instance_type == "vm":
         host = _first_non_empty("event_host", "instance_host")
@@ -179,6 +183,7 @@ def trace_from_finished(
         "root_gb",
         "vcpus",
         "event_audit_id",
+        *keep,
     )
 
 
