@@ -205,3 +205,127 @@ def refine_vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day:
     return refine_events(merge_snapshot_events(events, deletes), settings.history_bucket_days)
 
 
+
+
+# ---- bare metal -------------------------------------------------------------------------------------------
+
+
+def baremetal_daily_snapshots(
+    spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date
+) -> dict[str, DataFrame]:
+    """Daily copies of the node, reservation-host, capability and property-name tables."""
+
+    def states(spec, fields):
+        return daily_states(cl.changes(spark, data_dir, spec), "id", fields, first_day, last_day)
+
+    return {
+        "nodes": states(cl.IRONIC_NODES, ["uuid", "maintenance", "updated_at"]),
+        "hosts": states(cl.COMPUTEHOSTS, ["hypervisor_hostname", "created_at"]),
+        "capabilities": states(cl.CAPABILITIES, ["computehost_id", "property_id", "capability_value", "created_at", "updated_at"]),
+        "names": states(cl.RESOURCE_PROPERTIES, ["property_name"]),
+    }
+
+
+def baremetal_snapshot_join_of(
+    nodes: DataFrame,
+    hosts: DataFrame,
+    capabilities: DataFrame,
+    names: DataFrame | None = None,
+    properties=DEFAULT_SETTINGS.baremetal_properties,
+) -> DataFrame:
+    """Per snapshot: nodes x reservation hosts x capability rows, keeping the configured capability names.
+
+    Capability rows carry their name inline (``capability_name``, older schema) or refer to a name table by
+    ``property_id`` (newer schema, ``names`` with ``id`` and ``property_name``); both may be present and
+    the inline name wins.
+    """
+    n = nodes.select(
+        "snapshot_time", F.col("uuid").alias("node_id"), F.col("updated_at").alias("node_updated_at"),
+        F.coalesce(F.col("maintenance").cast("boolean"), F.lit(False)).alias("maintenance"),
+    )
+    h = hosts.select(
+        "snapshot_time", F.col("id").alias("computehost_id"), F.col("hypervisor_hostname").alias("node_id"),
+        F.col("created_at").alias("create_date"),
+    )
+    inline = F.col("capability_name") if "capability_name" in capabilities.columns else F.lit(None).cast("string")
+    ref = F.col("property_id") if "property_id" in capabilities.columns else F.lit(None).cast("string")
+    c = capabilities.select(
+        "snapshot_time", "computehost_id", F.col("id").alias("capability_row_id"), ref.alias("property_id"),
+        inline.alias("inline_name"), "capability_value",
+        F.col("created_at").alias("cap_created_at"), F.col("updated_at").alias("cap_updated_at"),
+    )
+    if names is not None:
+        lookup = names.select("snapshot_time", F.col("id").alias("property_id"), F.col("property_name").alias("lookup_name"))
+        c = c.join(lookup, ["snapshot_time", "property_id"], "left")
+    else:
+        c = c.withColumn("lookup_name", F.lit(None).cast("string"))
+    c = c.withColumn("capability_name", F.coalesce("inline_name", "lookup_name")).where(
+        F.col("capability_name").isin(*properties)
+    )
+    joined = n.join(h, ["snapshot_time", "node_id"], "inner").join(c, ["snapshot_time", "computehost_id"], "inner")
+    return joined.select(
+        "snapshot_time", "node_id", "computehost_id", "capability_row_id", "create_date", "cap_created_at",
+        "cap_updated_at", "node_updated_at", "maintenance", "capability_name", "capability_value",
+    )
+
+
+def baremetal_snapshot_events_of(joined: DataFrame) -> DataFrame:
+    """Per snapshot and node: CREATE at the host's creation, UPDATE at the latest capability change, and a
+    status event (DISABLE in maintenance, else ENABLE) at the node's update time, all with the full map.
+
+    Within a snapshot the joined rows of a node are taken in (host id, capability row id) order: the last
+    value per name wins and the last row's host creation time is the CREATE time.
+    """
+    order = F.struct("computehost_id", "capability_row_id")
+    per_name = joined.groupBy("snapshot_time", "node_id", "capability_name").agg(
+        F.max_by("capability_value", order).alias("value")
+    )
+    maps = per_name.groupBy("snapshot_time", "node_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("capability_name", "value")))).alias("properties")
+    )
+    times = joined.groupBy("snapshot_time", "node_id").agg(
+        F.max_by("create_date", order).alias("create_time"),
+        F.max(F.greatest("cap_created_at", "cap_updated_at")).alias("update_time"),
+    )
+    status = joined.select("snapshot_time", "node_id", "node_updated_at", "maintenance").distinct()
+    per_node = times.join(maps, ["snapshot_time", "node_id"], "inner")
+    lifecycle = per_node.select(
+        "snapshot_time", F.col("node_id").alias("host"),
+        F.inline(emit([
+            ("CREATE", F.col("create_time"), F.col("properties"), F.lit(True)),
+            ("UPDATE", F.col("update_time"), F.col("properties"), F.lit(True)),
+        ])),
+    )
+    status_events = status.join(maps, ["snapshot_time", "node_id"], "inner").where(
+        F.col("node_updated_at").isNotNull()
+    ).select(
+        "snapshot_time", F.col("node_id").alias("host"),
+        F.when(F.col("maintenance"), F.lit("DISABLE")).otherwise(F.lit("ENABLE")).alias("event"),
+        F.col("node_updated_at").alias("event_time"),
+        "properties",
+    )
+    return lifecycle.select("event_time", "host", "event", "properties", "snapshot_time").unionByName(
+        status_events.select("event_time", "host", "event", "properties", "snapshot_time")
+    ).where(F.col("host").isNotNull())
+
+
+def baremetal_snapshot_join(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+                            settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Node, reservation-host and capability rows joined within each daily snapshot."""
+    t = baremetal_daily_snapshots(spark, data_dir, first_day=first_day, last_day=last_day)
+    return baremetal_snapshot_join_of(t["nodes"], t["hosts"], t["capabilities"], t["names"], settings.baremetal_properties)
+
+
+def baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+                              settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per-snapshot bare-metal CREATE, UPDATE and status events with the full property map."""
+    return baremetal_snapshot_events_of(
+        baremetal_snapshot_join(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+    )
+
+
+def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+                                     settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Bare-metal events from daily snapshots, earliest snapshot winning per event, refined."""
+    events = baremetal_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+    return refine_events(earliest_snapshot_wins_of(events), settings.history_bucket_days)

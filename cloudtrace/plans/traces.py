@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtrace.plans import analysis, instances, machines_baremetal, machines_vm, publish
+from cloudtrace.plans import analysis, instances, machines_baremetal, machines_vm, publish, snapshots
 from cloudtrace.plans.masking import session_masker
 from cloudtrace.session import work_dir
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
@@ -52,6 +52,22 @@ def machine_trace_baremetal_audit(spark: SparkSession, data_dir: str, salt: str
     return machine_trace(refined, spark, "baremetal", salt, settings)
 
 
+def machine_trace_baremetal_snapshots(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+                                      salt: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The bare-metal machine trace from daily snapshots of the node, host and capability tables."""
+    refined = snapshots.refine_baremetal_snapshot_events(
+        spark, data_dir, first_day=first_day, last_day=last_day, settings=settings
+    )
+    return machine_trace(refined, spark, "baremetal", salt, settings)
+
+
+def machine_trace_vm_snapshots(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+                               salt: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hypervisor machine trace from daily snapshots of the compute-node and service tables."""
+    refined = snapshots.refine_vm_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+    return machine_trace(refined, spark, "vm", salt, settings)
+
+
 def rack_ranks(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rack dictionary of the refined hypervisor events: (rack, 0-based rank in byte order)."""
     return publish.rack_ranks_of(machines_vm.refine_vm_events(spark, data_dir, settings), settings.vm_rack_property)

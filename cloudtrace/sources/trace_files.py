@@ -32,12 +32,16 @@ def read_instance_trace_csv(spark: SparkSession, path: str) -> DataFrame:
             F.col("DISK_GB").cast("bigint").alias("root_gb"),
             F.col("VCPUS").cast("bigint").alias("vcpus"),
         )
+    def masked(c: str):
+        # Masked identifiers are never NULL in a trace (NULL and '' both mask to ''); CSV writes '' as an empty cell.
+        return F.coalesce(F.col(c), F.lit("")).alias(c)
+
     return raw.select(
-        "INSTANCE_UUID", "EVENT",
+        masked("INSTANCE_UUID"), "EVENT",
         parse_time(F.col("START_TIME")).alias("START_TIME"), F.col("START_SEC").cast("double").alias("START_SEC"),
         parse_time(F.col("FINISH_TIME")).alias("FINISH_TIME"), F.col("FINISH_SEC").cast("double").alias("FINISH_SEC"),
         F.col("EVENT_DURATION").cast("double").alias("EVENT_DURATION"),
-        "RESULT", "INSTANCE_NAME", "USER_ID", "PROJECT_ID", "HOST_NAME (PHYSICAL)",
+        "RESULT", masked("INSTANCE_NAME"), masked("USER_ID"), masked("PROJECT_ID"), masked("HOST_NAME (PHYSICAL)"),
         props.alias("PROPERTIES"),
         F.monotonically_increasing_id().alias("event_audit_id"),
     )
@@ -50,5 +54,5 @@ def read_machine_trace_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         parse_time(F.col("EVENT_TIME")).alias("EVENT_TIME"),
         F.col("EVENT_TIME_SEC").cast("double").alias("EVENT_TIME_SEC"),
-        "HOST_NAME (PHYSICAL)", "EVENT", props.alias("PROPERTIES"),
+        F.coalesce(F.col("HOST_NAME (PHYSICAL)"), F.lit("")).alias("HOST_NAME (PHYSICAL)"), "EVENT", props.alias("PROPERTIES"),
     )
