@@ -329,3 +329,43 @@ def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, firs
     """Bare-metal events from daily snapshots, earliest snapshot winning per event, refined."""
     events = baremetal_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
     return refine_events(earliest_snapshot_wins_of(events), settings.history_bucket_days)
+
+
+# ---- snapshots from SQL dumps -------------------------------------------------------------------------------
+
+
+def vm_snapshots_from_dump_rows(rows: DataFrame) -> DataFrame:
+    """Dump rows of ``compute_nodes`` and ``services`` (from :func:`cloudtrace.sources.dumps.dump_table_scan`)
+    in the snapshot-table form used by the hypervisor snapshot jobs."""
+    from cloudtrace.functions.payload import json_flag, json_int
+    from cloudtrace.functions.timeparse import parse_time
+
+    v = F.col("values")
+
+    def num(k: str) -> Column:
+        return json_int(v[k])
+
+    common = [F.col("snapshot_time"), num("id").alias("id"), v["host"].alias("host")]
+    nodes = rows.where(F.col("table") == "compute_nodes").select(
+        *common[:1], F.lit("node").alias("kind"), *common[1:],
+        v["hypervisor_hostname"].alias("hypervisor_hostname"), F.lit(None).cast("string").alias("binary"),
+        F.lit(None).cast("boolean").alias("disabled"), num("vcpus").alias("vcpus"), num("memory_mb").alias("memory_mb"),
+        num("local_gb").alias("local_gb"), parse_time(v["created_at"]).alias("created_at"),
+        parse_time(v["updated_at"]).alias("updated_at"), parse_time(v["deleted_at"]).alias("deleted_at"),
+    )
+    services = rows.where(F.col("table") == "services").select(
+        *common[:1], F.lit("service").alias("kind"), *common[1:],
+        F.lit(None).cast("string").alias("hypervisor_hostname"), v["binary"].alias("binary"),
+        json_flag(v["disabled"]).alias("disabled"), F.lit(None).cast("long").alias("vcpus"),
+        F.lit(None).cast("long").alias("memory_mb"), F.lit(None).cast("long").alias("local_gb"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"), parse_time(v["updated_at"]).alias("updated_at"),
+        F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
+    )
+    return nodes.unionByName(services).select(*SNAPSHOT_COLUMNS)
+
+
+def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hypervisor events of a backup series (snapshot rows plus its catalog), refined."""
+    events = earliest_snapshot_wins_of(vm_snapshot_events_of(snapshots, settings))
+    deletes = snapshot_deletes_of(snapshot_hosts_of(snapshots), catalog.select("snapshot_time", "next_time"))
+    return refine_events(merge_snapshot_events(events, deletes), settings.history_bucket_days)

@@ -41,14 +41,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the folder must be named by ``spark.checkpoint.dir`` (it has to be visible to every
     executor). Only a local-mode session without one gets a fresh scratch folder of its own.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     base = checkpoint_dir(spark)
     if base:
         spark.sparkContext.setCheckpointDir(base)
-        return base
+        return spark.sparkContext.getCheckpointDir() or base
     if spark.sparkContext.master.startswith("local"):
-        base = tempfile.mkdtemp(prefix="cloudtrace-")
-        spark.sparkContext.setCheckpointDir(base)
-        return base
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cloudtrace-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors "
         "before running jobs that checkpoint or write tables"
