@@ -141,3 +141,8 @@ __all__ = [
     "instance_flavors", "flavor_counts", "api_flavor_popularity", "flavor_popularity", "event_duration_quantiles",
     "distinct_users_monthly", "union_cells", "instance_trace_cells",
 ]
+
+
+def trace_preview(trace: DataFrame, order, rows: int = 10) -> DataFrame:
+    """The first ``rows`` rows of a trace in its order (a top-k: each task keeps its own first rows)."""
+    return trace.orderBy(*order).limit(rows)
