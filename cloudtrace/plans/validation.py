@@ -4,6 +4,9 @@ Per table: stored rows, distinct audit ids, replayed rows, late captures (a capt
 of some smaller audit id), payloads that are not a JSON object, and capture times that are missing or not
 a valid ISO time. Rows failing either check are written, with their audit id and table, to a quarantine
 table.
+
+All tables are profiled in one plan over a narrow union (table name, audit id, capture time, two flags);
+the payload text is only carried for the (few) failing rows that go to quarantine.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ from cloudtrace.session import work_dir
 from cloudtrace.sources import changelog as cl
 
 QUARANTINE_COLUMNS = ("table_name", "audit_id", "audit_event_type", "bad_json", "bad_time", "data")
+PROFILE_COLUMNS = ("table_name", "rows", "distinct_ids", "replayed", "late", "bad_json", "bad_time")
 
 
-def _checked(raw: DataFrame, table: str) -> DataFrame:
+def checked_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Stored rows with their parsed capture time and the two decoding checks."""
     changed = as_naive_time("audit_changed_at", raw.schema["audit_changed_at"].dataType)
     return raw.select(
         F.lit(table).alias("table_name"),
@@ -31,63 +36,66 @@ def _checked(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, slice_width: int) -> DataFrame:
-    """Add ``_max_before``: the greatest ``value_col`` over rows with a smaller ``order_col``.
+def running_max_before(
+    df: DataFrame, keys: list[str], order_col: str, value_col: str, slice_width: int
+) -> DataFrame:
+    """Add ``_max_before``: per key, the greatest ``value_col`` over rows with a smaller ``order_col``.
 
     Computed per slice of ``order_col`` (``order_col div slice_width``) with a carry of the earlier slices'
-    maxima, so no single task sees the whole table; only the one-row-per-slice summary is scanned globally.
+    maxima, so no single task sees a whole table; only the one-row-per-slice summary is scanned per key.
     """
     sliced = df.withColumn("_slice", F.floor(F.col(order_col) / F.lit(slice_width)))
-    w_in = Window.partitionBy("_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    part = [*keys, "_slice"]
+    w_in = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = sliced.withColumn("_in", F.max(value_col).over(w_in))
-    per_slice = sliced.groupBy("_slice").agg(F.max(value_col).alias("_slice_max"))
-    w_carry = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.select("_slice", F.max("_slice_max").over(w_carry).alias("_carry"))
+    per_slice = sliced.groupBy(*part).agg(F.max(value_col).alias("_slice_max"))
+    w_carry = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(*part, F.max("_slice_max").over(w_carry).alias("_carry"))
     return (
-        within.join(carry, "_slice", "left")
+        within.join(carry, part, "left")
         .withColumn("_max_before", F.greatest("_in", "_carry"))
         .drop("_slice", "_in", "_carry")
     )
 
 
-def profile_change_log(raw: DataFrame, table: str, slice_width: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
-    """(one-row profile, quarantine rows) of one change log."""
-    checked = _checked(raw, table)
-    # One row per audit id with the number of stored copies (copies are identical rows).
-    distinct = checked.groupBy("audit_id").agg(
+def _all_checked(spark: SparkSession, data_dir: str, tables) -> DataFrame:
+    out = None
+    for spec in tables or cl.ALL_CHANGE_LOGS:
+        checked = checked_rows(cl.read_change_log(spark, data_dir, spec.table), spec.table)
+        out = checked if out is None else out.unionByName(checked)
+    return out
+
+
+def profile_checked(checked: DataFrame, slice_width: int = 1 << 20) -> DataFrame:
+    """One profile row per table of checked rows."""
+    per_id = checked.groupBy("table_name", "audit_id").agg(
         F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in ("table_name", "audit_event_type", "_t", "bad_json", "bad_time", "data")],
+        F.first("_t").alias("_t"),
+        F.first("bad_json").alias("bad_json"),
+        F.first("bad_time").alias("bad_time"),
     )
-    flagged = running_max_before(distinct, "audit_id", "_t", slice_width).withColumn(
+    flagged = running_max_before(per_id, ["table_name"], "audit_id", "_t", slice_width).withColumn(
         "_late", F.coalesce(F.col("_t") < F.col("_max_before"), F.lit(False))
     )
-    profile = flagged.agg(
+    return flagged.groupBy("table_name").agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_ids"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("replayed"),
         F.count_if("_late").alias("late"),
         F.count_if("bad_json").alias("bad_json"),
         F.count_if("bad_time").alias("bad_time"),
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
-        "distinct_ids",
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_ids")).alias("replayed"),
-        "late",
-        "bad_json",
-        "bad_time",
-    )
-    quarantine = distinct.where(F.col("bad_json") | F.col("bad_time")).select(*QUARANTINE_COLUMNS)
-    return profile, quarantine
+    ).select(*PROFILE_COLUMNS)
+
+
+def quarantine_rows(checked: DataFrame) -> DataFrame:
+    """Rows that fail decoding, one per (table, audit id)."""
+    return checked.where(F.col("bad_json") | F.col("bad_time")).select(*QUARANTINE_COLUMNS).distinct()
 
 
 def profile_change_logs(spark: SparkSession, data_dir: str, tables=None) -> tuple[DataFrame, DataFrame]:
-    """Profiles and quarantine rows of all change logs in a data folder."""
-    profiles = quarantines = None
-    for spec in tables or cl.ALL_CHANGE_LOGS:
-        profile, quarantine = profile_change_log(cl.read_change_log(spark, data_dir, spec.table), spec.table)
-        profiles = profile if profiles is None else profiles.unionByName(profile)
-        quarantines = quarantine if quarantines is None else quarantines.unionByName(quarantine)
-    return profiles, quarantines
+    """(profile, quarantine rows) of the change logs in a data folder."""
+    checked = _all_checked(spark, data_dir, tables)
+    return profile_checked(checked), quarantine_rows(checked)
 
 
 def audit_validation(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

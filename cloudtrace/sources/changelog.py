@@ -157,8 +157,12 @@ def decode_changes(raw: DataFrame, spec: ChangeLogSpec) -> DataFrame:
 
 
 def distinct_changes(decoded: DataFrame) -> DataFrame:
-    """One row per audit_id. Rows that share an audit_id are replayed copies, so any one of them will do."""
-    return decoded.dropDuplicates(["audit_id"])
+    """One row per audit_id.
+
+    Rows that share an audit_id are replayed copies (whole rows repeated), so removing exact duplicates
+    leaves one row per id; as a hash aggregate this avoids the two sorts of a keyed ``dropDuplicates``.
+    """
+    return decoded.distinct()
 
 
 def scan_changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec) -> DataFrame:
