@@ -19,7 +19,7 @@ DISTINCT_RSD = 0.01
 
 def instance_flavors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered instance with the published flavor matching its size (NULL when none)."""
-    reg = inst.registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES))
+    reg = inst.registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES, inst.REGISTRY_FIELDS))
     return reg.select(
         "uuid", "vcpus", "memory_mb", "root_gb",
         flavor_name(F.col("vcpus"), F.col("memory_mb"), F.col("root_gb")).alias("FLAVOR"),

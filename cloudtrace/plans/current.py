@@ -19,7 +19,7 @@ NODE_IMAGE = (
 
 def instances_state(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Merge the instance change log into an instance state table (tombstones included)."""
-    return merge_changes(state, cl.changes(spark, data_dir, cl.INSTANCES), "uuid", INSTANCE_IMAGE)
+    return merge_changes(state, cl.changes(spark, data_dir, cl.INSTANCES, ("uuid", *INSTANCE_IMAGE)), "uuid", INSTANCE_IMAGE)
 
 
 def instances_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def instances_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_nodes_state(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     """Merge the hypervisor change log into a compute-node state table (tombstones included)."""
-    return merge_changes(state, cl.changes(spark, data_dir, cl.COMPUTE_NODES), "id", NODE_IMAGE)
+    return merge_changes(state, cl.changes(spark, data_dir, cl.COMPUTE_NODES, ("id", *NODE_IMAGE)), "id", NODE_IMAGE)
 
 
 def compute_nodes_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,25 +109,30 @@ def join_instance_action_events(registry: DataFrame, actions: DataFrame, events:
     return joined.select(*JOINED_EVENT_COLUMNS)
 
 
+REGISTRY_FIELDS = ("uuid", "user_id", "project_id", "hostname", "host", "node", "vcpus", "memory_mb", "root_gb")
+ACTION_FIELDS = ("id", "instance_uuid", "created_at")
+EVENT_FIELDS = ("action_id", "event", "start_time", "finish_time", "result", "host")
+
+
 def instance_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """First non-admin INSERT image of each instance uuid."""
-    return registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES)).select(
+    return registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES, REGISTRY_FIELDS)).select(
         "uuid", "audit_id", "user_id", "project_id", "hostname", "host", "node", "vcpus", "memory_mb", "root_gb"
     )
 
 
 def action_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """First INSERT image of each instance action id."""
-    return action_registry_from_changes(cl.changes(spark, data_dir, cl.ACTIONS))
+    return action_registry_from_changes(cl.changes(spark, data_dir, cl.ACTIONS, ACTION_FIELDS))
 
 
 def instance_action_events(
     spark: SparkSession, data_dir: str, start=None, end=None
 ) -> DataFrame:
     """Instances joined to their actions and the actions' event records."""
-    registry = registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES))
-    actions = action_registry_from_changes(cl.changes(spark, data_dir, cl.ACTIONS), start, end)
-    events = event_inserts(cl.changes(spark, data_dir, cl.ACTION_EVENTS))
+    registry = registry_from_changes(cl.changes(spark, data_dir, cl.INSTANCES, REGISTRY_FIELDS))
+    actions = action_registry_from_changes(cl.changes(spark, data_dir, cl.ACTIONS, ACTION_FIELDS), start, end)
+    events = event_inserts(cl.changes(spark, data_dir, cl.ACTION_EVENTS, EVENT_FIELDS))
     return join_instance_action_events(registry, actions, events)
 
 

@@ -26,7 +26,7 @@ from cloudtrace.sources import changelog as cl
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.scan_changes(spark, data_dir, cl.IRONIC_NODES).select(
+    return cl.scan_changes(spark, data_dir, cl.IRONIC_NODES, ("uuid", "maintenance")).select(
         F.col("uuid").alias("node_uuid"),
         F.col("audit_id").alias("node_audit_id"),
         F.col("audit_changed_at").alias("node_time"),
@@ -35,7 +35,7 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.scan_changes(spark, data_dir, cl.COMPUTEHOSTS).select(
+    return cl.scan_changes(spark, data_dir, cl.COMPUTEHOSTS, ("id", "hypervisor_hostname", "created_at")).select(
         F.col("hypervisor_hostname").alias("node_uuid"),
         F.col("id").alias("computehost_id"),
         F.col("audit_id").alias("host_audit_id"),
@@ -45,7 +45,7 @@ def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _capabilities(spark: SparkSession, data_dir: str, settings: TraceSettings) -> DataFrame:
     """Capability rows joined to their (allow-listed) property names: the capability side of the join."""
-    caps = cl.scan_changes(spark, data_dir, cl.CAPABILITIES).select(
+    caps = cl.scan_changes(spark, data_dir, cl.CAPABILITIES, ("computehost_id", "property_id", "capability_value")).select(
         "computehost_id",
         "property_id",
         "capability_value",
@@ -53,7 +53,7 @@ def _capabilities(spark: SparkSession, data_dir: str, settings: TraceSettings) -
         F.col("audit_changed_at").alias("cap_time"),
     )
     props = (
-        cl.scan_changes(spark, data_dir, cl.RESOURCE_PROPERTIES)
+        cl.scan_changes(spark, data_dir, cl.RESOURCE_PROPERTIES, ("id", "property_name"))
         .where(F.col("property_name").isin(*settings.baremetal_properties))
         .select(F.col("id").alias("property_id"), F.col("audit_id").alias("prop_audit_id"), "property_name")
     )

@@ -101,15 +101,19 @@ def vm_events_from_asof(asof: DataFrame, settings: TraceSettings = DEFAULT_SETTI
     )
 
 
+NODE_FIELDS = ("host", "hypervisor_hostname", "vcpus", "memory_mb", "local_gb", "created_at", "deleted_at")
+SERVICE_FIELDS = ("host", "binary", "disabled")
+
+
 def compute_node_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hypervisor change record normalised to host, creation, deletion and size."""
-    return node_versions_from_changes(cl.scan_changes(spark, data_dir, cl.COMPUTE_NODES))
+    return node_versions_from_changes(cl.scan_changes(spark, data_dir, cl.COMPUTE_NODES, NODE_FIELDS))
 
 
 def service_asof(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Hypervisor change records, each with its host's latest compute-service state at or before it."""
     versions = compute_node_versions(spark, data_dir)
-    services = compute_services_from_changes(cl.changes(spark, data_dir, cl.SERVICES))
+    services = compute_services_from_changes(cl.changes(spark, data_dir, cl.SERVICES, SERVICE_FIELDS))
     return service_asof_from(versions, services, settings.history_bucket_days).select(
         "audit_id", "audit_event_type", "host", "audit_time", "created", "deleted", "vcpus", "memory_mb",
         "local_gb", "service_time", "disabled", "service_audit_id",

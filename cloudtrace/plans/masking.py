@@ -30,7 +30,7 @@ def session_masker(spark: SparkSession, salt: str | None = None, preset: str = "
 
 def hash_mask_hosts(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """Every distinct event host name with its salted SHA-256 mask (32 hex digits)."""
-    hosts = cl.scan_changes(spark, data_dir, cl.ACTION_EVENTS).select("host").where(F.col("host").isNotNull()).distinct()
+    hosts = cl.changes(spark, data_dir, cl.ACTION_EVENTS, ["host"]).select("host").where(F.col("host").isNotNull()).distinct()
     masker = session_masker(spark, salt)
     return hosts.select("host", mask_column(F.col("host"), masker).alias("mask"))
 
@@ -38,7 +38,7 @@ def hash_mask_hosts(spark: SparkSession, data_dir: str, salt: str | None = None)
 def hash_mask_sha1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct hypervisor name with its legacy unsalted SHA-1 mask (40 hex digits)."""
     names = (
-        cl.changes(spark, data_dir, cl.COMPUTE_NODES)
+        cl.changes(spark, data_dir, cl.COMPUTE_NODES, ["hypervisor_hostname"])
         .select("hypervisor_hostname")
         .where(F.col("hypervisor_hostname").isNotNull())
         .distinct()

@@ -42,6 +42,15 @@ class ChangeLogSpec:
     def payload_schema(self) -> StructType:
         return StructType([StructField(name, StringType()) for name, _ in self.fields])
 
+    def subset(self, names) -> "ChangeLogSpec":
+        """The same table decoding only ``names`` (in declared order): large fields that a job does not
+        need (tracebacks, details) are then never materialised."""
+        wanted = set(names)
+        unknown = wanted - {n for n, _ in self.fields}
+        if unknown:
+            raise ValueError(f"{self.table} has no payload fields {sorted(unknown)}")
+        return ChangeLogSpec(self.table, tuple((n, k) for n, k in self.fields if n in wanted))
+
 
 INSTANCES = ChangeLogSpec(
     "audit_nova_instances",
@@ -165,11 +174,15 @@ def distinct_changes(decoded: DataFrame) -> DataFrame:
     return decoded.distinct()
 
 
-def scan_changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec) -> DataFrame:
-    """Decoded change log with replays removed: one row per distinct audit_id."""
-    return distinct_changes(decode_changes(read_change_log(spark, data_dir, spec.table), spec))
+def scan_changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec, fields=None) -> DataFrame:
+    """Decoded change log with replays removed: one row per distinct audit_id (``fields`` as in :func:`changes`)."""
+    return distinct_changes(changes(spark, data_dir, spec, fields))
+
 
+def changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec, fields=None) -> DataFrame:
+    """Decoded change log with replays still present (for consumers that reduce by key anyway).
 
-def changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec) -> DataFrame:
-    """Decoded change log with replays still present (for consumers that reduce by key anyway)."""
-    return decode_changes(read_change_log(spark, data_dir, spec.table), spec)
+    ``fields`` restricts decoding to the payload fields a job uses.
+    """
+    chosen = spec if fields is None else spec.subset(fields)
+    return decode_changes(read_change_log(spark, data_dir, spec.table), chosen)
