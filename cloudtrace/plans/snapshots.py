@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cloudtrace.functions.racks import extract_rack
 from cloudtrace.operators.events import emit, empty_properties, first_write_per_event
+from cloudtrace.operators.history import materialize
 from cloudtrace.operators.refine import refine_events
 from cloudtrace.operators.state import daily_states
 from cloudtrace.settings import COMPUTE_BINARY, DEFAULT_SETTINGS, TraceSettings
@@ -78,8 +79,13 @@ def node_service_pairs(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_hosts_of(snapshots: DataFrame) -> DataFrame:
     """Distinct (snapshot_time, host): hypervisors with a compute service on the same host."""
+    return hosts_from_pairs(node_service_pairs(snapshots))
+
+
+def hosts_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct (snapshot_time, host) of node-service pairs."""
     return (
-        node_service_pairs(snapshots)
+        pairs
         .where(F.col("hypervisor_hostname").isNotNull())
         .select("snapshot_time", F.col("hypervisor_hostname").alias("host"))
         .distinct()
@@ -118,7 +124,12 @@ def snapshot_deletes_of(hosts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def vm_snapshot_events_of(snapshots: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw hypervisor events per snapshot; per (snapshot, host, time, event) the greatest (node, service) id pair wins."""
-    pairs = node_service_pairs(snapshots).where(F.col("hypervisor_hostname").isNotNull())
+    return events_from_pairs(node_service_pairs(snapshots), settings)
+
+
+def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Raw hypervisor events of node-service pairs (see :func:`vm_snapshot_events_of`)."""
+    pairs = pairs.where(F.col("hypervisor_hostname").isNotNull())
     host = F.col("hypervisor_hostname")
     props = F.create_map(
         F.lit("rack"), extract_rack(host, settings.rack_regex, settings.rack_group),
@@ -199,10 +210,9 @@ def earliest_snapshot_wins(spark: SparkSession, data_dir: str, *, first_day: _dt
 def refine_vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
                               settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The hypervisor events from daily snapshots, with snapshot-difference DELETEs, refined."""
-    snaps = _vm_snaps(spark, data_dir, first_day, last_day)
-    events = earliest_snapshot_wins_of(vm_snapshot_events_of(snaps, settings))
-    deletes = snapshot_deletes_of(snapshot_hosts_of(snaps), snapshot_catalog_of(first_day, last_day, spark))
-    return refine_events(merge_snapshot_events(events, deletes), settings.history_bucket_days)
+    return refine_vm_dump_events(
+        _vm_snaps(spark, data_dir, first_day, last_day), snapshot_catalog_of(first_day, last_day, spark), settings
+    )
 
 
 
@@ -365,7 +375,11 @@ def vm_snapshots_from_dump_rows(rows: DataFrame) -> DataFrame:
 
 
 def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The hypervisor events of a backup series (snapshot rows plus its catalog), refined."""
-    events = earliest_snapshot_wins_of(vm_snapshot_events_of(snapshots, settings))
-    deletes = snapshot_deletes_of(snapshot_hosts_of(snapshots), catalog.select("snapshot_time", "next_time"))
+    """The hypervisor events of a snapshot series (snapshot rows plus its catalog), refined.
+
+    The node-service pairs feed both the events and the host-presence difference, so they are stored once.
+    """
+    pairs = materialize(node_service_pairs(snapshots))
+    events = earliest_snapshot_wins_of(events_from_pairs(pairs, settings))
+    deletes = snapshot_deletes_of(hosts_from_pairs(pairs), catalog.select("snapshot_time", "next_time"))
     return refine_events(merge_snapshot_events(events, deletes), settings.history_bucket_days)

@@ -85,3 +85,18 @@ def test_trace_preview(spark, sf0001):
     preview = analysis.trace_preview(trace, instances.instance_trace_order()).collect()
     assert len(preview) == 10
     assert preview[0]["START_TIME"] is None or preview[0]["START_TIME"] <= preview[-1]["START_TIME"]
+
+
+def test_cli_writes_both_traces(spark, sf0001, tmp_path):
+    from cloudtrace.cli import run
+
+    salt = tmp_path / "salt"
+    salt.write_text("cli-salt\n")
+    out_i = run(["instance", "--data-dir", sf0001, "--out", str(tmp_path / "i"), "--instance-type", "vm",
+                 "--salt-file", str(salt), "--format", "csv", "--single-file"], spark)
+    out_m = run(["machine", "--data-dir", sf0001, "--out", str(tmp_path / "m"), "--instance-type", "baremetal",
+                 "--salt-file", str(salt)], spark)
+    header = next(iter((tmp_path / "i").glob("part-*.csv"))).read_text().splitlines()[0]
+    assert header.startswith("INSTANCE_UUID,EVENT,START_TIME,START_SEC")
+    assert spark.read.text(out_m).count() > 0
+    assert out_i.endswith("/i")
