@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str = "cloudtrace") -> SparkSession:
+def local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app_name: str = "cloudtrace", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on, UI off, UTC clock."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -21,7 +22,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", os.environ.get("CLOUDTRACE_DRIVER_MEMORY", "8g"))
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 

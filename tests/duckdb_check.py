@@ -1,4 +1,4 @@
-"""Helpers to run reference statements in DuckDB and compare rows with Spark results."""
+"""Helpers to run SQL statements in DuckDB and compare their rows with Spark results."""
 
 from __future__ import annotations
 
