@@ -76,57 +76,54 @@ def node_summaries(spark: SparkSession, data_dir: str, settings: TraceSettings =
     """Per node with at least one joining row: create/update time, property map and first property.
 
     Within one node every node version joins the same (host, capability, property) combinations, so the
-    join order inside a node is the order of (host audit id, capability audit id, property audit id).
+    join order inside a node is the order of (host audit id, capability audit id, property audit id). The
+    summaries are one aggregation chain: capability rows per (host id, name), joined to the host versions
+    per (node, host id), then per (node, name), then per node.
     """
-    caps = _capabilities(spark, data_dir, settings)
     cap_key = F.struct("cap_audit_id", "prop_audit_id")
-    # Per capability host id: last value per name, first (name, value), latest capture time.
-    per_name = caps.groupBy("computehost_id", "property_name").agg(
-        F.max_by("capability_value", cap_key).alias("value"),
+    per_name = _capabilities(spark, data_dir, settings).groupBy("computehost_id", "property_name").agg(
+        F.max_by("capability_value", cap_key).alias("last_value"),
         F.max(cap_key).alias("last_key"),
-    )
-    per_id = caps.groupBy("computehost_id").agg(
-        F.min_by(F.struct("property_name", "capability_value"), cap_key).alias("first_pair"),
+        F.min_by("capability_value", cap_key).alias("first_value"),
         F.min(cap_key).alias("first_key"),
         F.max("cap_time").alias("last_cap_time"),
     )
-    # Per (node, host id): first and last host version.
     hosts = _hosts(spark, data_dir).groupBy("node_uuid", "computehost_id").agg(
         F.min("host_audit_id").alias("h_first"),
         F.max("host_audit_id").alias("h_last"),
         F.min_by("host_created_at", "host_audit_id").alias("created_first"),
     )
-    linked = hosts.join(per_id, "computehost_id", "inner")
-    times = linked.groupBy("node_uuid").agg(
-        F.min_by(
-            F.struct("created_first", "first_pair"),
-            F.struct("h_first", "first_key"),
-        ).alias("_first"),
-        F.max("last_cap_time").alias("last_cap_time"),
-    )
-    values = (
+    first_order = F.struct("h_first", "first_key")
+    per_node_name = (
         hosts.join(per_name, "computehost_id", "inner")
         .groupBy("node_uuid", "property_name")
-        .agg(F.max_by("value", F.struct("h_last", "last_key")).alias("value"))
-        .groupBy("node_uuid")
         .agg(
-            F.map_from_entries(
-                F.array_sort(F.collect_list(F.struct("property_name", "value")))
-            ).alias("properties")
+            F.max_by("last_value", F.struct("h_last", "last_key")).alias("value"),
+            F.min_by(F.struct("created_first", "first_value"), first_order).alias("first_entry"),
+            F.min(first_order).alias("first_order"),
+            F.max("last_cap_time").alias("last_cap_time"),
         )
     )
+    per_node = per_node_name.groupBy("node_uuid").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("property_name", "value")))).alias("properties"),
+        F.min_by(
+            F.struct(
+                F.col("first_entry.created_first").alias("created_first"),
+                F.col("property_name").alias("first_property"),
+                F.col("first_entry.first_value").alias("first_value"),
+            ),
+            "first_order",
+        ).alias("_first"),
+        F.max("last_cap_time").alias("last_cap_time"),
+    )
     node_ids = _nodes(spark, data_dir).select("node_uuid").distinct()
-    return (
-        times.join(values, "node_uuid", "inner")
-        .join(node_ids, "node_uuid", "inner")
-        .select(
-            "node_uuid",
-            F.col("_first.created_first").alias("create_time"),
-            F.coalesce(F.col("last_cap_time"), F.col("_first.created_first")).alias("update_time"),
-            "properties",
-            F.col("_first.first_pair.property_name").alias("first_property"),
-            F.col("_first.first_pair.capability_value").alias("first_value"),
-        )
+    return per_node.join(node_ids, "node_uuid", "inner").select(
+        "node_uuid",
+        F.col("_first.created_first").alias("create_time"),
+        F.coalesce(F.col("last_cap_time"), F.col("_first.created_first")).alias("update_time"),
+        "properties",
+        F.col("_first.first_property").alias("first_property"),
+        F.col("_first.first_value").alias("first_value"),
     )
 
 
