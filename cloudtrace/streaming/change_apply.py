@@ -6,6 +6,10 @@ tombstone, newest capture wins). Each batch writes a complete new version of the
 ``<state_path>/v=<batch id>``, so a batch that is retried after a failure rewrites the same version, and
 re-applying changes already merged changes nothing. Readers take the newest version
 (:func:`read_current_state`).
+
+Every batch rewrites the whole table, so the cost of a batch grows with the table, not with the batch:
+trigger rarely (``availableNow`` runs, or a long processing-time interval) and let each batch carry many
+change files. Old versions can be removed once no reader needs them.
 """
 
 from __future__ import annotations

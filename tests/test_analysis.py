@@ -115,3 +115,20 @@ def test_trace_csv_round_trip(spark, sf0001, tmp_path):
     a = sorted(tuple(r) for r in trace.select(*cols).collect())
     b = sorted(tuple(r) for r in back.select(*cols).collect())
     assert a == b
+
+
+def test_machine_trace_csv_round_trip(spark, sf0001, tmp_path):
+    from cloudtrace.plans import machines_vm
+    from cloudtrace.sources.trace_files import read_machine_trace_csv
+
+    trace = publish.finish_machine_events(machines_vm.refine_vm_events(spark, sf0001), MASK, "rack")
+    path = publish.write_machine_trace(trace, str(tmp_path / "m"), "vm", "rack", fmt="csv", single_file=True)
+    lines = next(iter((tmp_path / "m").glob("part-*.csv"))).read_text().splitlines()
+    assert lines[0] == "EVENT_TIME,EVENT_TIME_SEC,HOST_NAME (PHYSICAL),EVENT,PROPERTIES"
+    assert "E" not in lines[1].split(",")[1]  # seconds as plain decimals
+    back = read_machine_trace_csv(spark, path)
+
+    def rows(df):
+        return sorted((r[0], round(r[1], 6), r[2], r[3], tuple(sorted((r[4] or {}).items()))) for r in df.collect())
+
+    assert rows(back) == rows(trace)
