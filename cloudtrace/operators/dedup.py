@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,18 +26,3 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: S
 def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the greatest ``order`` tuple."""
     return _pick(df, keys, order, values, F.max_by)
-
-
-def drop_replays_clustered(df: DataFrame, cluster_keys: Sequence[str], id_col: str) -> DataFrame:
-    """Remove replayed copies (equal ``id_col``) while hash-clustering the rows on ``cluster_keys``.
-
-    Copies share every column, so they share ``cluster_keys`` and meet in the same partition. Doing the
-    de-duplication as a window over ``cluster_keys`` leaves the result partitioned and sorted by those
-    keys, and a following join on them needs no second shuffle of this (usually the largest) input.
-    """
-    w = Window.partitionBy(*cluster_keys).orderBy(id_col)
-    return (
-        df.withColumn("_prev_id", F.lag(id_col).over(w))
-        .where(~F.col("_prev_id").eqNullSafe(F.col(id_col)))
-        .drop("_prev_id")
-    )

@@ -1,12 +1,14 @@
 """Instance trace from change logs: which steps finished on which host, and how long they took.
 
-Plan shape (one shuffle per input, one more for the last join):
+Plan shape:
 
 * instances: INSERT images, admin excluded, first image per uuid (``min_by`` aggregate, combined map-side);
 * actions: INSERT images, optional creation-time bounds, first image per id (same aggregate);
-* events: INSERT images with replays dropped while clustering on ``action_id``, so that the join to the
-  actions (already partitioned by id) reuses that partitioning;
-* (actions x events) then x instances on ``uuid``.
+* events: INSERT images with replayed copies removed by a hash ``distinct`` (a single action with a huge
+  number of event rows is still spread over many tasks);
+* (actions x events) on the action id, which reuses the actions' partitioning, then x instances on
+  ``uuid``, which reuses the instances'. Both are equi-joins that adaptive execution can split when one
+  key is hot.
 
 Null keys never match in the joins.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cloudtrace.functions.masking import Masker, mask_column
 from cloudtrace.functions.timeparse import epoch_literal, parse_time, seconds_between
-from cloudtrace.operators.dedup import drop_replays_clustered, first_by
+from cloudtrace.operators.dedup import first_by
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
 
@@ -80,7 +82,7 @@ def _bound(value: _dt.datetime | str) -> Column:
 
 
 def event_inserts(event_changes: DataFrame) -> DataFrame:
-    """INSERT images of action events, replays removed, clustered by action id."""
+    """INSERT images of action events with replayed copies removed."""
     inserts = event_changes.where(
         (F.col("audit_event_type") == "INSERT") & F.col("action_id").isNotNull()
     ).select(
@@ -92,7 +94,7 @@ def event_inserts(event_changes: DataFrame) -> DataFrame:
         "result",
         F.col("host").alias("event_host"),
     )
-    return drop_replays_clustered(inserts, ["action_id"], "event_audit_id")
+    return inserts.distinct()
 
 
 def join_instance_action_events(registry: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
