@@ -27,16 +27,21 @@ from pyspark.sql import functions as F
 _SLICE = "_slice"
 
 
-def day_slice(time_col: str) -> Column:
-    """Default slice: the calendar day of a naive time column."""
-    return F.to_date(F.col(time_col))
+DAY_SECONDS = 86_400
 
 
-def days_slice(time_col: str, days: int) -> Column:
-    """Slices of ``days`` calendar days (``days == 1`` is :func:`day_slice`)."""
-    if days <= 1:
-        return day_slice(time_col)
-    return F.floor(F.unix_date(F.to_date(F.col(time_col))) / F.lit(days))
+def time_slice(time_col: str, seconds: int = DAY_SECONDS) -> Column:
+    """Slices of ``seconds`` of naive wall-clock time (zone-free): whole days by default.
+
+    Narrower slices spread a burst of one key's rows within a day over more tasks; the per-slice summary
+    grows accordingly (one row per key and slice).
+    """
+    t = F.col(time_col)
+    day = F.unix_date(F.to_date(t)).cast("long")
+    if seconds % DAY_SECONDS == 0:
+        return F.floor(day / F.lit(seconds // DAY_SECONDS))
+    of_day = F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t))
+    return F.floor((day * DAY_SECONDS + of_day) / F.lit(seconds))
 
 
 def last_before(
@@ -102,7 +107,7 @@ def asof_join(
     right_time: str,
     right_tiebreak: str,
     right_columns: Sequence[str],
-    slice_days: int = 1,
+    slice_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Backward as-of left join with no tolerance.
 
@@ -137,7 +142,7 @@ def asof_join(
         ["_by"],
         ["_t", "_side", "_tie"],
         {"_match": F.col("_right")},
-        days_slice("_t", slice_days),
+        time_slice("_t", slice_seconds),
         inclusive=True,
     )
     matched = scanned.where(F.col("_side") == 1).select(

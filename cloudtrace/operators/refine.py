@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudtrace.operators.history import days_slice, last_before, materialize
+from cloudtrace.operators.history import DAY_SECONDS, last_before, materialize, time_slice
 
 LIFECYCLE = ("CREATE", "DELETE")
 STATUS = ("ENABLE", "DISABLE")
@@ -56,7 +56,7 @@ def trim_before_create(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_pairs(trimmed: DataFrame, slice_days: int) -> DataFrame:
+def _with_previous_pairs(trimmed: DataFrame, slice_seconds: int) -> DataFrame:
     is_life = F.col("event").isin(*LIFECYCLE)
     is_status = F.col("event").isin(*STATUS)
     return last_before(
@@ -67,7 +67,7 @@ def _with_previous_pairs(trimmed: DataFrame, slice_days: int) -> DataFrame:
             "_prev_life": F.when(is_life, F.col("event")),
             "_prev_status": F.when(is_status, F.col("event")),
         },
-        days_slice("event_time", slice_days),
+        time_slice("event_time", slice_seconds),
     )
 
 
@@ -79,41 +79,41 @@ def _status_ok() -> Column:
     return ~(F.col("event").isin(*STATUS) & (F.coalesce("_prev_status", F.lit("DISABLE")) == F.col("event")))
 
 
-def alternate_lifecycle(trimmed: DataFrame, slice_days: int = 1) -> DataFrame:
+def alternate_lifecycle(trimmed: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Drop a CREATE or DELETE whose previous lifecycle event (kept or not) has the same name."""
-    return _with_previous_pairs(trimmed, slice_days).where(_lifecycle_ok()).select(*EVENT_COLUMNS)
+    return _with_previous_pairs(trimmed, slice_seconds).where(_lifecycle_ok()).select(*EVENT_COLUMNS)
 
 
-def alternate_status(trimmed: DataFrame, slice_days: int = 1) -> DataFrame:
+def alternate_status(trimmed: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Drop an ENABLE or DISABLE whose previous status event (kept or not) has the same name."""
-    return _with_previous_pairs(trimmed, slice_days).where(_status_ok()).select(*EVENT_COLUMNS)
+    return _with_previous_pairs(trimmed, slice_seconds).where(_status_ok()).select(*EVENT_COLUMNS)
 
 
-def alternate_pairs(trimmed: DataFrame, slice_days: int = 1) -> DataFrame:
+def alternate_pairs(trimmed: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Rows kept by both :func:`alternate_lifecycle` and :func:`alternate_status` (one look-back pass)."""
     return (
-        _with_previous_pairs(trimmed, slice_days)
+        _with_previous_pairs(trimmed, slice_seconds)
         .where(_lifecycle_ok() & _status_ok())
         .select(*EVENT_COLUMNS)
     )
 
 
-def drop_noop_updates(alternating: DataFrame, slice_days: int = 1) -> DataFrame:
+def drop_noop_updates(alternating: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Drop an UPDATE, or a repeat of the previous remaining event, that changes no property."""
     prev = last_before(
         alternating.withColumn("_entries", property_entries(F.col("properties"))),
         ["host"],
         ["event_time", "event"],
         {"_prev": F.struct(F.col("event").alias("event"), F.col("_entries").alias("entries"))},
-        days_slice("event_time", slice_days),
+        time_slice("event_time", slice_seconds),
     )
     same_props = F.col("_prev").isNotNull() & F.col("_entries").eqNullSafe(F.col("_prev.entries"))
     noop = same_props & ((F.col("event") == "UPDATE") | (F.col("event") == F.col("_prev.event")))
     return prev.where(~noop).select(*EVENT_COLUMNS)
 
 
-def refine_events(events: DataFrame, slice_days: int = 1) -> DataFrame:
+def refine_events(events: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """The full refinement: trim, alternate lifecycle and status, drop no-op updates."""
     trimmed = trim_before_create(materialize(events.select(*EVENT_COLUMNS)))
-    alternating = materialize(alternate_pairs(trimmed, slice_days))
-    return drop_noop_updates(alternating, slice_days).select(*EVENT_COLUMNS)
+    alternating = materialize(alternate_pairs(trimmed, slice_seconds))
+    return drop_noop_updates(alternating, slice_seconds).select(*EVENT_COLUMNS)

@@ -179,4 +179,4 @@ def refine_baremetal_events(
     spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The raw bare-metal events cleaned into a valid per-node lifecycle."""
-    return refine_events(baremetal_audit_events(spark, data_dir, settings), settings.history_bucket_days)
+    return refine_events(baremetal_audit_events(spark, data_dir, settings), settings.history_slice_seconds)

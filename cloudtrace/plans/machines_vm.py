@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cloudtrace.functions.racks import extract_rack
 from cloudtrace.operators.events import emit, empty_properties, last_write_per_event
-from cloudtrace.operators.history import asof_join, materialize
+from cloudtrace.operators.history import DAY_SECONDS, asof_join, materialize
 from cloudtrace.operators.refine import (
     alternate_lifecycle,
     alternate_pairs,
@@ -56,12 +56,12 @@ def compute_services_from_changes(service_changes: DataFrame) -> DataFrame:
     )
 
 
-def service_asof_from(versions: DataFrame, services: DataFrame, slice_days: int = 1) -> DataFrame:
+def service_asof_from(versions: DataFrame, services: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each node version with its host's latest compute-service state at or before its capture time."""
     joined = asof_join(
         versions, services, by="host", left_time="audit_time", right_time="service_time",
         right_tiebreak="service_audit_id", right_columns=["service_time", "disabled", "service_audit_id"],
-        slice_days=slice_days,
+        slice_seconds=slice_seconds,
     )
     return joined.withColumn("disabled", F.coalesce(F.col("disabled"), F.lit(False)))
 
@@ -114,7 +114,7 @@ def service_asof(spark: SparkSession, data_dir: str, settings: TraceSettings = D
     """Hypervisor change records, each with its host's latest compute-service state at or before it."""
     versions = compute_node_versions(spark, data_dir)
     services = compute_services_from_changes(cl.changes(spark, data_dir, cl.SERVICES, SERVICE_FIELDS))
-    return service_asof_from(versions, services, settings.history_bucket_days).select(
+    return service_asof_from(versions, services, settings.history_slice_seconds).select(
         "audit_id", "audit_event_type", "host", "audit_time", "created", "deleted", "vcpus", "memory_mb",
         "local_gb", "service_time", "disabled", "service_audit_id",
     )
@@ -127,7 +127,7 @@ def vm_audit_events(spark: SparkSession, data_dir: str, settings: TraceSettings
 
 def refine_vm_events(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The raw hypervisor events cleaned into a valid per-host lifecycle."""
-    return refine_events(vm_audit_events(spark, data_dir, settings), settings.history_bucket_days)
+    return refine_events(vm_audit_events(spark, data_dir, settings), settings.history_slice_seconds)
 
 
 def vm_trim_before_create(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -137,19 +137,19 @@ def vm_trim_before_create(spark: SparkSession, data_dir: str, settings: TraceSet
 
 def vm_alternate_lifecycle(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trimmed hypervisor events with CREATE and DELETE alternating."""
-    return alternate_lifecycle(vm_trim_before_create(spark, data_dir, settings), settings.history_bucket_days)
+    return alternate_lifecycle(vm_trim_before_create(spark, data_dir, settings), settings.history_slice_seconds)
 
 
 def vm_alternate_status(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trimmed hypervisor events with ENABLE and DISABLE alternating (a host starts disabled)."""
-    return alternate_status(vm_trim_before_create(spark, data_dir, settings), settings.history_bucket_days)
+    return alternate_status(vm_trim_before_create(spark, data_dir, settings), settings.history_slice_seconds)
 
 
 def vm_drop_noop_updates(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trimmed, alternating hypervisor events without updates or repeats that change nothing."""
     trimmed = vm_trim_before_create(spark, data_dir, settings)
-    alternating = materialize(alternate_pairs(trimmed, settings.history_bucket_days))
-    return drop_noop_updates(alternating, settings.history_bucket_days)
+    alternating = materialize(alternate_pairs(trimmed, settings.history_slice_seconds))
+    return drop_noop_updates(alternating, settings.history_slice_seconds)
 
 
 def hypervisor_racks(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -338,7 +338,7 @@ def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, firs
                                      settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bare-metal events from daily snapshots, earliest snapshot winning per event, refined."""
     events = baremetal_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
-    return refine_events(earliest_snapshot_wins_of(events), settings.history_bucket_days)
+    return refine_events(earliest_snapshot_wins_of(events), settings.history_slice_seconds)
 
 
 # ---- snapshots from SQL dumps -------------------------------------------------------------------------------
@@ -382,4 +382,4 @@ def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: Tr
     pairs = materialize(node_service_pairs(snapshots))
     events = earliest_snapshot_wins_of(events_from_pairs(pairs, settings))
     deletes = snapshot_deletes_of(hosts_from_pairs(pairs), catalog.select("snapshot_time", "next_time"))
-    return refine_events(merge_snapshot_events(events, deletes), settings.history_bucket_days)
+    return refine_events(merge_snapshot_events(events, deletes), settings.history_slice_seconds)

@@ -36,9 +36,9 @@ class TraceSettings:
         ``UNKNOWN`` when nothing matches.
     baremetal_properties
         Capability names carried into bare-metal machine events.
-    history_bucket_days
-        Width, in days, of the time slices used to split one host's history across tasks
-        (see ``cloudtrace.operators.history``).
+    history_slice_seconds
+        Width, in seconds, of the time slices used to split one host's history across tasks
+        (see ``cloudtrace.operators.history``); a day by default.
     """
 
     epoch: str = "2015-09-17T00:00:00"
@@ -48,7 +48,7 @@ class TraceSettings:
     vm_rack_property: str = "rack"
     rack_regex: str = r"(\w\d{2})-(\d{2})"
     rack_group: int = 1
-    history_bucket_days: int = 1
+    history_slice_seconds: int = 86_400
 
     def rack_property(self, instance_type: str) -> str:
         if instance_type == "vm":

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cloudtrace.operators.history import asof_join, last_before, days_slice
+from cloudtrace.operators.history import asof_join, last_before, time_slice
 
 
 def test_asof_join_matches_brute_force(spark):
@@ -45,7 +45,7 @@ def test_last_before_matches_plain_window(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [(k, base + dt.timedelta(hours=rnd.randint(0, 200)), i, rnd.choice([None, "x", "y", "z"])) for i in range(500) for k in ["k1", "k2"][: 1 + (i % 2)]]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, i long, v string")
-    out = last_before(df, ["k"], ["t", "i"], {"prev": F.col("v")}, days_slice("t", 1))
+    out = last_before(df, ["k"], ["t", "i"], {"prev": F.col("v")}, time_slice("t", 7_200))
     got = {(r["k"], r["i"]): r["prev"] for r in out.collect()}
     for k in {r[0] for r in rows}:
         seq = sorted([r for r in rows if r[0] == k], key=lambda r: (r[1], r[2]))

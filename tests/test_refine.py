@@ -74,16 +74,17 @@ def _random_events(seed, hosts=40, per_host=60):
 def test_refine_equals_sequential_rules(spark):
     rows = _random_events(7)
     df = spark.createDataFrame(rows, EVENT_SCHEMA_DDL)
-    got = [tuple(r) for r in refine_events(df, slice_days=1).collect()]
+    got = [tuple(r) for r in refine_events(df, slice_seconds=86_400).collect()]
     assert _key(got) == _key(sequential_refine(rows))
 
 
 def test_refine_independent_of_slice_width(spark):
     rows = _random_events(11, hosts=10, per_host=80)
     df = spark.createDataFrame(rows, EVENT_SCHEMA_DDL)
-    a = _key([tuple(r) for r in refine_events(df, slice_days=1).collect()])
-    b = _key([tuple(r) for r in refine_events(df, slice_days=365).collect()])
-    assert a == b
+    a = _key([tuple(r) for r in refine_events(df, slice_seconds=86_400).collect()])
+    b = _key([tuple(r) for r in refine_events(df, slice_seconds=365 * 86_400).collect()])
+    c = _key([tuple(r) for r in refine_events(df, slice_seconds=3_600).collect()])
+    assert a == b == c
 
 
 def test_steps_compose_to_the_full_refinement(spark):
