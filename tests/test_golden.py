@@ -107,3 +107,23 @@ def test_baremetal_machine_trace_golden(spark, change_log_dir):
     assert got == [(10.0, "CREATE", "gpu", "0"), (20.0, "ENABLE", "compute", None), (30.0, "UPDATE", "gpu", "0"), (40.0, "DISABLE", "compute", None)]
     rows = machines_baremetal.baremetal_capability_rows(spark, d).count()
     assert rows == 2 * 3  # two node versions x three allow-listed capability rows
+
+
+def test_action_time_bounds(spark, change_log_dir):
+    change_log_dir("audit_nova_instances", [(1, "INSERT", at(0), {"uuid": "i1", "user_id": "u", "project_id": "p"})])
+    change_log_dir("audit_nova_instance_actions", [
+        (1, "INSERT", at(0), {"id": 1, "instance_uuid": "i1", "created_at": iso(100)}),
+        (2, "INSERT", at(0), {"id": 2, "instance_uuid": "i1", "created_at": iso(200)}),
+        (3, "INSERT", at(0), {"id": 3, "instance_uuid": "i1", "created_at": "garbage"}),
+    ])
+    d = change_log_dir("audit_nova_instance_actions_events", [
+        (i, "INSERT", at(0), {"action_id": i, "event": f"e{i}", "start_time": iso(1), "finish_time": iso(2)}) for i in (1, 2, 3)
+    ])
+
+    def events(start=None, end=None):
+        return sorted(r["event"] for r in instances.finished_events(spark, d, start, end).collect())
+
+    assert events() == ["e1", "e2", "e3"]
+    assert events(start=at(150)) == ["e2"]
+    assert events(end=iso(100)) == ["e1"]
+    assert events(start=at(100), end=at(200)) == ["e1", "e2"]

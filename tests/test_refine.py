@@ -1,4 +1,4 @@
-"""The window-based refinement against a plain sequential statement of the rules."""
+"""The window-based refinement against a plain sequential statement of the rules (random made-up events)."""
 
 import datetime as dt
 import random

@@ -100,3 +100,12 @@ def test_cli_writes_both_traces(spark, sf0001, tmp_path):
     assert header.startswith("INSTANCE_UUID,EVENT,START_TIME,START_SEC")
     assert spark.read.text(out_m).count() > 0
     assert out_i.endswith("/i")
+
+
+def test_live_listing_only(spark, sf001):
+    from cloudtrace.sources.api import read_servers, union_listings
+
+    servers = read_servers(spark, sf001)
+    live = union_listings(servers, include_deleted=False)
+    assert live.where(F.col("listing") != "live").count() == 0
+    assert union_listings(servers).count() == servers.count()

@@ -1,4 +1,4 @@
-"""Keyed-state merges: idempotence, incremental equivalence, late changes, streaming application."""
+"""Keyed-state merges: idempotence, incremental equivalence, late changes, streaming application (made-up rows)."""
 
 import datetime as dt
 
