@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 # Strict ISO shape; group 1 is the date, group 2 the time with its optional fraction.
 TEXT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
@@ -33,7 +33,8 @@ def as_naive_time(col: Column | str, data_type: DataType) -> Column:
     """A capture-time column as ``TIMESTAMP_NTZ``, whatever its stored type.
 
     Text is parsed with :func:`parse_time`; a zoned ``TIMESTAMP`` is read as wall-clock time in the
-    session zone.
+    session zone; an integer is nanoseconds since 1970-01-01 (Parquet nanosecond timestamps read with
+    ``spark.sql.legacy.parquet.nanosAsLong``), converted without any zone.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(data_type, TimestampNTZType):
@@ -42,6 +43,13 @@ def as_naive_time(col: Column | str, data_type: DataType) -> Column:
         return c.cast("timestamp_ntz")
     if isinstance(data_type, StringType):
         return parse_time(c)
+    if isinstance(data_type, IntegralType):
+        day_ns = 86_400 * 1_000_000_000
+        days = F.floor(c / F.lit(day_ns)).cast("int")
+        rest = (c - days.cast("long") * F.lit(day_ns)).cast("decimal(20,0)") / F.lit(1_000_000_000)
+        return parse_time(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
+            days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)")
+        )
     raise TypeError(f"unsupported capture time type {data_type.simpleString()}")
 
 

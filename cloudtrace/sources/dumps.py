@@ -31,6 +31,8 @@ USE_PATTERN = r"^USE `([^`]+)`"
 CREATE_PATTERN = r"^CREATE TABLE `([^`]+)`"
 COLUMN_PATTERN = r"^\s+`([^`]+)`\s"
 INSERT_PATTERN = r"^INSERT INTO `([^`]+)` VALUES "
+# Trailer line written by mysqldump when a dump finished; a file without it was cut short.
+COMPLETED_PATTERN = r"^-- Dump completed"
 _BACKSLASH = "\ue000"  # placeholder for an escaped backslash while other escapes are decoded
 
 
@@ -99,22 +101,16 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     keep = (
         F.col("line").rlike(USE_PATTERN) | F.col("line").rlike(CREATE_PATTERN)
         | F.col("line").rlike(COLUMN_PATTERN) | F.col("line").rlike(INSERT_PATTERN)
+        | F.col("line").rlike(COMPLETED_PATTERN)
     )
     return lines.where(keep)
 
 
-def dump_table_rows(
-    spark: SparkSession, paths: Sequence[str], tables: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Rows of the wanted ``{database: [tables]}`` from dump files: (path, database, table, row, values).
-
-    ``values`` maps each column name (from the file's own ``CREATE TABLE``) to the field text; ``row``
-    orders the rows of a table within the file.
-    """
-    lines = read_dump_lines(spark, paths)
+def _scan_context(lines: DataFrame) -> DataFrame:
+    """Each structural line with the database and table definition in force at it."""
     is_use = F.col("line").rlike(USE_PATTERN)
     is_create = F.col("line").rlike(CREATE_PATTERN)
-    scanned = last_before(
+    return last_before(
         lines,
         ["path"],
         ["split", "pos"],
@@ -125,6 +121,37 @@ def dump_table_rows(
         F.col("split"),
         inclusive=True,
     )
+
+
+def backup_readability(spark: SparkSession, paths: Sequence[str], tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(path, readable): a backup is readable when it finished (dump trailer present) and defines every
+    wanted table. An unreadable backup is skipped as a snapshot; a present but empty table is not."""
+    scanned = _scan_context(read_dump_lines(spark, paths))
+    wanted_pairs = [(db, t) for db, names in tables.items() for t in names]
+    for db, t in wanted_pairs:
+        cond = (F.col("database") == db) & F.col("line").rlike(CREATE_PATTERN) & (F.col("table_def.name") == t)
+        scanned = scanned.withColumn(f"_has_{db}_{t}", cond)
+    flags = [F.max(F.col(f"_has_{db}_{t}").cast("int")).alias(f"_has_{db}_{t}") for db, t in wanted_pairs]
+    per_file = scanned.groupBy("path").agg(F.max(F.col("line").rlike(COMPLETED_PATTERN).cast("int")).alias("_done"), *flags)
+    readable = F.col("_done") == 1
+    for db, t in wanted_pairs:
+        readable = readable & (F.col(f"_has_{db}_{t}") == 1)
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    return files.join(per_file.select("path", readable.alias("readable")), "path", "left").select(
+        "path", F.coalesce(F.col("readable"), F.lit(False)).alias("readable")
+    )
+
+
+def dump_table_rows(
+    spark: SparkSession, paths: Sequence[str], tables: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Rows of the wanted ``{database: [tables]}`` from dump files: (path, database, table, row, values).
+
+    ``values`` maps each column name (from the file's own ``CREATE TABLE``) to the field text; ``row``
+    orders the rows of a table within the file.
+    """
+    scanned = _scan_context(read_dump_lines(spark, paths))
+    is_create = F.col("line").rlike(CREATE_PATTERN)
     wanted = None
     for db, names in tables.items():
         cond = (F.col("database") == db) & F.col("_table").isin(*names)
@@ -160,12 +187,25 @@ def dump_table_rows(
     )
 
 
+def readable_catalog(spark: SparkSession, catalog: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The catalog restricted to readable backups, with ``next_time`` recomputed over them, so that a
+    snapshot difference compares consecutive readable backups."""
+    paths = [r["path"] for r in catalog.select("path").collect()]
+    if not paths:
+        return catalog
+    ok = backup_readability(spark, paths, tables).where("readable").select("path")
+    kept = catalog.join(ok, "path", "inner")
+    w = Window.orderBy("snapshot_time", "path")
+    return kept.drop("next_time").withColumn("next_time", F.lead("snapshot_time").over(w))
+
+
 def dump_table_scan(
     spark: SparkSession, catalog: DataFrame, tables: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Rows of the wanted tables of every cataloged backup, tagged with the snapshot's id and time.
 
     The catalog holds one row per backup file, so its paths are collected to list the files to read.
+    Pass :func:`readable_catalog` to skip unreadable backups.
     """
     entries = catalog.select("path", "snapshot_id", "snapshot_time")
     paths = [r["path"] for r in entries.select("path").collect()]

@@ -78,3 +78,40 @@ def test_dump_rows_and_catalog(spark, tmp_path):
     b = [("nova", (("hypervisor_hostname", "c02-01.x"), ("id", "5"), ("local_gb", "100")))]
     expected = sorted([(1, *x) for x in a] + [(2, *x) for x in a] + [(3, *x) for x in b])
     assert got == expected
+
+
+def _vm_dump(hosts, complete=True, with_services=True):
+    lines = ["USE `nova`;", "CREATE TABLE `compute_nodes` (", "  `id` int(11) NOT NULL,", "  `host` varchar(255),",
+             "  `hypervisor_hostname` varchar(255),", "  `created_at` datetime", ") ENGINE=InnoDB;"]
+    if hosts:
+        lines.append("INSERT INTO `compute_nodes` VALUES " + ",".join(
+            f"({i},'{h}','{h}','2016-01-01 00:00:00')" for i, h in enumerate(hosts, 1)) + ";")
+    if with_services:
+        lines += ["CREATE TABLE `services` (", "  `id` int(11) NOT NULL,", "  `host` varchar(255),",
+                  "  `binary` varchar(255),", "  `disabled` tinyint(1),", "  `updated_at` datetime", ") ENGINE=InnoDB;"]
+        if hosts:
+            lines.append("INSERT INTO `services` VALUES " + ",".join(
+                f"({i},'{h}','nova-compute',0,'2016-01-01 00:00:00')" for i, h in enumerate(hosts, 1)) + ";")
+    if complete:
+        lines.append("-- Dump completed on the test day")
+    return "\n".join(lines) + "\n"
+
+
+def test_unreadable_backups_are_skipped(spark, tmp_path):
+    from cloudtrace.plans.snapshots import hosts_from_pairs, node_service_pairs, snapshot_deletes_of, vm_snapshots_from_dump_rows
+    from cloudtrace.sources.dumps import readable_catalog
+
+    folder = str(tmp_path)
+    _write(folder, "mysql_backup_20240101-010000.sql", _vm_dump(["a", "b"]), "plain")
+    _write(folder, "mysql_backup_20240102-010000.sql", _vm_dump(["a"], complete=False), "plain")  # cut short
+    _write(folder, "mysql_backup_20240103-010000.sql", _vm_dump(["a"], with_services=False), "plain")  # table missing
+    _write(folder, "mysql_backup_20240104-010000.sql", _vm_dump(["a"]), "plain")
+    _write(folder, "mysql_backup_20240105-010000.sql", _vm_dump([]), "plain")  # present but empty: still deletes
+    tables = {"nova": ["compute_nodes", "services"]}
+    catalog = snapshot_catalog(spark, folder, r"mysql_backup_(\d{8})-(\d{6}).sql", time_format="yyyyMMdd-HHmmss")
+    readable = readable_catalog(spark, catalog, tables)
+    assert [r["name"][13:21] for r in readable.orderBy("snapshot_time").collect()] == ["20240101", "20240104", "20240105"]
+    snaps = vm_snapshots_from_dump_rows(dump_table_scan(spark, readable, tables))
+    deletes = snapshot_deletes_of(hosts_from_pairs(node_service_pairs(snaps)), readable.select("snapshot_time", "next_time"))
+    got = sorted((r["event_time"].day, r["host"]) for r in deletes.collect())
+    assert got == [(4, "b"), (5, "a")]

@@ -97,3 +97,15 @@ def test_extract_rack(spark):
     df = spark.createDataFrame([("c07-12.kvm.example.test",), ("weird-host",), ("xc01-02",), (None,)], "h string")
     got = [r["r"] for r in df.select(extract_rack(F.col("h"), r"(\w\d{2})-(\d{2})", 1).alias("r")).collect()]
     assert got == ["c07", "UNKNOWN", "c01", "UNKNOWN"]
+
+
+def test_nanosecond_capture_times(spark):
+    from pyspark.sql.types import LongType
+
+    from cloudtrace.functions import as_naive_time
+
+    ns = [1_704_103_200_123_456_000, 0, -1_000_000_000, 1_445_000_000_000_000_000]
+    df = spark.createDataFrame([(v,) for v in ns], "v long")
+    got = [r[0] for r in df.select(as_naive_time("v", LongType())).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [epoch + dt.timedelta(microseconds=v // 1000) for v in ns]
