@@ -149,8 +149,12 @@ def _typed(value, name: str, kind: str):
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def decode_changes(raw: DataFrame, spec: ChangeLogSpec) -> DataFrame:
-    """One typed row per stored row: envelope, then the payload fields of ``spec`` (replays kept)."""
+def decode_changes(raw: DataFrame, spec: ChangeLogSpec, strict: bool = False) -> DataFrame:
+    """One typed row per stored row: envelope, then the payload fields of ``spec`` (replays kept).
+
+    A payload that is not valid JSON decodes to NULL fields (and is reported by the validation profile);
+    with ``strict`` it fails the job instead.
+    """
     changed_at_type = raw.schema["audit_changed_at"].dataType
     # The payload is exploded from a one-element array: predicates on payload fields then stay above the
     # generator instead of being pushed below the parse as a second from_json over the same text.
@@ -158,7 +162,7 @@ def decode_changes(raw: DataFrame, spec: ChangeLogSpec) -> DataFrame:
         F.col("audit_id"),
         F.col("audit_event_type"),
         as_naive_time("audit_changed_at", changed_at_type).alias("audit_changed_at"),
-        F.inline(F.array(F.from_json("data", spec.payload_schema))),
+        F.inline(F.array(F.from_json("data", spec.payload_schema, {"mode": "FAILFAST"} if strict else {}))),
     )
     return with_payload.select(
         *ENVELOPE, *[_typed(F.col(name), name, kind).alias(name) for name, kind in spec.fields]
@@ -179,10 +183,10 @@ def scan_changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec, fields
     return distinct_changes(changes(spark, data_dir, spec, fields))
 
 
-def changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec, fields=None) -> DataFrame:
+def changes(spark: SparkSession, data_dir: str, spec: ChangeLogSpec, fields=None, strict: bool = False) -> DataFrame:
     """Decoded change log with replays still present (for consumers that reduce by key anyway).
 
-    ``fields`` restricts decoding to the payload fields a job uses.
+    ``fields`` restricts decoding to the payload fields a job uses; ``strict`` fails on invalid JSON.
     """
     chosen = spec if fields is None else spec.subset(fields)
-    return decode_changes(read_change_log(spark, data_dir, spec.table), chosen)
+    return decode_changes(read_change_log(spark, data_dir, spec.table), chosen, strict)

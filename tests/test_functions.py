@@ -109,3 +109,19 @@ def test_nanosecond_capture_times(spark):
     got = [r[0] for r in df.select(as_naive_time("v", LongType())).collect()]
     epoch = dt.datetime(1970, 1, 1)
     assert got == [epoch + dt.timedelta(microseconds=v // 1000) for v in ns]
+
+
+def test_invalid_payloads_decode_to_nulls_or_fail_when_strict(spark, change_log_dir):
+    import pytest
+
+    from cloudtrace.sources import changelog as cl
+
+    # deliberately corrupted payload text, made up for the test
+    d = change_log_dir("audit_nova_services", [
+        (1, "INSERT", "2024-01-01 00:00:00", {"host": "h", "binary": "nova-compute", "disabled": 1}),
+        (2, "INSERT", "2024-01-01 00:00:01", '{"host": "h", "binary": '),
+    ], text_time=True)
+    rows = {r["audit_id"]: r for r in cl.changes(spark, d, cl.SERVICES).collect()}
+    assert rows[1]["disabled"] is True and rows[2]["host"] is None and rows[2]["disabled"] is False
+    with pytest.raises(Exception):
+        cl.changes(spark, d, cl.SERVICES, strict=True).collect()
