@@ -64,3 +64,15 @@ def test_asof_join_carries_matches_across_days_without_right_rows(spark):
     rdf = spark.createDataFrame(right, "rid long, host string, rt timestamp_ntz, flag boolean")
     got = {r["lid"]: r["rid"] for r in asof_join(ldf, rdf, "host", "t", "rt", "rid", ["rid", "flag"]).collect()}
     assert got == {0: 100, 1: 100, 2: 100, 3: 100, 4: 101, 5: 101}
+
+
+def test_rank_dictionary_is_byte_order_position(spark):
+    from cloudtrace.operators.ranks import rank_dictionary
+
+    rnd = random.Random(3)
+    words = {"".join(rnd.choice("abcXYZ_09é") for _ in range(rnd.randint(1, 4))) for _ in range(3000)}
+    rows = [(w,) for w in words] + [(None,), ("",), ("UNKNOWN",), ("abc",), ("abc",)]
+    df = spark.createDataFrame(rows, "rack string").repartition(7)
+    got = {r["value"]: r["rank"] for r in rank_dictionary(df, "rack").collect()}
+    expected = sorted({w for (w,) in rows if w}, key=lambda s: s.encode("utf-8"))
+    assert got == {w: i for i, w in enumerate(expected)}
