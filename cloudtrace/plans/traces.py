@@ -162,3 +162,43 @@ def multi_site_traces(
         )
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of a written CSV trace (the header row removed), in column ``line``."""
+    lines = publish.read_lines(spark, path)
+    header = lines.first()["line"] if lines.take(1) else None
+    return lines.where(F.col("line") != F.lit(header)) if header is not None else lines
+
+
+def instance_trace_csv(spark: SparkSession, data_dir: str, salt: str | None = None, out_dir: str | None = None,
+                       settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the virtual-machine instance trace as one CSV file; return its data lines."""
+    trace = instances.instance_trace_audit(spark, data_dir, "vm", session_masker(spark, salt), settings)
+    path = publish.write_instance_trace(trace, out_dir or work_dir(spark, "instance-trace-csv"), "vm", "csv", single_file=True)
+    return _csv_lines(spark, path)
+
+
+def machine_trace_csv(spark: SparkSession, data_dir: str, salt: str | None = None, out_dir: str | None = None,
+                      settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the hypervisor machine trace as one CSV file; return its data lines."""
+    trace = machine_trace_vm_audit(spark, data_dir, salt, settings)
+    path = publish.write_machine_trace(
+        trace, out_dir or work_dir(spark, "machine-trace-csv"), "vm", settings.vm_rack_property, "csv", single_file=True
+    )
+    return _csv_lines(spark, path)
+
+
+def flavor_popularity_published(spark: SparkSession, data_dir: str, salt: str | None = None,
+                                out_dir: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Flavor popularity computed the way a trace consumer does: from the published instance-trace CSV.
+
+    The trace is written as CSV, read back with :func:`cloudtrace.sources.trace_files.read_instance_trace_csv`
+    and analysed in trace order (start time, then position in the files); the result equals
+    :func:`flavor_popularity` on the DataFrame.
+    """
+    from cloudtrace.sources.trace_files import read_instance_trace_csv
+
+    trace = instances.instance_trace_audit(spark, data_dir, "vm", session_masker(spark, salt), settings)
+    path = publish.write_instance_trace(trace, out_dir or work_dir(spark, "published-trace"), "vm", "csv")
+    return analysis.flavor_popularity_of(read_instance_trace_csv(spark, path))

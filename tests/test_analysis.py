@@ -132,3 +132,17 @@ def test_machine_trace_csv_round_trip(spark, sf0001, tmp_path):
         return sorted((r[0], round(r[1], 6), r[2], r[3], tuple(sorted((r[4] or {}).items()))) for r in df.collect())
 
     assert rows(back) == rows(trace)
+
+
+def test_flavor_popularity_from_published_csv(spark, sf0001, tmp_path):
+    got = [tuple(r) for r in traces.flavor_popularity_published(spark, sf0001, salt="s", out_dir=str(tmp_path / "p")).collect()]
+    expected = [tuple(r) for r in traces.flavor_popularity(spark, sf0001, salt="s").collect()]
+    assert got == expected
+
+
+def test_csv_trace_jobs(spark, sf0001, tmp_path):
+    lines = traces.instance_trace_csv(spark, sf0001, salt="s", out_dir=str(tmp_path / "i")).collect()
+    assert len(lines) == _trace(spark, sf0001).count()
+    assert not any(r["line"].startswith("INSTANCE_UUID,") for r in lines)
+    mlines = traces.machine_trace_csv(spark, sf0001, salt="s", out_dir=str(tmp_path / "m")).collect()
+    assert mlines and all(r["line"].count(",") >= 4 for r in mlines)
