@@ -202,3 +202,10 @@ def flavor_popularity_published(spark: SparkSession, data_dir: str, salt: str |
     trace = instances.instance_trace_audit(spark, data_dir, "vm", session_masker(spark, salt), settings)
     path = publish.write_instance_trace(trace, out_dir or work_dir(spark, "published-trace"), "vm", "csv")
     return analysis.flavor_popularity_of(read_instance_trace_csv(spark, path))
+
+
+def instance_trace_preview(spark: SparkSession, data_dir: str, salt: str | None = None, rows: int = 10,
+                           settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The first rows of the virtual-machine instance trace in trace order (a preview; the limit is the point)."""
+    trace = instances.instance_trace_audit(spark, data_dir, "vm", session_masker(spark, salt), settings)
+    return analysis.trace_preview(trace, instances.instance_trace_order(), rows).select(*instances.INSTANCE_TRACE_COLUMNS)
