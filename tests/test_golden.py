@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cloudtrace.functions.masking import masker_preset
 from cloudtrace.plans import instances, machines_baremetal, machines_vm, publish
