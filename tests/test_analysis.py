@@ -146,3 +146,17 @@ def test_csv_trace_jobs(spark, sf0001, tmp_path):
     assert not any(r["line"].startswith("INSTANCE_UUID,") for r in lines)
     mlines = traces.machine_trace_csv(spark, sf0001, salt="s", out_dir=str(tmp_path / "m")).collect()
     assert mlines and all(r["line"].count(",") >= 4 for r in mlines)
+
+
+def test_flavor_expression_equals_left_join_with_dimension(spark, sf001):
+    from cloudtrace.operators.flavors import flavor_table
+
+    inst = analysis.instance_flavors(spark, sf001)
+    dim = flavor_table(spark)
+    joined = inst.join(
+        dim,
+        (inst["vcpus"] == dim["VCPUS"]) & (inst["memory_mb"] == dim["MEMORY_MB"]) & (inst["root_gb"] == dim["DISK_GB"]),
+        "left",
+    ).select("uuid", dim["FLAVOR"].alias("joined"), inst["FLAVOR"])
+    assert joined.where(~F.col("joined").eqNullSafe(F.col("FLAVOR"))).count() == 0
+    assert joined.count() == inst.count()
