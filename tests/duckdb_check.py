@@ -21,6 +21,8 @@ def duckdb_rows(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
