@@ -34,6 +34,7 @@ def _settings(args) -> TraceSettings:
 
 
 def run(argv: list[str], spark: SparkSession | None = None) -> str:
+    """Run one job from command-line arguments; returns the output folder."""
     parser = argparse.ArgumentParser(prog="cloudtrace")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("instance", "machine"):

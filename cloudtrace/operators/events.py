@@ -11,6 +11,7 @@ EVENT_SCHEMA_DDL = "event_time timestamp_ntz, host string, event string, propert
 
 
 def empty_properties() -> Column:
+    """An empty property map (the properties of a DELETE)."""
     return F.create_map().cast("map<string,string>")
 
 

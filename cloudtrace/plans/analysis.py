@@ -66,6 +66,7 @@ def api_flavor_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instance_trace_vm(spark: SparkSession, data_dir: str, masker: Masker, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The virtual-machine instance trace the analyses read (with its ordering column)."""
     return inst.instance_trace_audit(spark, data_dir, "vm", masker, settings)
 
 
@@ -89,6 +90,7 @@ def flavor_popularity_of(trace: DataFrame) -> DataFrame:
 
 
 def flavor_popularity(spark: SparkSession, data_dir: str, masker: Masker, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Instances and share per named flavor in the virtual-machine instance trace."""
     return flavor_popularity_of(instance_trace_vm(spark, data_dir, masker, settings))
 
 
@@ -102,6 +104,7 @@ def event_duration_quantiles_of(trace: DataFrame) -> DataFrame:
 
 
 def event_duration_quantiles(spark: SparkSession, data_dir: str, masker: Masker, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Step-duration quantiles per event name of the virtual-machine instance trace."""
     return event_duration_quantiles_of(instance_trace_vm(spark, data_dir, masker, settings))
 
 
@@ -116,6 +119,7 @@ def distinct_users_monthly_of(trace: DataFrame) -> DataFrame:
 
 
 def distinct_users_monthly(spark: SparkSession, data_dir: str, masker: Masker, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rows and approximate distinct users per month of the virtual-machine instance trace."""
     return distinct_users_monthly_of(instance_trace_vm(spark, data_dir, masker, settings))
 
 

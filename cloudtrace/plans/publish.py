@@ -53,6 +53,7 @@ def machine_trace_order() -> list[Column]:
 
 
 def machine_numeric_keys(instance_type: str, rack_key: str) -> tuple[str, ...]:
+    """Property keys written as JSON numbers: the rank and, for hypervisors, the sizes."""
     return VM_MACHINE_NUMERIC if instance_type == "vm" else (rack_key,)
 
 

@@ -34,6 +34,7 @@ def instance_trace_audit_baremetal(spark: SparkSession, data_dir: str, salt: str
 
 def machine_trace(refined: DataFrame, spark: SparkSession, instance_type: str, salt: str | None,
                   settings: TraceSettings) -> DataFrame:
+    """Refined machine events finished with the run's masker and the instance type's rack key."""
     return publish.finish_machine_events(
         refined, session_masker(spark, salt), settings.rack_property(instance_type), settings
     )

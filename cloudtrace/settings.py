@@ -51,6 +51,7 @@ class TraceSettings:
     history_slice_seconds: int = 86_400
 
     def rack_property(self, instance_type: str) -> str:
+        """The property replaced by its rank: ``rack`` for hypervisors, the configured key for bare metal."""
         if instance_type == "vm":
             return self.vm_rack_property
         if instance_type == "baremetal":

@@ -13,10 +13,12 @@ from cloudtrace.functions.timeparse import parse_time
 
 
 def read_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored server listings (``api_servers``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/api_servers.parquet")
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored action documents (``api_actions``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/api_actions.parquet")
 
 

@@ -40,6 +40,7 @@ class ChangeLogSpec:
 
     @property
     def payload_schema(self) -> StructType:
+        """All payload fields as text: the ``from_json`` schema."""
         return StructType([StructField(name, StringType()) for name, _ in self.fields])
 
     def subset(self, names) -> "ChangeLogSpec":
