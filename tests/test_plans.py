@@ -45,3 +45,16 @@ def test_payload_is_parsed_once_per_row(spark, sf0001):
     plan = _plan(instances.instance_action_events(spark, sf0001))
     # three change logs, one JSON parse each
     assert plan.count("from_json(") == 3
+
+
+MACHINE_JOBS = {
+    "refine_vm_events": machines_vm.refine_vm_events,
+    "refine_baremetal_events": machines_baremetal.refine_baremetal_events,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MACHINE_JOBS))
+def test_machine_plans_stay_jvm_side_without_products(spark, sf0001, name):
+    plan = _plan(MACHINE_JOBS[name](spark, sf0001))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, (name, bad)
