@@ -168,8 +168,8 @@ def multi_site_traces(
 def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of a written CSV trace (the header row removed), in column ``line``."""
     lines = publish.read_lines(spark, path)
-    header = lines.first()["line"] if lines.take(1) else None
-    return lines.where(F.col("line") != F.lit(header)) if header is not None else lines
+    first = lines.take(1)
+    return lines.where(F.col("line") != F.lit(first[0]["line"])) if first else lines
 
 
 def instance_trace_csv(spark: SparkSession, data_dir: str, salt: str | None = None, out_dir: str | None = None,
