@@ -109,3 +109,14 @@ def test_live_listing_only(spark, sf001):
     live = union_listings(servers, include_deleted=False)
     assert live.where(F.col("listing") != "live").count() == 0
     assert union_listings(servers).count() == servers.count()
+
+
+def test_cli_sites_and_validate(spark, sf0001, tmp_path):
+    from cloudtrace.cli import run
+
+    out = run(["sites", "--site", f"kvm={sf0001}:vm", "--site", f"chi={sf0001}:baremetal", "--out", str(tmp_path / "sites")], spark)
+    folders = sorted(p.name for p in (tmp_path / "sites").iterdir())
+    assert len(folders) == 2 and folders[0].startswith("chi_cloud_trace_") and folders[1].startswith("kvm_cloud_trace_")
+    q = run(["validate", "--data-dir", sf0001, "--quarantine", str(tmp_path / "q")], spark)
+    assert q.endswith("/q")
+    assert out.endswith("/sites")
