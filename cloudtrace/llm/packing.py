@@ -12,7 +12,6 @@ last sequence of a slice can be short.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.llm.batches import words_of
+from cloudtrace.llm.tables import dealt
 from cloudtrace.llm.token_tables import token_table, tokenizer_file
 
 # Text of one slice, on average.
@@ -67,10 +67,10 @@ def _fill(parts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return doc[of], start[of] + cuts - begins[of], np.diff(np.append(cuts, size.sum())), cuts
 
 
-def _openings(dealt: DataFrame) -> DataFrame:
+def _openings(docs: DataFrame) -> DataFrame:
     """For each slice and source: the source's share of all text, and what earlier slices owe it, in bytes."""
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
-    sizes = dealt.groupBy("slice", "source").agg(F.sum(size).cast("double").alias("size"))
+    sizes = docs.groupBy("slice", "source").agg(F.sum(size).cast("double").alias("size"))
     by_slice = sizes.groupBy("slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     by_slice = by_slice.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0.0)))
@@ -98,9 +98,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048, s
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("source"), F.lit("")).alias("source"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = math.ceil((size + 1) / SLICE_BYTES)
-    dealt = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)))
+    rows, _ = dealt(docs, SLICE_BYTES)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def run(key: tuple, rows: pa.Table, opening: pa.Table) -> pa.Table:
@@ -127,7 +125,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048, s
         columns += [sizes[doc], sequence, at % length, [sources[d] for d in doc.tolist()]]
         return pa.Table.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], _NAMES)
 
-    return dealt.groupBy("slice").cogroup(_openings(dealt).groupBy("slice")).applyInArrow(run, _PIECES)
+    return rows.groupBy("slice").cogroup(_openings(rows).groupBy("slice")).applyInArrow(run, _PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and even slices of a corpus."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cloudtrace.session import work_dir
 
@@ -15,3 +18,10 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(table.sparkSession, purpose)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def dealt(docs: DataFrame, slice_bytes: int) -> tuple[DataFrame, int]:
+    """Deal documents by a hash of doc_id into slices of about ``slice_bytes`` of text; returns the number of slices too."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = math.ceil((size + 1) / slice_bytes)
+    return docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))), slices
