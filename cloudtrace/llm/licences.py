@@ -4,7 +4,7 @@ Both sides are reduced to letters and digits in lower case, and compared by the
 word pairs. A coefficient of ``d`` needs sizes within a factor of ``(2 - d) / d``, so a passage meets only the
 templates of a fitting size; the others are never compared.
 
-Null and empty texts have no notice. Repeated rows of a document count as places of one document.
+Null and empty texts have no notice. A repeated row counts once. Of equally close templates, the last by name wins.
 """
 
 from __future__ import annotations
@@ -69,12 +69,13 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: floa
 
     text = _plain(F.col("text"))
     several = F.filter(F.split(text, r"\n ?\n"), lambda p: F.trim(p).contains("\n"))
-    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.concat(F.split(text, "\n"), several)).alias("passage"))
+    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.concat(F.split(text, "\n"), several)).alias("place", "passage"))
     spaces = F.length("passage") - F.length(F.translate("passage", " \n", ""))
-    passages = passages.where(spaces.between(1, longest + 2)).select("doc_id", _pairs(F.col("passage")).alias("pairs"))
+    passages = passages.where(spaces.between(1, longest + 2)).select("doc_id", "place", _pairs(F.col("passage")).alias("pairs"))
     passages = passages.withColumn("size", F.size("pairs")).join(F.broadcast(known), "size")
     common = F.size(F.array_intersect("pairs", "wanted"))
-    best = passages.withColumn("dice", 2 * common / (F.col("size") + F.size("wanted"))).where(F.col("dice") >= least)
+    close = passages.withColumn("dice", 2 * common / (F.col("size") + F.size("wanted"))).where(F.col("dice") >= least)
+    best = close.groupBy("doc_id", "place").agg(F.max(F.struct("dice", "licence")).alias("best")).select("doc_id", "best.*")
     return best.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n_places"))
 
 

@@ -27,10 +27,10 @@ def test_notices(spark):
     for doc_id, text in enumerate(docs):
         paragraphs = [p for p in re.split(r"\n\n", text or "") if "\n" in p.strip()]
         for passage in [*(text or "").split("\n"), *paragraphs]:
-            for licence, template in TEMPLATES:
-                if (score := dice(pairs(passage), pairs(template))) >= 0.8:
-                    best, places = expected.get((doc_id, licence), (0, 0))
-                    expected[doc_id, licence] = max(best, round(score, 6)), places + 1
+            score, licence = max((dice(pairs(passage), pairs(template)), licence) for licence, template in TEMPLATES)
+            if score >= 0.8:
+                best, places = expected.get((doc_id, licence), (0, 0))
+                expected[doc_id, licence] = max(best, round(score, 6)), places + 1
     assert found == expected
     assert found[7, "MIT"][0] > 0.95 and (5, "MIT") in found and (6, "MIT") in found
     assert scan_licences(frame.where("false"), TEMPLATES).count() == 0
