@@ -20,6 +20,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Rows are handled in slices of about this many bytes, so that the arrays stay small for any batch size.
 SLICE_BYTES = 4 << 20
 
+_STRETCH = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,12 +101,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``, the same for equal bytes in any batch."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    powers, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    """A 64-bit hash of each ``data[start:end]``, the same for equal bytes in any batch; the spans are in order."""
+    hashes, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):  # stretches that fit a processor's cache
+        after = max(first + 1, int(np.searchsorted(end, start[first] + _STRETCH, "right")))
+        a, b = start[first], end[after - 1]
+        powers, inverse = _powers(1 << max(16, int(b - a).bit_length()))
+        sums = np.zeros(b - a + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data[a:b]] * powers[: b - a], out=sums[1:])
+        begins, ends = start[first:after] - a, end[first:after] - a
+        hashes[first:after] = mix((sums[ends] - sums[begins]) * inverse[begins] + (ends - begins).astype(np.uint64))
+        first = after
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

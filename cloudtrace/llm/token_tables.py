@@ -12,8 +12,8 @@ import json
 import os
 import re
 import unicodedata
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -91,34 +91,35 @@ class TokenTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.first, self.flat = array("q", [0]), array("I")
+        # Entry e has the ids flat[first[e]:first[e + 1]]; hashes are in order, each with its entry.
+        self.hashes, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.first, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _entries(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.hashes) > REMEMBERED_WORDS:
             self._clear()
         distinct, at, inverse = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        known, ids = self.known, self.encoder.ids
-        entries = [known.get(h, -1) for h in distinct.tolist()]
-        for i, entry in enumerate(entries):
-            if entry < 0:
-                self.flat.extend(ids(data[start[at[i]] : end[at[i]]].tobytes().decode()))
-                entries[i] = known[int(distinct[i])] = len(self.first) - 1
-                self.first.append(len(self.flat))
-        return np.array(entries, np.int64)[inverse]
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, distinct[-1:] + np.uint64(1))[place] != distinct
+        ids = [self.encoder.ids(data[a:b].tobytes().decode()) for a, b in zip(start[at[new]], end[at[new]])]
+        entries = np.arange(len(ids), dtype=np.int32) + np.int32(len(self.first) - 1)
+        self.hashes = np.insert(self.hashes, place[new], distinct[new])
+        self.entry = np.insert(self.entry, place[new], entries)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        return self.entry[np.searchsorted(self.hashes, distinct)][inverse]
 
     def lengths(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Number of tokens of each span."""
         entries = self._entries(data, start, end)
-        return np.diff(np.array(self.first))[entries]
+        return np.diff(self.first)[entries]
 
     def ids(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each span, and the ids of all spans in a row."""
         entries = self._entries(data, start, end)
-        first = np.array(self.first)
-        lengths = np.diff(first)[entries]
-        shift = first[entries] - (np.cumsum(lengths) - lengths)
-        return lengths, np.array(self.flat, np.uint32)[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+        lengths = np.diff(self.first)[entries]
+        shift = self.first[entries] - (np.cumsum(lengths) - lengths)
+        return lengths, self.flat[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
 @lru_cache(maxsize=2)
