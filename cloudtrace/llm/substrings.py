@@ -31,7 +31,7 @@ from cloudtrace.llm.batches import Words, gram_hashes, gram_starts, span_hashes,
 from cloudtrace.llm.tables import dealt
 
 # Text of one slice, on average; words in a short prefix; share of the slices that makes a prefix a frequent one.
-SLICE_BYTES, PREFIX, FREQUENT = 16 << 20, 4, 0.5
+SLICE_BYTES, PREFIX, FREQUENT = 4 << 20, 4, 0.5
 _PACKED = "part long, slice long, keys binary, values binary"
 _NAMES = ["part", "slice", "keys", "values"]
 
