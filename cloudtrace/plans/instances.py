@@ -6,9 +6,9 @@ Plan shape:
 * actions: INSERT images, optional creation-time bounds, first image per id (same aggregate);
 * events: INSERT images with replayed copies removed by a hash ``distinct`` (a single action with a huge
   number of event rows is still spread over many tasks);
-* (actions x events) on the action id, which reuses the actions' partitioning, then x instances on
-  ``uuid``, which reuses the instances'. Both are equi-joins that adaptive execution can split when one
-  key is hot.
+* (instances x actions) on ``uuid``, both one narrow row per creation, then x events on the action id. The
+  events, by far the largest input, are shuffled once for the joins and never by instance, so a busy instance's
+  events stay spread by their actions.
 
 Null keys never match in the joins.
 """
@@ -98,17 +98,14 @@ def event_inserts(event_changes: DataFrame) -> DataFrame:
 
 
 def join_instance_action_events(registry: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
-    """Inner-join actions to their events, then to their instances; one row per joining event record."""
-    acted = events.join(
-        actions.select(F.col("id").alias("action_id"), "instance_uuid"), "action_id", "inner"
-    )
+    """Inner-join instances to their actions, then to the actions' events; one row per joining event record."""
     inst = registry.select(
         F.col("uuid").alias("instance_uuid"),
         F.col("host").alias("instance_host"),
         "node", "hostname", "user_id", "project_id", "vcpus", "memory_mb", "root_gb",
     )
-    joined = acted.join(inst, "instance_uuid", "inner").withColumnRenamed("instance_uuid", "uuid")
-    return joined.select(*JOINED_EVENT_COLUMNS)
+    acted = actions.select(F.col("id").alias("action_id"), "instance_uuid").join(inst, "instance_uuid")
+    return events.join(acted, "action_id").withColumnRenamed("instance_uuid", "uuid").select(*JOINED_EVENT_COLUMNS)
 
 
 REGISTRY_FIELDS = ("uuid", "user_id", "project_id", "hostname", "host", "node", "vcpus", "memory_mb", "root_gb")

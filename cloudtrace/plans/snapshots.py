@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.functions.racks import extract_rack
+from cloudtrace.functions.timeparse import as_naive_time
 from cloudtrace.operators.events import emit, empty_properties, first_write_per_event
 from cloudtrace.operators.history import materialize
 from cloudtrace.operators.refine import refine_events
@@ -48,6 +49,27 @@ def _as_snapshot_rows(states: DataFrame, kind: str, fields) -> DataFrame:
     return states.select(*cols)
 
 
+# A nightly backup holds all of these tables, so one series of days serves both kinds of machine.
+BACKED_UP = (
+    cl.COMPUTE_NODES, cl.SERVICES, cl.IRONIC_NODES, cl.COMPUTEHOSTS, cl.CAPABILITIES, cl.RESOURCE_PROPERTIES,
+)
+
+
+def capture_days(
+    spark: SparkSession, data_dir: str, specs: tuple[cl.ChangeLogSpec, ...] = BACKED_UP
+) -> dict[str, _dt.date]:
+    """First and last day on which any of the change logs holds a change, as arguments of the snapshot jobs."""
+    days = None
+    for spec in specs:
+        raw = cl.read_change_log(spark, data_dir, spec.table)
+        changed_at = as_naive_time("audit_changed_at", raw.schema["audit_changed_at"].dataType)
+        day = raw.select(F.to_date(changed_at).alias("day"))
+        days = day if days is None else days.unionByName(day)
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    today = _dt.date.today()
+    return {"first_day": first or today, "last_day": last or today}
+
+
 def vm_daily_snapshots(
     spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date
 ) -> DataFrame:
@@ -207,11 +229,13 @@ def earliest_snapshot_wins(spark: SparkSession, data_dir: str, *, first_day: _dt
     return earliest_snapshot_wins_of(_vm_events(spark, data_dir, first_day, last_day, settings))
 
 
-def refine_vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
-                              settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The hypervisor events from daily snapshots, with snapshot-difference DELETEs, refined."""
+def refine_vm_snapshot_events(
+    spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The hypervisor events from snapshots of every captured day, with snapshot-difference DELETEs, refined."""
+    days = capture_days(spark, data_dir)
     return refine_vm_dump_events(
-        _vm_snaps(spark, data_dir, first_day, last_day), snapshot_catalog_of(first_day, last_day, spark), settings
+        vm_daily_snapshots(spark, data_dir, **days), snapshot_catalog_of(**days, spark=spark), settings
     )
 
 
@@ -220,13 +244,12 @@ def refine_vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day:
 # ---- bare metal -------------------------------------------------------------------------------------------
 
 
-def baremetal_daily_snapshots(
-    spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date
-) -> dict[str, DataFrame]:
-    """Daily copies of the node, reservation-host, capability and property-name tables."""
+def baremetal_daily_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Copies of the node, reservation-host, capability and property-name tables for every captured day."""
+    days = capture_days(spark, data_dir)
 
     def states(spec, fields):
-        return daily_states(cl.changes(spark, data_dir, spec), "id", fields, first_day, last_day)
+        return daily_states(cl.changes(spark, data_dir, spec), "id", fields, **days)
 
     return {
         "nodes": states(cl.IRONIC_NODES, ["uuid", "maintenance", "updated_at"]),
@@ -319,25 +342,25 @@ def baremetal_snapshot_events_of(joined: DataFrame) -> DataFrame:
     ).where(F.col("host").isNotNull())
 
 
-def baremetal_snapshot_join(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+def baremetal_snapshot_join(spark: SparkSession, data_dir: str,
                             settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Node, reservation-host and capability rows joined within each daily snapshot."""
-    t = baremetal_daily_snapshots(spark, data_dir, first_day=first_day, last_day=last_day)
+    t = baremetal_daily_snapshots(spark, data_dir)
     return baremetal_snapshot_join_of(t["nodes"], t["hosts"], t["capabilities"], t["names"], settings.baremetal_properties)
 
 
-def baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+def baremetal_snapshot_events(spark: SparkSession, data_dir: str,
                               settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-snapshot bare-metal CREATE, UPDATE and status events with the full property map."""
     return baremetal_snapshot_events_of(
-        baremetal_snapshot_join(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+        baremetal_snapshot_join(spark, data_dir, settings=settings)
     )
 
 
-def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str,
                                      settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bare-metal events from daily snapshots, earliest snapshot winning per event, refined."""
-    events = baremetal_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+    events = baremetal_snapshot_events(spark, data_dir, settings=settings)
     return refine_events(earliest_snapshot_wins_of(events), settings.history_slice_seconds)
 
 

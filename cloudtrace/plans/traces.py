@@ -53,19 +53,17 @@ def machine_trace_baremetal_audit(spark: SparkSession, data_dir: str, salt: str
     return machine_trace(refined, spark, "baremetal", salt, settings)
 
 
-def machine_trace_baremetal_snapshots(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+def machine_trace_baremetal_snapshots(spark: SparkSession, data_dir: str,
                                       salt: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The bare-metal machine trace from daily snapshots of the node, host and capability tables."""
-    refined = snapshots.refine_baremetal_snapshot_events(
-        spark, data_dir, first_day=first_day, last_day=last_day, settings=settings
-    )
+    refined = snapshots.refine_baremetal_snapshot_events(spark, data_dir, settings=settings)
     return machine_trace(refined, spark, "baremetal", salt, settings)
 
 
-def machine_trace_vm_snapshots(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
+def machine_trace_vm_snapshots(spark: SparkSession, data_dir: str,
                                salt: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The hypervisor machine trace from daily snapshots of the compute-node and service tables."""
-    refined = snapshots.refine_vm_snapshot_events(spark, data_dir, first_day=first_day, last_day=last_day, settings=settings)
+    refined = snapshots.refine_vm_snapshot_events(spark, data_dir, settings=settings)
     return machine_trace(refined, spark, "vm", salt, settings)
 
 

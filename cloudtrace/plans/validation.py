@@ -11,7 +11,7 @@ the payload text is only carried for the (few) failing rows that go to quarantin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.functions.timeparse import as_naive_time
@@ -22,6 +22,13 @@ QUARANTINE_COLUMNS = ("table_name", "audit_id", "audit_event_type", "bad_json",
 PROFILE_COLUMNS = ("table_name", "rows", "distinct_ids", "replayed", "late", "bad_json", "bad_time")
 
 
+def _not_one_object(name: str) -> Column:
+    """Whether a text is anything but one JSON object; as an array's element, nothing may stand beside it."""
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit("]")))
+    second = F.try_variant_get(alone, "$[1]", "variant")
+    return alone.isNull() | second.isNotNull() | F.json_object_keys(name).isNull()
+
+
 def checked_rows(raw: DataFrame, table: str) -> DataFrame:
     """Stored rows with their parsed capture time and the two decoding checks."""
     changed = as_naive_time("audit_changed_at", raw.schema["audit_changed_at"].dataType)
@@ -30,7 +37,7 @@ def checked_rows(raw: DataFrame, table: str) -> DataFrame:
         "audit_id",
         "audit_event_type",
         changed.alias("_t"),
-        F.json_object_keys("data").isNull().alias("bad_json"),
+        _not_one_object("data").alias("bad_json"),
         changed.isNull().alias("bad_time"),
         "data",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def _unwrap(array_json: Column) -> Column:
     """``["x"]`` -> ``"x"``: the single element of a one-element JSON array."""
-    return F.regexp_extract(array_json, r"^\[(.*)\]$", 1)
+    return F.substr(array_json, F.lit(2), F.length(array_json) - 2)
 
 
 def json_string(col: Column) -> Column:

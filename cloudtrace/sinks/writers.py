@@ -3,7 +3,7 @@
 Both writers take the trace DataFrame and an ordering. By default a trace is written as a folder of part
 files, range-partitioned and sorted so that the parts, read in name order, form the ordered trace; the
 work is spread over all tasks. ``single_file=True`` writes one file (the published layout), which funnels
-the final sort and write through one task and suits outputs that fit one executor's disk.
+only the final sort and write through one task (joins and rendering come before a shuffle) and suits outputs that fit one executor's disk.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 
 def _ordered(df: DataFrame, order: Sequence[Column], single_file: bool) -> DataFrame:
     if single_file:
-        return df.coalesce(1).sortWithinPartitions(*order)
+        return df.repartition(1).sortWithinPartitions(*order)
     return df.orderBy(*order)
 
 
@@ -23,7 +23,7 @@ def write_lines(
     lines: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False, compression: str | None = None
 ) -> str:
     """Write a one-column (``line``) DataFrame as text lines; returns the output folder."""
-    df = _ordered(lines, order, single_file) if order else (lines.coalesce(1) if single_file else lines)
+    df = _ordered(lines, order, single_file) if order else (lines.repartition(1) if single_file else lines)
     writer = df.select("line").write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
@@ -42,7 +42,7 @@ def write_csv(
 
     ``drop`` names ordering-only columns removed after sorting.
     """
-    df = _ordered(table, order, single_file) if order else (table.coalesce(1) if single_file else table)
+    df = _ordered(table, order, single_file) if order else (table.repartition(1) if single_file else table)
     (
         df.drop(*drop).write.mode("errorifexists")
         .option("header", True)

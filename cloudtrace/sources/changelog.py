@@ -21,9 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from cloudtrace.functions.payload import json_flag, json_int
+from cloudtrace.functions.payload import variant_flag, variant_int
 from cloudtrace.functions.timeparse import as_naive_time, parse_time
 
 ENVELOPE = ("audit_id", "audit_event_type", "audit_changed_at")
@@ -40,8 +40,9 @@ class ChangeLogSpec:
 
     @property
     def payload_schema(self) -> StructType:
-        """All payload fields as text: the ``from_json`` schema."""
-        return StructType([StructField(name, StringType()) for name, _ in self.fields])
+        """The ``from_json`` schema: numbers and flags as variants, all other fields as text."""
+        kinds = {INT: VariantType(), FLAG: VariantType()}
+        return StructType([StructField(name, kinds.get(kind, StringType())) for name, kind in self.fields])
 
     def subset(self, names) -> "ChangeLogSpec":
         """The same table decoding only ``names`` (in declared order): large fields that a job does not
@@ -142,11 +143,11 @@ def _typed(value, name: str, kind: str):
     if kind == TEXT:
         return value
     if kind == INT:
-        return json_int(value)
+        return variant_int(value)
     if kind == TIME:
         return parse_time(value)
     if kind == FLAG:
-        return json_flag(value)
+        return variant_flag(value)
     raise ValueError(f"unknown field kind {kind!r}")
 
 

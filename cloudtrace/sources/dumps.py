@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from cloudtrace.operators.history import last_before
 
 # One parenthesised tuple of an extended INSERT (quoted strings may hold parentheses, commas and escapes).
-TUPLE_PATTERN = r"\((?:[^()']|'(?:[^'\\]|\\.)*')*\)"
+TUPLE_PATTERN = r"\((?:[^()']++|'(?:[^'\\]++|\\.)*+')*+\)"
 # One field of a tuple: a quoted string or a bare token.
-FIELD_PATTERN = r"'(?:[^'\\]|\\.)*'|[^,]+"
+FIELD_PATTERN = r"'(?:[^'\\]++|\\.)*+'|[^,]+"
 USE_PATTERN = r"^USE `([^`]+)`"
 CREATE_PATTERN = r"^CREATE TABLE `([^`]+)`"
 COLUMN_PATTERN = r"^\s+`([^`]+)`\s"
@@ -92,7 +92,7 @@ def _field_value(token: Column) -> Column:
 
 def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The structural lines of dump files with (path, split start, position in split)."""
-    lines = spark.read.text(list(paths)).select(
+    lines = spark.read.option("ignoreCorruptFiles", True).text(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("pos"),

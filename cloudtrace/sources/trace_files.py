@@ -22,7 +22,7 @@ def _properties_text(col):
 
 def read_instance_trace_csv(spark: SparkSession, path: str) -> DataFrame:
     """A published instance trace CSV with typed times, seconds and nested PROPERTIES."""
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     cols = set(raw.columns)
     if "PROPERTIES" in cols:
         props = F.from_json(_properties_text(F.col("PROPERTIES")), INSTANCE_PROPERTIES, {"allowSingleQuotes": "true"})
@@ -49,7 +49,7 @@ def read_instance_trace_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_machine_trace_csv(spark: SparkSession, path: str) -> DataFrame:
     """A published machine trace CSV with a typed time and a PROPERTIES map (values as text)."""
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     props = F.from_json(_properties_text(F.col("PROPERTIES")), "map<string,string>", {"allowSingleQuotes": "true"})
     return raw.select(
         parse_time(F.col("EVENT_TIME")).alias("EVENT_TIME"),

@@ -4,7 +4,7 @@ import bz2
 import gzip
 import os
 
-from cloudtrace.sources.dumps import dump_table_scan, snapshot_catalog
+from cloudtrace.sources.dumps import dump_table_scan, readable_catalog, snapshot_catalog
 
 DUMP_A = """-- dump written by the test
 USE `nova`;
@@ -115,3 +115,16 @@ def test_unreadable_backups_are_skipped(spark, tmp_path):
     deletes = snapshot_deletes_of(hosts_from_pairs(node_service_pairs(snaps)), readable.select("snapshot_time", "next_time"))
     got = sorted((r["event_time"].day, r["host"]) for r in deletes.collect())
     assert got == [(4, "b"), (5, "a")]
+
+
+def test_long_strings_and_cut_archives(spark, tmp_path):
+    long_text = "x, (y) " * 15000 + "\\\\ it\\'s"
+    good = DUMP_B.replace("'c02-01.x',5,100", f"'{long_text}',5,100") + "-- Dump completed on 2024-01-02\n"
+    paths = [_write(str(tmp_path), f"mysql_backup_2024010{i}-010000.sql.gz", good, "gz") for i in (2, 3, 4)]
+    with open(paths[1], "r+b") as cut:
+        cut.truncate(os.path.getsize(paths[1]) // 2)
+    wanted = {"nova": ["compute_nodes"]}
+    catalog = snapshot_catalog(spark, str(tmp_path), r"mysql_backup_(\d{8})-(\d{6}).sql.gz", "yyyyMMdd-HHmmss")
+    readable = readable_catalog(spark, catalog, wanted)
+    rows = dump_table_scan(spark, readable, wanted).collect()
+    assert [len(r["values"]["hypervisor_hostname"]) for r in rows] == [7 * 15000 + 6] * 2

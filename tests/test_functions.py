@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from cloudtrace.functions import (
     parse_time,
     seconds_between,
 )
+from cloudtrace.plans.validation import checked_rows
+from cloudtrace.sinks.render import json_string
+from cloudtrace.sources import changelog
 
 
 def test_parse_time_accepts_only_exact_iso_times(spark):
@@ -125,3 +129,28 @@ def test_invalid_payloads_decode_to_nulls_or_fail_when_strict(spark, change_log_
     assert rows[1]["disabled"] is True and rows[2]["host"] is None and rows[2]["disabled"] is False
     with pytest.raises(Exception):
         cl.changes(spark, d, cl.SERVICES, strict=True).collect()
+
+
+def test_numbers_and_flags_keep_their_json_type(spark, change_log_dir):
+    values = [1, True, "1", "true", 0, None, -5, "-5", "48", "48\n", 1.5, "2024-01-01T00:00:00\n"]
+    folder = change_log_dir(
+        "audit_ironic_nodes",
+        [(i, "INSERT", dt.datetime(2024, 1, 1), {"id": v, "maintenance": v, "updated_at": v}) for i, v in enumerate(values)],
+    )
+    rows = changelog.changes(spark, folder, changelog.IRONIC_NODES).orderBy("audit_id").collect()
+    assert [r.maintenance for r in rows] == [True, True] + [False] * 10
+    assert [r.id for r in rows] == [1, None, 1, None, 0, None, -5, None, 48, None, None, None]
+    assert [r.updated_at for r in rows] == [None] * 12
+
+
+def test_only_one_json_object_is_a_good_payload(spark):
+    texts = ['{"a": 1}', ' {"a": {}}\n', '{"a": 1} x', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", "[1]", "", None]
+    raw = spark.createDataFrame([(i, "INSERT", dt.datetime(2024, 1, 1), t) for i, t in enumerate(texts)], "audit_id long, audit_event_type string, audit_changed_at timestamp_ntz, data string")
+    rows = checked_rows(raw, "t").orderBy("audit_id").collect()
+    assert [r.bad_json for r in rows] == [False, False] + [True] * 7
+
+
+def test_json_text_survives_line_separators(spark):
+    texts = ["a\u2028b", "\u0085", "line\nbreak", '"quoted"', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_string(F.col("t")).alias("j")).collect()
+    assert [json.loads(r.j) for r in rows] == texts

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cloudtrace.operators.state import current_rows, daily_states, merge_changes
 from cloudtrace.plans.current import INSTANCE_IMAGE
+from cloudtrace.plans.snapshots import capture_days
 from cloudtrace.sources import changelog as cl
 from cloudtrace.streaming.change_apply import apply_change_stream, read_current_state
 
@@ -88,3 +89,12 @@ def test_daily_states_brute_force(spark, change_log_dir):
                     expected.append((cut + dt.timedelta(hours=1), key, newest[3]["host"]))
         day += dt.timedelta(days=1)
     assert got == sorted(expected)
+
+
+def test_snapshots_cover_every_captured_day(spark, change_log_dir):
+    folder = change_log_dir(
+        "audit_nova_compute_nodes",
+        [(1, "INSERT", dt.datetime(2024, 12, 30), {"id": 1}), (2, "INSERT", dt.datetime(2025, 3, 2, 5), {"id": 2})],
+    )
+    days = capture_days(spark, folder, (cl.COMPUTE_NODES,))
+    assert days == {"first_day": dt.date(2024, 12, 30), "last_day": dt.date(2025, 3, 2)}
