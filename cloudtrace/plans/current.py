@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloudtrace.operators.keyed_table import merge_into_table
 from cloudtrace.operators.state import current_rows, merge_changes
+from cloudtrace.session import work_dir
 from cloudtrace.sources import changelog as cl
 
 INSTANCE_IMAGE = (
@@ -17,24 +19,25 @@ NODE_IMAGE = (
 )
 
 
-def instances_state(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
-    """Merge the instance change log into an instance state table (tombstones included)."""
-    return merge_changes(state, cl.changes(spark, data_dir, cl.INSTANCES, ("uuid", *INSTANCE_IMAGE)), "uuid", INSTANCE_IMAGE)
+def instances_current(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the instance change log into a stored table and return its current rows.
 
+    Soft-deleted rows stay; deleted ones are gone. Without ``table_path``, a new table is made in the session's shared
+    checkpoint folder.
+    """
+    changes = cl.changes(spark, data_dir, cl.INSTANCES, ("uuid", *INSTANCE_IMAGE))
+    state = merge_into_table(table_path or work_dir(spark, "instances"), changes, "uuid", INSTANCE_IMAGE)
+    return current_rows(state).select("uuid", *INSTANCE_IMAGE, "last_audit_id")
 
-def instances_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows of the instances table (soft-deleted rows stay; deleted ones are gone)."""
-    return current_rows(instances_state(spark, data_dir)).select("uuid", *INSTANCE_IMAGE, "last_audit_id")
 
+def compute_nodes_current(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the hypervisor change log into a stored table and return its current rows.
 
-def compute_nodes_state(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
-    """Merge the hypervisor change log into a compute-node state table (tombstones included)."""
-    return merge_changes(state, cl.changes(spark, data_dir, cl.COMPUTE_NODES, ("id", *NODE_IMAGE)), "id", NODE_IMAGE)
-
-
-def compute_nodes_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows of the compute-node table; a host re-created under a new id has two rows."""
-    return current_rows(compute_nodes_state(spark, data_dir)).select("id", *NODE_IMAGE, "last_audit_id")
+    A host re-created under a new id has two rows. ``table_path`` as for :func:`instances_current`.
+    """
+    changes = cl.changes(spark, data_dir, cl.COMPUTE_NODES, ("id", *NODE_IMAGE))
+    state = merge_into_table(table_path or work_dir(spark, "compute-nodes"), changes, "id", NODE_IMAGE)
+    return current_rows(state).select("id", *NODE_IMAGE, "last_audit_id")
 
 
 def count_per_cell(cell_tables: dict[str, DataFrame]) -> DataFrame:
@@ -48,4 +51,5 @@ def count_per_cell(cell_tables: dict[str, DataFrame]) -> DataFrame:
 
 def instance_count(spark: SparkSession, data_dir: str, cell: str = "nova") -> DataFrame:
     """Instance rows (admin and soft-deleted included) of one cell's current table, and the total."""
-    return count_per_cell({cell: instances_current(spark, data_dir)})
+    changes = cl.changes(spark, data_dir, cl.INSTANCES, ("uuid",))
+    return count_per_cell({cell: current_rows(merge_changes(None, changes, "uuid", ()))})

@@ -5,8 +5,8 @@ of some smaller audit id), payloads that are not a JSON object, and capture time
 a valid ISO time. Rows failing either check are written, with their audit id and table, to a quarantine
 table.
 
-All tables are profiled in one plan over a narrow union (table name, audit id, capture time, two flags);
-the payload text is only carried for the (few) failing rows that go to quarantine.
+Each log is read and decoded once, into a stored narrow table (table name, audit id, capture time, two flags) that
+both the profile and the quarantine are made from; it carries the payload text only of the (few) failing rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.functions.timeparse import as_naive_time
+from cloudtrace.operators.history import materialize
 from cloudtrace.session import work_dir
 from cloudtrace.sources import changelog as cl
 
@@ -101,7 +102,8 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
 
 def profile_change_logs(spark: SparkSession, data_dir: str, tables=None) -> tuple[DataFrame, DataFrame]:
     """(profile, quarantine rows) of the change logs in a data folder."""
-    checked = _all_checked(spark, data_dir, tables)
+    failing = F.col("bad_json") | F.col("bad_time")
+    checked = materialize(_all_checked(spark, data_dir, tables).withColumn("data", F.when(failing, F.col("data"))))
     return profile_checked(checked), quarantine_rows(checked)
 
 

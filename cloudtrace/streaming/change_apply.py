@@ -1,32 +1,23 @@
 """Apply a growing change log to a keyed state table, batch by batch.
 
-New change-log files dropped into a folder are read as a file stream; every micro-batch is decoded and
-merged into the state table with :func:`cloudtrace.operators.state.merge_changes` (upsert, delete as a
-tombstone, newest capture wins). Each batch writes a complete new version of the table under
-``<state_path>/v=<batch id>``, so a batch that is retried after a failure rewrites the same version, and
-re-applying changes already merged changes nothing. Readers take the newest version
-(:func:`read_current_state`).
-
-Every batch rewrites the whole table, so the cost of a batch grows with the table, not with the batch:
-trigger rarely (``availableNow`` runs, or a long processing-time interval) and let each batch carry many
-change files. Old versions can be removed once no reader needs them.
+New change-log files dropped into a folder are read as a file stream; every micro-batch is decoded and merged into the
+stored table by :func:`cloudtrace.operators.keyed_table.merge_into_table`, which rewrites only the buckets of keys that
+the batch touches. A batch that is retried, or a stream that starts again with a new checkpoint, merges changes that
+are already there, which changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cloudtrace.operators.state import current_rows, merge_changes
+from cloudtrace.operators.keyed_table import merge_into_table, read_keyed_table
+from cloudtrace.operators.state import current_rows
 from cloudtrace.sources.changelog import ChangeLogSpec, decode_changes
 
-_VERSION = "v"
-
 
 def change_log_schema(text_capture_time: bool = False) -> StructType:
     """The stored envelope of a change log (a file stream needs its schema up front)."""
@@ -40,30 +31,9 @@ def change_log_schema(text_capture_time: bool = False) -> StructType:
     )
 
 
-def _versions(spark: SparkSession, state_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
-
-
-def latest_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored version of the state table (optionally the newest before a batch id)."""
-    all_versions = _versions(spark, state_path)
-    if all_versions is None:
-        return None
-    versions = all_versions.select(_VERSION).distinct()
-    if before is not None:
-        versions = versions.where(F.col(_VERSION) < before)
-    newest = versions.agg(F.max(_VERSION)).first()[0]
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{state_path}/{_VERSION}={newest}")
-
-
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """Live rows of the newest version (tombstones dropped)."""
-    state = latest_state(spark, state_path)
+    """Live rows of the table (tombstones dropped)."""
+    state = read_keyed_table(spark, state_path)
     return None if state is None else current_rows(state)
 
 
@@ -86,10 +56,7 @@ def apply_change_stream(
     raw = reader.parquet(change_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = decode_changes(batch, spec)
-        previous = latest_state(spark, state_path, before=batch_id)
-        merged = merge_changes(previous, changes, key, image)
-        merged.write.mode("overwrite").parquet(f"{state_path}/{_VERSION}={batch_id}")
+        merge_into_table(state_path, decode_changes(batch, spec), key, image)
 
     writer = raw.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

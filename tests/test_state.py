@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cloudtrace.operators.keyed_table import merge_into_table
 from cloudtrace.operators.state import current_rows, daily_states, merge_changes
-from cloudtrace.plans.current import INSTANCE_IMAGE
+from cloudtrace.plans.current import INSTANCE_IMAGE, instances_current
 from cloudtrace.plans.snapshots import capture_days
 from cloudtrace.sources import changelog as cl
 from cloudtrace.streaming.change_apply import apply_change_stream, read_current_state
@@ -65,6 +66,47 @@ def test_streaming_application_matches_batch_merge(spark, change_log_dir, tmp_pa
     assert _rows(streamed.select(*batch.columns)) == _rows(batch)
 
 
+def test_stored_table_takes_batches_and_repeats(spark, change_log_dir, tmp_path):
+    folder, _ = _changes(change_log_dir)
+    changes, table = cl.changes(spark, folder, cl.INSTANCES), str(tmp_path / "table")
+    want = merge_changes(None, changes, "uuid", INSTANCE_IMAGE)
+    merge_into_table(table, changes.where("audit_id <= 3"), "uuid", INSTANCE_IMAGE, buckets=8)
+    merged = merge_into_table(table, changes.where("audit_id > 3"), "uuid", INSTANCE_IMAGE)
+    assert _rows(merged) == _rows(want)
+    assert _rows(merge_into_table(table, changes, "uuid", INSTANCE_IMAGE)) == _rows(want)
+
+
+def test_merge_rewrites_only_the_touched_buckets(spark, change_log_dir, tmp_path):
+    rows = [(i, "INSERT", T0, {"uuid": f"u{i}", "vm_state": "active"}) for i in range(100)]
+    changes = cl.changes(spark, change_log_dir("audit_nova_instances", rows), cl.INSTANCES)
+    merge_into_table(str(tmp_path / "table"), changes, "uuid", INSTANCE_IMAGE, buckets=8)
+    merge_into_table(str(tmp_path / "table"), changes.where("uuid = 'u7'"), "uuid", INSTANCE_IMAGE)
+    written = [len(list(folder.glob("_bucket=*"))) for folder in (tmp_path / "table" / "rows").iterdir()]
+    assert sorted(written) == [1, 8]
+
+
+def test_empty_log_gives_an_empty_table(spark, change_log_dir):
+    folder = change_log_dir("audit_nova_instances", [])
+    assert instances_current(spark, folder).collect() == []
+
+
+def test_new_stream_goes_on_with_the_stored_table(spark, change_log_dir, tmp_path):
+    for day, state in enumerate(["active", "stopped", "deleted"]):
+        rows = [(day, "UPDATE", T0 + dt.timedelta(days=day), {"uuid": "a", "vm_state": state})]
+        if day == 0:
+            rows.append((9, "INSERT", T0, {"uuid": "b", "vm_state": "active"}))
+        change_log_dir("audit_nova_instances", rows)
+        incoming = tmp_path / f"incoming-{day}"
+        incoming.mkdir()
+        (tmp_path / "audit_nova_instances.parquet").rename(incoming / "part.parquet")
+        query = apply_change_stream(
+            spark, str(incoming), cl.INSTANCES, "uuid", INSTANCE_IMAGE, str(tmp_path / "state"), str(tmp_path / f"ckpt-{day}")
+        )
+        query.awaitTermination(120)
+    live = {r["uuid"]: r["vm_state"] for r in read_current_state(spark, str(tmp_path / "state")).collect()}
+    assert live == {"a": "deleted", "b": "active"}
+
+
 def test_daily_states_brute_force(spark, change_log_dir):
     rows = [
         (1, "INSERT", dt.datetime(2024, 1, 1, 5), {"id": 1, "host": "x"}),
