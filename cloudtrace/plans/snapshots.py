@@ -28,6 +28,7 @@ from cloudtrace.operators.refine import refine_events
 from cloudtrace.operators.state import daily_states
 from cloudtrace.settings import COMPUTE_BINARY, DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
+from cloudtrace.sources.dumps import dump_table_scan, readable_catalog
 
 SNAPSHOT_COLUMNS = (
     "snapshot_time", "kind", "id", "host", "hypervisor_hostname", "binary", "disabled", "vcpus", "memory_mb",
@@ -239,8 +240,6 @@ def refine_vm_snapshot_events(
     )
 
 
-
-
 # ---- bare metal -------------------------------------------------------------------------------------------
 
 
@@ -406,3 +405,50 @@ def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: Tr
     events = earliest_snapshot_wins_of(events_from_pairs(pairs, settings))
     deletes = snapshot_deletes_of(hosts_from_pairs(pairs), catalog.select("snapshot_time", "next_time"))
     return refine_events(merge_snapshot_events(events, deletes), settings.history_slice_seconds)
+
+
+VM_TABLES = {"nova": ["compute_nodes", "services"]}
+# Tables of a bare-metal backup. Older schemas hold capability names inline, newer ones in one of the lookup tables.
+BAREMETAL_TABLES = {"ironic": ["nodes"], "blazar": ["computehosts", "computehost_extra_capabilities"]}
+CAPABILITY_NAME_TABLES = ["extra_capabilities", "resource_properties"]
+
+
+def baremetal_snapshots_from_dump_rows(rows: DataFrame) -> dict[str, DataFrame]:
+    """Dump rows of the bare-metal tables as the arguments of :func:`baremetal_snapshot_join_of`."""
+    from cloudtrace.functions.payload import json_flag, json_int
+    from cloudtrace.functions.timeparse import parse_time
+
+    v = F.col("values")
+
+    def table(names: list[str], *columns: Column) -> DataFrame:
+        return rows.where(F.col("table").isin(names)).select("snapshot_time", json_int(v["id"]).alias("id"), *columns)
+
+    created, updated = (parse_time(v[name]).alias(name) for name in ("created_at", "updated_at"))
+    return {
+        "nodes": table(["nodes"], v["uuid"].alias("uuid"), json_flag(v["maintenance"]).alias("maintenance"), updated),
+        "hosts": table(["computehosts"], v["hypervisor_hostname"].alias("hypervisor_hostname"), created),
+        "capabilities": table(
+            ["computehost_extra_capabilities"], json_int(v["computehost_id"]).alias("computehost_id"),
+            json_int(F.coalesce(v["capability_id"], v["property_id"])).alias("property_id"),
+            v["capability_name"].alias("capability_name"), v["capability_value"].alias("capability_value"), created, updated,
+        ),
+        "names": table(CAPABILITY_NAME_TABLES, F.coalesce(v["capability_name"], v["property_name"]).alias("property_name")),
+    }
+
+
+def refine_baremetal_dump_events(rows: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The bare-metal events of a backup series, from its dump rows, refined."""
+    joined = baremetal_snapshot_join_of(**baremetal_snapshots_from_dump_rows(rows), properties=settings.baremetal_properties)
+    events = earliest_snapshot_wins_of(baremetal_snapshot_events_of(joined))
+    return refine_events(events, settings.history_slice_seconds)
+
+
+def refine_backup_events(spark: SparkSession, catalog: DataFrame, instance_type: str,
+                         settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The machine events of the readable backups of a catalog, refined; other backups are skipped."""
+    tables = VM_TABLES if instance_type == "vm" else BAREMETAL_TABLES
+    catalog = readable_catalog(spark, catalog, tables)
+    if instance_type == "vm":
+        return refine_vm_dump_events(vm_snapshots_from_dump_rows(dump_table_scan(spark, catalog, tables)), catalog, settings)
+    tables = tables | {"blazar": tables["blazar"] + CAPABILITY_NAME_TABLES}
+    return refine_baremetal_dump_events(dump_table_scan(spark, catalog, tables), settings)

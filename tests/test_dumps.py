@@ -4,6 +4,7 @@ import bz2
 import gzip
 import os
 
+from cloudtrace.plans.snapshots import refine_backup_events
 from cloudtrace.sources.dumps import dump_table_scan, readable_catalog, snapshot_catalog
 
 DUMP_A = """-- dump written by the test
@@ -128,3 +129,35 @@ def test_long_strings_and_cut_archives(spark, tmp_path):
     readable = readable_catalog(spark, catalog, wanted)
     rows = dump_table_scan(spark, readable, wanted).collect()
     assert [len(r["values"]["hypervisor_hostname"]) for r in rows] == [7 * 15000 + 6] * 2
+
+
+def _baremetal_dump(value, updated, maintenance, node_updated, lookup):
+    name = "`capability_id` int(11)" if lookup else "`capability_name` varchar(255)"
+    lines = [
+        "USE `ironic`;", "CREATE TABLE `nodes` (", "  `id` int(11),", "  `uuid` varchar(36),", "  `maintenance` tinyint(1),",
+        "  `updated_at` datetime", ") ENGINE=InnoDB;", f"INSERT INTO `nodes` VALUES (3,'n1',{maintenance},'{node_updated}');",
+        "USE `blazar`;", "CREATE TABLE `computehosts` (", "  `id` int(11),", "  `hypervisor_hostname` varchar(255),",
+        "  `created_at` datetime", ") ENGINE=InnoDB;", "INSERT INTO `computehosts` VALUES (1,'n1','2016-01-01 00:00:00');",
+        "CREATE TABLE `computehost_extra_capabilities` (", "  `id` int(11),", "  `computehost_id` int(11),", f"  {name},",
+        "  `capability_value` varchar(255),", "  `created_at` datetime,", "  `updated_at` datetime", ") ENGINE=InnoDB;",
+        f"INSERT INTO `computehost_extra_capabilities` VALUES (1,1,{5 if lookup else repr('placement.rack')},'{value}',"
+        f"'2016-01-02 00:00:00',{updated});",
+    ]
+    if lookup:
+        lines += ["CREATE TABLE `extra_capabilities` (", "  `id` int(11),", "  `capability_name` varchar(255)",
+                  ") ENGINE=InnoDB;", "INSERT INTO `extra_capabilities` VALUES (5,'placement.rack');"]
+    return "\n".join([*lines, "-- Dump completed on the test day"]) + "\n"
+
+
+def test_baremetal_events_from_backups_of_both_schemas(spark, tmp_path):
+    older = _baremetal_dump("7", "NULL", 0, "2016-02-01 00:00:00", lookup=False)
+    newer = _baremetal_dump("8", "'2016-03-01 00:00:00'", 1, "2016-03-02 00:00:00", lookup=True)
+    _write(str(tmp_path), "backup_20160202.sql.gz", older, "gz")
+    _write(str(tmp_path), "backup_20160303.sql.bz2", newer, "bz2")
+    _write(str(tmp_path), "backup_20160304.sql", newer[:300], "plain")  # cut short
+    catalog = snapshot_catalog(spark, str(tmp_path), r"backup_(\d{8}).sql", time_format="yyyyMMdd")
+    events = refine_backup_events(spark, catalog, "baremetal").orderBy("event_time").collect()
+    got = [(e["event_time"].strftime("%m-%d"), e["host"], e["event"], e["properties"].get("placement.rack")) for e in events]
+    assert got == [
+        ("01-01", "n1", "CREATE", "7"), ("02-01", "n1", "ENABLE", "7"), ("03-01", "n1", "UPDATE", "8"), ("03-02", "n1", "DISABLE", "8"),
+    ]
