@@ -2,8 +2,10 @@
 
 import bz2
 import gzip
+import json
 import os
 
+from cloudtrace.cli import run
 from cloudtrace.plans.snapshots import refine_backup_events
 from cloudtrace.sources.dumps import dump_table_scan, readable_catalog, snapshot_catalog
 
@@ -161,3 +163,14 @@ def test_baremetal_events_from_backups_of_both_schemas(spark, tmp_path):
     assert got == [
         ("01-01", "n1", "CREATE", "7"), ("02-01", "n1", "ENABLE", "7"), ("03-01", "n1", "UPDATE", "8"), ("03-02", "n1", "DISABLE", "8"),
     ]
+
+
+def test_launcher_builds_a_trace_from_backups(spark, tmp_path):
+    (tmp_path / "backups").mkdir()
+    for day, hosts in [("20240101", ["a", "b"]), ("20240102", ["a"])]:
+        _write(str(tmp_path / "backups"), f"backup_{day}.sql", _vm_dump(hosts), "plain")
+    arguments = ["--backup-dir", str(tmp_path / "backups"), "--name-regex", r"backup_(\d{8}).sql", "--time-format", "yyyyMMdd"]
+    out = run(["backups", *arguments, "--out", str(tmp_path / "trace"), "--instance-type", "vm", "--mask", "none"], spark)
+    lines = [json.loads(row["value"]) for row in spark.read.text(out).collect()]
+    found = {(line["HOST_NAME (PHYSICAL)"], line["EVENT"]) for line in lines}
+    assert {("a", "CREATE"), ("b", "CREATE"), ("b", "DELETE")} <= found and ("a", "DELETE") not in found
