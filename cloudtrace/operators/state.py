@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.operators.dedup import last_by
@@ -61,21 +61,14 @@ def current_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col(DELETED)).drop(DELETED, CHANGED_AT)
 
 
-def daily_states(
-    changes: DataFrame,
-    key: str,
-    image: Sequence[str],
-    first_day: _dt.date,
-    last_day: _dt.date,
-    snapshot_hour: int = 1,
+def valid_spans(
+    changes: DataFrame, key: str, image: Sequence[str], first_day: _dt.date, last_day: _dt.date
 ) -> DataFrame:
-    """Point-in-time copies of a keyed table, one per day, as a nightly backup would hold them.
+    """The images that daily copies of a keyed table hold, each with the days ``valid_from`` to ``valid_to``.
 
-    Snapshot ``d`` (taken at ``d + 1 day`` plus ``snapshot_hour``) holds, per key, the image of the newest
-    change captured before ``d + 1 day 00:00``, unless that change is a DELETE. Each key's changes are first
-    reduced to the last change of each capture day (an aggregate), then each day's image is valid until the
-    key's next change day; only then are the days expanded, so the work per key is bounded by its number of
-    change days, not by its number of changes.
+    The copy of a day holds, per key, the image of the newest change captured by the end of that day, unless that
+    change is a DELETE. Each key's changes are first reduced to the last one of each capture day (an aggregate),
+    whose image then lasts until the key's next change day, so a key has at most one span per change day.
     """
     keyed = changes.where(F.col(key).isNotNull() & F.col("audit_changed_at").isNotNull()).withColumn(
         "_day", F.to_date("audit_changed_at")
@@ -85,9 +78,30 @@ def daily_states(
     spans = per_day.withColumn("_next", F.lead("_day").over(w)).where(F.col("audit_event_type") != "DELETE")
     start = F.greatest(F.col("_day"), F.lit(first_day))
     end = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last_day)), F.lit(last_day))
-    days = spans.where(start <= end).withColumn("_snap_day", F.explode(F.sequence(start, end)))
-    taken = F.date_add("_snap_day", 1)
-    snapshot_time = F.make_timestamp_ntz(
+    return spans.where(start <= end).select(key, *image, start.alias("valid_from"), end.alias("valid_to"))
+
+
+def snapshot_time(day: Column, snapshot_hour: int = 1) -> Column:
+    """When the copy of a day is taken: at ``snapshot_hour`` on the following day."""
+    taken = F.date_add(day, 1)
+    return F.make_timestamp_ntz(
         F.year(taken), F.month(taken), F.dayofmonth(taken), F.lit(snapshot_hour), F.lit(0), F.lit(0)
     )
-    return days.select(snapshot_time.alias("snapshot_time"), key, *image)
+
+
+def daily_states(
+    changes: DataFrame,
+    key: str,
+    image: Sequence[str],
+    first_day: _dt.date,
+    last_day: _dt.date,
+    snapshot_hour: int = 1,
+) -> DataFrame:
+    """Point-in-time copies of a keyed table, one per day, as a nightly backup would hold them.
+
+    Every span of :func:`valid_spans` is repeated for each of its days. Jobs that only ask when something was first
+    or last seen work on the spans themselves.
+    """
+    spans = valid_spans(changes, key, image, first_day, last_day)
+    days = spans.withColumn("_snap_day", F.explode(F.sequence("valid_from", "valid_to")))
+    return days.select(snapshot_time(F.col("_snap_day"), snapshot_hour).alias("snapshot_time"), key, *image)

@@ -3,7 +3,8 @@
 A snapshot series is one long DataFrame with a ``snapshot_time`` column: every snapshot's rows, side by
 side, so that per-snapshot logic is a join or aggregate keyed by ``snapshot_time`` rather than a loop over
 files. Snapshots come from SQL dumps (:mod:`cloudtrace.sources.dumps`) or are rebuilt from change logs as
-point-in-time copies (:func:`cloudtrace.operators.state.daily_states`).
+point-in-time copies (:func:`cloudtrace.operators.state.daily_states`). Traces over copies of every day don't
+make the copies: they join the spans of days on which the rows are valid (:func:`node_service_spans`).
 
 Hypervisors (``vm``): per snapshot, compute nodes joined to their host's compute service emit CREATE,
 UPDATE, DELETE and ENABLE/DISABLE events; across snapshots the earliest snapshot supplies an event's
@@ -25,7 +26,7 @@ from cloudtrace.functions.timeparse import as_naive_time
 from cloudtrace.operators.events import emit, empty_properties, first_write_per_event
 from cloudtrace.operators.history import materialize
 from cloudtrace.operators.refine import refine_events
-from cloudtrace.operators.state import daily_states
+from cloudtrace.operators.state import daily_states, snapshot_time, valid_spans
 from cloudtrace.settings import COMPUTE_BINARY, DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
 from cloudtrace.sources.dumps import dump_table_scan, readable_catalog
@@ -120,10 +121,7 @@ def snapshot_catalog_of(first_day: _dt.date, last_day: _dt.date, spark: SparkSes
     days = spark.range(0, (last_day - first_day).days + 1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("_d")
     )
-    taken = F.date_add("_d", 1)
-    times = days.select(
-        F.make_timestamp_ntz(F.year(taken), F.month(taken), F.dayofmonth(taken), F.lit(snapshot_hour), F.lit(0), F.lit(0)).alias("snapshot_time")
-    )
+    times = days.select(snapshot_time(F.col("_d"), snapshot_hour).alias("snapshot_time"))
     return with_next_snapshot(times)
 
 
@@ -150,8 +148,8 @@ def vm_snapshot_events_of(snapshots: DataFrame, settings: TraceSettings = DEFAUL
     return events_from_pairs(node_service_pairs(snapshots), settings)
 
 
-def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw hypervisor events of node-service pairs (see :func:`vm_snapshot_events_of`)."""
+def _pair_events(pairs: DataFrame, seen: str, settings: TraceSettings) -> DataFrame:
+    """Every event of every node-service pair, with both ids and the column ``seen`` that dates the pair."""
     pairs = pairs.where(F.col("hypervisor_hostname").isNotNull())
     host = F.col("hypervisor_hostname")
     props = F.create_map(
@@ -161,8 +159,8 @@ def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTIN
         F.lit("disk_capability_gb"), F.col("local_gb").cast("string"),
     )
     disabled = F.coalesce(F.col("disabled"), F.lit(False))
-    events = pairs.select(
-        "snapshot_time",
+    return pairs.select(
+        seen,
         host.alias("host"),
         "node_id",
         "service_id",
@@ -178,6 +176,11 @@ def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTIN
             )
         ),
     )
+
+
+def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Raw hypervisor events of node-service pairs (see :func:`vm_snapshot_events_of`)."""
+    events = _pair_events(pairs, "snapshot_time", settings)
     return events.groupBy("snapshot_time", "host", "event_time", "event").agg(
         F.max_by("properties", F.struct("node_id", "service_id")).alias("properties")
     ).select("event_time", "host", "event", "properties", "snapshot_time")
@@ -196,6 +199,61 @@ def merge_snapshot_events(events: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
+# ---- the same over spans of days, without a copy per day -------------------------------------------------
+
+
+def node_service_spans(spark: SparkSession, data_dir: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """Compute-node rows with the compute-service rows on the same host, and the days on which both are valid.
+
+    Long histories on one host meet month by month rather than all against all; a pair is kept in the month in
+    which it begins.
+    """
+    nodes = valid_spans(cl.changes(spark, data_dir, cl.COMPUTE_NODES), "id", NODE_FIELDS, first_day, last_day)
+    services = valid_spans(cl.changes(spark, data_dir, cl.SERVICES), "id", SERVICE_FIELDS, first_day, last_day)
+    months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("interval 1 month")))
+    nodes = nodes.where(F.col("hypervisor_hostname").isNotNull()).withColumn("month", months).select(
+        "month", "host", F.col("id").alias("node_id"), "hypervisor_hostname", "vcpus", "memory_mb", "local_gb",
+        "created_at", F.col("updated_at").alias("node_updated_at"), "deleted_at",
+        F.col("valid_from").alias("node_from"), F.col("valid_to").alias("node_to"),
+    )
+    services = services.where(F.col("binary") == COMPUTE_BINARY).withColumn("month", months).select(
+        "month", "host", F.col("id").alias("service_id"), "disabled", F.col("updated_at").alias("service_updated_at"),
+        F.col("valid_from").alias("service_from"), F.col("valid_to").alias("service_to"),
+    )
+    pairs = nodes.join(services, ["month", "host"]).withColumns({
+        "valid_from": F.greatest("node_from", "service_from"), "valid_to": F.least("node_to", "service_to"),
+    })
+    begins_here = F.trunc("valid_from", "month") == F.col("month")
+    return pairs.where(begins_here & (F.col("valid_from") <= F.col("valid_to"))).drop(
+        "month", "node_from", "node_to", "service_from", "service_to"
+    )
+
+
+def earliest_events_of_spans(spans: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What :func:`earliest_snapshot_wins_of` gives for the daily copies: an event is first seen when its pair begins."""
+    first = F.struct("valid_from", -F.col("node_id"), -F.col("service_id"))
+    return _pair_events(spans, "valid_from", settings).groupBy("event_time", "host", "event").agg(
+        F.min_by("properties", first).alias("properties")
+    )
+
+
+def deletes_of_spans(spans: DataFrame, last_day: _dt.date) -> DataFrame:
+    """What :func:`snapshot_deletes_of` gives for the daily copies: a DELETE at the first copy after each stretch of
+    days with the host."""
+    present = spans.groupBy(F.col("hypervisor_hostname").alias("host"), "valid_from").agg(F.max("valid_to").alias("valid_to"))
+    order = Window.partitionBy("host").orderBy("valid_from")
+    present = present.select(
+        "host",
+        F.date_add(F.max("valid_to").over(order), 1).alias("gone"),
+        F.lead("valid_from").over(order).alias("back"),
+    )
+    ended = (F.col("gone") <= F.lit(last_day)) & (F.col("back").isNull() | (F.col("back") > F.col("gone")))
+    return present.where(ended).select(
+        snapshot_time(F.col("gone")).alias("event_time"), "host", F.lit("DELETE").alias("event"),
+        empty_properties().alias("properties"),
+    )
+
+
 # ---- jobs over daily snapshots rebuilt from the change logs (first_day..last_day inclusive) -------------
 
 
@@ -210,12 +268,7 @@ def snapshot_hosts(spark: SparkSession, data_dir: str, *, first_day: _dt.date, l
 
 def snapshot_deletes(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
     """DELETE events for hypervisors that disappear between consecutive daily snapshots."""
-    hosts = snapshot_hosts_of(_vm_snaps(spark, data_dir, first_day, last_day))
-    return snapshot_deletes_of(hosts, snapshot_catalog_of(first_day, last_day, spark))
-
-
-def _vm_events(spark, data_dir, first_day, last_day, settings) -> DataFrame:
-    return vm_snapshot_events_of(_vm_snaps(spark, data_dir, first_day, last_day), settings)
+    return deletes_of_spans(node_service_spans(spark, data_dir, first_day, last_day), last_day)
 
 
 def vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
@@ -227,7 +280,7 @@ def vm_snapshot_events(spark: SparkSession, data_dir: str, *, first_day: _dt.dat
 def earliest_snapshot_wins(spark: SparkSession, data_dir: str, *, first_day: _dt.date, last_day: _dt.date,
                            settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-snapshot hypervisor events merged so that the earliest snapshot supplies the properties."""
-    return earliest_snapshot_wins_of(_vm_events(spark, data_dir, first_day, last_day, settings))
+    return earliest_events_of_spans(node_service_spans(spark, data_dir, first_day, last_day), settings)
 
 
 def refine_vm_snapshot_events(
@@ -235,9 +288,9 @@ def refine_vm_snapshot_events(
 ) -> DataFrame:
     """The hypervisor events from snapshots of every captured day, with snapshot-difference DELETEs, refined."""
     days = capture_days(spark, data_dir)
-    return refine_vm_dump_events(
-        vm_daily_snapshots(spark, data_dir, **days), snapshot_catalog_of(**days, spark=spark), settings
-    )
+    spans = materialize(node_service_spans(spark, data_dir, **days))
+    events = merge_snapshot_events(earliest_events_of_spans(spans, settings), deletes_of_spans(spans, days["last_day"]))
+    return refine_events(events, settings.history_slice_seconds)
 
 
 # ---- bare metal -------------------------------------------------------------------------------------------
