@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudtrace.operators.history import DAY_SECONDS, last_before, materialize, time_slice
+from cloudtrace.operators.lookup import join_summary
 
 LIFECYCLE = ("CREATE", "DELETE")
 STATUS = ("ENABLE", "DISABLE")
@@ -50,7 +51,7 @@ def trim_before_create(events: DataFrame) -> DataFrame:
     )
     # Every event name sorts at or after CREATE, so "at or after (t, CREATE)" is "time >= t".
     return (
-        events.join(first_create, "host", "inner")
+        join_summary(events, first_create, "host", ["event_time", "event"])
         .where(F.col("event_time") >= F.col("_first_create"))
         .select(*EVENT_COLUMNS)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cloudtrace.functions.masking import Masker, mask_column
 from cloudtrace.functions.timeparse import iso_time, machine_event_seconds
 from cloudtrace.operators.history import materialize
+from cloudtrace.operators.lookup import join_summary
 from cloudtrace.operators.ranks import rank_dictionary, replace_with_rank
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sinks.render import json_number, json_object, json_object_from_map, json_string
@@ -37,7 +38,7 @@ def finish_machine_events(
     refined = materialize(refined)
     ranks = rack_ranks_of(refined, rack_key).select(F.col("rack").alias("_rack"), F.col("rank").alias("_rank"))
     with_rack = refined.withColumn("_rack", F.col("properties")[rack_key])
-    ranked = with_rack.join(ranks, "_rack", "left")
+    ranked = join_summary(with_rack, ranks, "_rack", ["host", "event_time"], "left")
     return ranked.select(
         F.col("event_time").alias("EVENT_TIME"),
         machine_event_seconds(F.col("event_time"), settings.epoch).alias("EVENT_TIME_SEC"),
