@@ -29,7 +29,7 @@ from cloudtrace.operators.refine import refine_events
 from cloudtrace.operators.state import daily_states, snapshot_time, valid_spans
 from cloudtrace.settings import COMPUTE_BINARY, DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
-from cloudtrace.sources.dumps import dump_table_scan, readable_catalog
+from cloudtrace.sources.dumps import COMPLETED_PATTERN, dump_table_scan, readable_catalog, rows_of_lines, structural_lines
 
 SNAPSHOT_COLUMNS = (
     "snapshot_time", "kind", "id", "host", "hypervisor_hostname", "binary", "disabled", "vcpus", "memory_mb",
@@ -467,28 +467,56 @@ CAPABILITY_NAME_TABLES = ["extra_capabilities", "resource_properties"]
 
 
 def baremetal_snapshots_from_dump_rows(rows: DataFrame) -> dict[str, DataFrame]:
-    """Dump rows of the bare-metal tables as the arguments of :func:`baremetal_snapshot_join_of`."""
-    from cloudtrace.functions.payload import json_flag, json_int
+    """Dump rows of the bare-metal tables as the arguments of :func:`baremetal_snapshot_join_of`; ids stay text."""
+    from cloudtrace.functions.payload import json_flag
     from cloudtrace.functions.timeparse import parse_time
 
     v = F.col("values")
 
     def table(names: list[str], *columns: Column) -> DataFrame:
-        return rows.where(F.col("table").isin(names)).select("snapshot_time", json_int(v["id"]).alias("id"), *columns)
+        return rows.where(F.col("table").isin(names)).select("snapshot_time", v["id"].alias("id"), *columns)
 
     created, updated = (parse_time(v[name]).alias(name) for name in ("created_at", "updated_at"))
     return {
         "nodes": table(["nodes"], v["uuid"].alias("uuid"), json_flag(v["maintenance"]).alias("maintenance"), updated),
         "hosts": table(["computehosts"], v["hypervisor_hostname"].alias("hypervisor_hostname"), created),
         "capabilities": table(
-            ["computehost_extra_capabilities"], json_int(v["computehost_id"]).alias("computehost_id"),
-            json_int(F.coalesce(v["capability_id"], v["property_id"])).alias("property_id"),
+            ["computehost_extra_capabilities"], v["computehost_id"].alias("computehost_id"),
+            F.coalesce(v["capability_id"], v["property_id"]).alias("property_id"),
             v["capability_name"].alias("capability_name"), v["capability_value"].alias("capability_value"), created, updated,
         ),
         "names": table(CAPABILITY_NAME_TABLES, F.coalesce(v["capability_name"], v["property_name"]).alias("property_name")),
     }
 
 
+# Lines of a stored backup that are searched for their database and table as one piece.
+LINES_AT_ONCE = 1000
+
+
+def baremetal_backup_rows(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Node, reservation-host and capability rows joined within each SQL backup of the table ``backup_lines``.
+
+    The table holds the lines of the backups (file_name, modified_at, line_id, line). A backup without its closing
+    comment was cut short and is skipped.
+    """
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/backup_lines.parquet").select(
+        F.struct("modified_at", "file_name").alias("path"),
+        F.floor(F.col("line_id") / LINES_AT_ONCE).alias("split"), F.col("line_id").alias("pos"), "line",
+    )
+    complete = stored.where(F.col("line").rlike(COMPLETED_PATTERN)).select("path").distinct()
+    tables = BAREMETAL_TABLES | {"blazar": [*BAREMETAL_TABLES["blazar"], "extra_capabilities"]}
+    rows = rows_of_lines(structural_lines(stored).join(complete, "path", "left_semi"), tables)
+    # A backup stands for one snapshot, known by its file's time and name.
+    snapshots = baremetal_snapshots_from_dump_rows(materialize(rows.withColumnRenamed("path", "snapshot_time")))
+    joined = baremetal_snapshot_join_of(**snapshots, properties=settings.baremetal_properties)
+    return joined.select(
+        F.col("snapshot_time.file_name").alias("file_name"), F.col("snapshot_time.modified_at").alias("file_time"),
+        F.col("node_id").alias("node_uuid"), "node_updated_at", "maintenance", F.col("create_date").alias("host_created_at"),
+        F.col("capability_row_id").alias("cap_id"), "cap_created_at", "cap_updated_at",
+        F.col("capability_name").alias("property_name"), "capability_value",
+    )
+
+
 def refine_baremetal_dump_events(rows: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The bare-metal events of a backup series, from its dump rows, refined."""
     joined = baremetal_snapshot_join_of(**baremetal_snapshots_from_dump_rows(rows), properties=settings.baremetal_properties)

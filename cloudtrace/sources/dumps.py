@@ -78,7 +78,7 @@ def _group_count(regex: str) -> int:
 
 def _unescape(quoted: Column) -> Column:
     """MySQL string literal (with quotes) -> its text."""
-    body = F.regexp_extract(quoted, r"^'(.*)'$", 1)
+    body = F.regexp_extract(quoted, r"(?s)^'(.*)'\z", 1)
     s = F.regexp_replace(body, r"\\\\", _BACKSLASH)
     for esc, repl in (("n", "\n"), ("r", "\r"), ("t", "\t"), ("0", "\u0000"), ("Z", "\u001a"), ("b", "\b"), ("'", "'"), ('"', '"')):
         s = F.regexp_replace(s, r"\\" + esc, repl.replace("\\", "\\\\"))
@@ -98,6 +98,11 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
+    return structural_lines(lines)
+
+
+def structural_lines(lines: DataFrame) -> DataFrame:
+    """The lines that name databases, tables and columns, hold rows or end a dump."""
     keep = (
         F.col("line").rlike(USE_PATTERN) | F.col("line").rlike(CREATE_PATTERN)
         | F.col("line").rlike(COLUMN_PATTERN) | F.col("line").rlike(INSERT_PATTERN)
@@ -145,12 +150,17 @@ def backup_readability(spark: SparkSession, paths: Sequence[str], tables: Mappin
 def dump_table_rows(
     spark: SparkSession, paths: Sequence[str], tables: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Rows of the wanted ``{database: [tables]}`` from dump files: (path, database, table, row, values).
+    """Rows of the wanted ``{database: [tables]}`` from dump files (see :func:`rows_of_lines`)."""
+    return rows_of_lines(read_dump_lines(spark, paths), tables)
+
 
-    ``values`` maps each column name (from the file's own ``CREATE TABLE``) to the field text; ``row``
-    orders the rows of a table within the file.
+def rows_of_lines(lines: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rows of the wanted ``{database: [tables]}`` from structural lines: (path, database, table, row, values).
+
+    ``lines`` has path, split, pos and line. ``values`` maps each column name (from the file's own ``CREATE TABLE``)
+    to the field text; ``row`` orders the rows of a table within the file.
     """
-    scanned = _scan_context(read_dump_lines(spark, paths))
+    scanned = _scan_context(lines)
     is_create = F.col("line").rlike(CREATE_PATTERN)
     wanted = None
     for db, names in tables.items():
@@ -175,7 +185,7 @@ def dump_table_rows(
     fields = inserts.withColumn(
         "fields",
         F.transform(
-            F.regexp_extract_all(F.regexp_extract("tuple", r"^\((.*)\)$", 1), F.lit(FIELD_PATTERN), 0),
+            F.regexp_extract_all(F.regexp_extract("tuple", r"(?s)^\((.*)\)\z", 1), F.lit(FIELD_PATTERN), 0),
             _field_value,
         ),
     )
