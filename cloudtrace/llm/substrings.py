@@ -15,7 +15,8 @@ Documents are dealt into slices by a hash of their id. A slice reports a prefix
 document, however often it occurs, so a passage that a third of all documents share is a row for each slice and no more.
 Words are compared by 64-bit hashes.
 
-Null texts have no words. Rows that repeat a doc_id are documents of equal rank: they don't remove each other.
+Null texts have no words. Rows that repeat a doc_id are documents of equal rank: they don't remove each other. Rows
+without a doc_id come after all others, as documents of equal rank.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from cloudtrace.llm.tables import dealt
 
 # Text of one slice, on average; words in a short prefix; share of the slices that makes a prefix a frequent one.
 SLICE_BYTES, PREFIX, FREQUENT = 4 << 20, 4, 0.5
+# Rank of documents without an id: the last.
+NO_ID = np.iinfo(np.int64).max
 _PACKED = "part long, slice long, keys binary, values binary"
 _NAMES = ["part", "slice", "keys", "values"]
 
@@ -41,7 +45,7 @@ class Suffixes:
 
     def __init__(self, docs: pa.Table, window: int):
         self.words: Words = words_of(docs.column("text").cast(pa.large_string()).combine_chunks())
-        self.doc_id = docs.column("doc_id").to_numpy()
+        self.doc_id = pc.fill_null(docs.column("doc_id"), NO_ID).to_numpy()
         hashes = span_hashes(self.words.data, self.words.start, self.words.end)
         self.start = gram_starts(self.words, window)
         self.doc = self.doc_id[self.words.row[self.start]]

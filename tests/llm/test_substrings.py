@@ -41,6 +41,18 @@ def test_repeats(spark, monkeypatch):
     assert substrings.remove_repeats(frame.where("false")).count() == 0
 
 
+def test_documents_without_an_id_come_last(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SLICE_BYTES", 300)
+    say = lambda n: " ".join(f"word{n}x{i}" for i in range(15))
+    rows = [(d, say(d)) for d in range(40)] + [(d + 100, f"more {say(d)}") for d in range(40)]
+    rows += [(None, f"{say(d)} {say('new')}") for d in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = substrings.remove_repeats(frame).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert row.n_removed == (0 if row.doc_id is not None and row.doc_id < 100 else 15), row
+
+
 def test_digests(spark, sf0001):
     rows = substrings.documents_without_repeats(spark, sf0001)
     assert rows.where("n_removed > 0").count() > 0
