@@ -21,13 +21,14 @@ without a doc_id come after all others, as documents of equal rank.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cloudtrace.llm.batches import Words, gram_hashes, gram_starts, span_hashes, words_of
 from cloudtrace.llm.tables import dealt
@@ -90,12 +91,14 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (wanted[at] == keys if len(wanted) else np.zeros(len(keys), bool)), at
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, carried: Sequence[str] = ()) -> DataFrame:
     """Documents without the words of repeated passages; ``docs`` needs doc_id and text.
 
-    Returns doc_id, text (what is left, with its own white space), n_words and n_removed.
+    Returns doc_id, text (what is left, with its own white space), n_words, n_removed and, if any columns are to be
+    ``carried`` along, a struct of them under that name.
     """
-    docs, parts = dealt(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), SLICE_BYTES)
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    docs, parts = dealt(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *others), SLICE_BYTES)
     count = np.uint64(parts)
 
     def prefixes(key: tuple, rows: pa.Table) -> pa.Table:
@@ -140,14 +143,17 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[own.words.first])
         texts = [t if not n else "\n".join(_kept(own.words, gone, row)) for row, (t, n) in enumerate(
             zip(rows.column("text").to_pylist(), removed.tolist()))]
-        columns = [rows.column("doc_id").combine_chunks(), pa.array(texts, pa.string()), pa.array(own.words.counts), pa.array(removed)]
-        return pa.Table.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
+        columns = [rows.column("doc_id"), pa.array(texts, pa.string()), pa.array(own.words.counts), pa.array(removed)]
+        return pa.Table.from_arrays(columns + [rows.column(name) for name in names[4:]], names)
 
+    schema = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    schema = StructType(schema.fields + [field for field in docs.schema if field.name == "carried"])
+    names = schema.names
     by_slice = docs.groupBy("slice")
     answers = by_slice.applyInArrow(prefixes, _PACKED).groupBy("part").applyInArrow(repeated_prefixes, _PACKED)
     found = by_slice.cogroup(answers.groupBy("part")).applyInArrow(suffixes, _PACKED)
     owners = found.groupBy("part").applyInArrow(subtree, _PACKED)
-    return by_slice.cogroup(owners.groupBy("part")).applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    return by_slice.cogroup(owners.groupBy("part")).applyInArrow(cut, schema)
 
 
 def _kept(words: Words, gone: np.ndarray, row: int) -> Iterator[str]:

@@ -20,8 +20,16 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, key: str) -> DataFrame:
+    """The documents with a key that is different in every row; they are stored, so that the keys stay the same."""
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+
+
 def dealt(docs: DataFrame, slice_bytes: int) -> tuple[DataFrame, int]:
-    """Deal documents by a hash of doc_id into slices of about ``slice_bytes`` of text; returns the number of slices too."""
+    """Deal documents by a hash of doc_id into slices of about ``slice_bytes`` of text; returns the number of slices too.
+
+    Documents without an id are dealt by their text.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = math.ceil((size + 1) / slice_bytes)
-    return docs.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))), slices
+    return docs.withColumn("slice", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(slices))), slices

@@ -1,7 +1,8 @@
 """Clean a corpus for language-model training and pack it into sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the other tables. All but
-the last return the columns of the documents they got.
+the last return the columns of the documents they got. A doc_id may be missing or repeat, so every row counts as a
+document of its own, and verdicts find their rows by a key.
 """
 
 from __future__ import annotations
@@ -14,33 +15,46 @@ from cloudtrace.llm.line_rules import fit_line_field, judge_lines
 from cloudtrace.llm.packing import pack
 from cloudtrace.llm.simhash import near_duplicates
 from cloudtrace.llm.substrings import remove_repeats
-from cloudtrace.llm.tables import stored
+from cloudtrace.llm.tables import numbered, stored
 from cloudtrace.llm.token_tables import tokenizer_file
 
+KEY = "row_key"
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Numbered texts, with the key as their doc_id."""
+    return rows.select(F.col(KEY).alias("doc_id"), "text")
+
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = judge_lines(docs, fit_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    field = fit_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rows = numbered(docs, KEY)
+    good = judge_lines(_by_key(rows), field).where("kept").select(F.col("doc_id").alias(KEY))
+    return rows.join(good, KEY, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near duplicates: the first by doc_id, one without a doc_id only if none has any."""
+    rows = numbered(docs, KEY)
+    groups = near_duplicates(_by_key(rows), shingle=4, distance=4).select(F.col("doc_id").alias(KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first")
+    firsts = rows.select("doc_id", KEY).join(groups, KEY).groupBy("component_id").agg(first).select(f"first.{KEY}")
+    return rows.join(firsts, KEY, "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words that earlier documents hold; a document of nothing else goes."""
-    left = remove_repeats(docs, window=13).where("n_removed = 0 OR n_removed < n_words").select("doc_id", "text")
-    rest = docs.drop("text", "n_chars").join(left, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    carried = [column for column in docs.columns if column not in ("text", "n_chars")]
+    left = remove_repeats(docs, window=13, carried=carried).where("n_removed = 0 OR n_removed < n_words")
+    return left.select("carried.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, KEY)
+    leaks = find_leaks(_by_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

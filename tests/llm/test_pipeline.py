@@ -1,5 +1,7 @@
 """The corpus pipeline on the example documents, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cloudtrace.llm.tables import stored
 
@@ -15,3 +17,25 @@ def test_stages(spark, sf0001):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.4 * counts[0] and counts[-1] < counts[0]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert pieces.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_repeated_rows_and_missing_ids(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, sf0001), "stage")
+    whole = kept.join(docs.select("doc_id", "text"), ["doc_id", "text"]).orderBy("doc_id").limit(3).collect()
+    (again, unnamed, twin), columns = whole, docs.columns
+    rows = [again] * 5 + [{**unnamed.asDict(), "doc_id": None}] * 2 + [{**twin.asDict(), "doc_id": again.doc_id}]
+    rows = [tuple(row[column] for column in columns) for row in rows]
+    docs = stored(spark.createDataFrame(rows, docs.schema), "stage")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf0001), "stage")
+        counts.append(docs.count())
+    assert counts == [8, 3, 3, 3]
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {
+        (again.doc_id, again.text), (None, unnamed.text), (again.doc_id, twin.text)
+    }
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
+    assert pieces.where("start = 0").count() == 3 and pieces.where(F.col("doc_id").isNull()).count() > 0
