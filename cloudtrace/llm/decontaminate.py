@@ -79,14 +79,16 @@ def _search(items: tuple[tuple[int, str], ...], error_share: float) -> ahocorasi
 def items_in(text: str, automaton: ahocorasick.Automaton) -> dict[int, int]:
     """Items that occur in a normalised text, with their edit distance."""
     found: dict[int, int] = {}
-    checked: dict[Item, int] = {}
+    checked: set[tuple[Item, int]] = set()
     for end, owners in automaton.iter(text):
         for item, place in owners:
-            start, reach = end - place, 2 * item.budget
-            if found.get(item.item_id) == 0 or start + item.budget <= checked.get(item, -1):
-                continue  # the last window covers this place too
-            checked[item] = start + reach
-            distance = item.distance(text[max(0, start - item.budget) : start + reach + item.size + item.budget])
+            # One window serves a stretch of starts. Hits come in no order of starts: a piece may recur inside its item.
+            stretch = 2 * item.budget + 1
+            first = (end - place) // stretch * stretch
+            if found.get(item.item_id) == 0 or (item, first) in checked:
+                continue
+            checked.add((item, first))
+            distance = item.distance(text[max(0, first - item.budget) : first + stretch + item.size + item.budget])
             if distance <= item.budget:
                 found[item.item_id] = min(distance, found.get(item.item_id, distance))
     return found

@@ -2,7 +2,7 @@
 
 import random
 
-from cloudtrace.llm.decontaminate import ERROR_SHARE, Item, find_leaks, normalise
+from cloudtrace.llm.decontaminate import ERROR_SHARE, Item, _search, find_leaks, items_in, normalise
 
 
 def plain_distance(item, text):
@@ -47,6 +47,24 @@ def test_leaks(spark):
     assert found == expected and len(found) > 8
 
 
+def test_items_with_inner_repeats():
+    """A piece that recurs inside its item must not hide the item's own place; the texts are misspelt on purpose."""
+    item = "what is the capital of france and what is the capital of spain"
+    cases = [(item, "whut is the kapital of frence and what is the capital of spain")]
+    rng = random.Random(5)
+    for _ in range(300):
+        part = "".join(rng.choices("abcd ", k=rng.randint(12, 30)))
+        item = normalise(f"{part} {rng.choice('xyz')} {part} {rng.choice(['', part])}")
+        letters = list(item)
+        for _ in range(int(len(item) * ERROR_SHARE)):
+            letters[rng.randrange(len(letters) // 2)] = rng.choice("xyz")
+        cases.append((item, normalise(rng.choice(["", part, "q "]) + "".join(letters) + rng.choice(["", part]))))
+    for item, text in cases:
+        edits = plain_distance(item, text)
+        expected = {1: edits} if edits <= int(len(item) * ERROR_SHARE) else {}
+        assert items_in(text, _search(((1, item),), ERROR_SHARE)) == expected, (item, text)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text that is long enough")], "item_id long, text string")
