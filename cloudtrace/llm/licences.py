@@ -1,8 +1,8 @@
-"""Find licence notices in documents by comparing lines and paragraphs with licence templates.
+"""Find licence notices in documents by comparing lines, paragraphs and parts of them with licence templates.
 
 Both sides are reduced to letters and digits in lower case, and compared by the Dice coefficient of their sets of
-word pairs. A coefficient of ``d`` needs sizes within a factor of ``(2 - d) / d``, so a passage meets only the
-templates of a fitting size; the others are never compared.
+word pairs. A coefficient of ``d`` needs a share of ``d / (2 - d)`` of a template's pairs, so texts without any of a few
+telling pairs are never compared.
 
 Null and empty texts have no notice. A repeated row counts once. Of equally close templates, the last by name wins.
 """
@@ -10,6 +10,7 @@ Null and empty texts have no notice. A repeated row counts once. Of equally clos
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ TEMPLATES = [
      "persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission."),
+    *((name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+       f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+      for name, work, kind, version in [
+          ("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"),
+          ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"),
+      ]),
 ]
 
 
@@ -54,28 +65,60 @@ def _pairs(passage: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _hints(templates: list[tuple[str, str]], least: float) -> str:
+    """A pattern that every plain text with a close enough passage matches.
+
+    Such a passage has ``least / (2 - least)`` of a template's pairs at least, so it has one of any larger rest of them.
+    """
+    hints = set()
+    for _, text in templates:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = sorted(set(zip(words, words[1:])), key=lambda pair: (-min(map(len, pair)), pair))
+        hints.update(pairs[: len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1])
+    return "|".join(rf"{a}[ \n]+{b}" for a, b in sorted(hints)) or "(?!)"
+
+
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: float = 0.8) -> DataFrame:
     """Licences named in documents; ``docs`` needs doc_id and text, ``templates`` are pairs of a name and a text.
 
-    Each line, and each paragraph of several lines, is a passage; it counts for the template most like it. Returns
-    doc_id, licence, dice (of the closest passage, at least ``least``) and n_places.
+    Each line, and each paragraph of several lines, is a passage; it counts for the template most like it. A passage
+    like none is searched by windows of as many words as a template has; of windows that overlap, the one with most of
+    its template counts. Returns doc_id, licence, dice (of the closest place, at least ``least``) and n_places.
     """
-    spark, reach = docs.sparkSession, (2 - least) / least
-    known = spark.createDataFrame(templates, "licence string, template string")
-    known = known.select("licence", _pairs(_plain(F.col("template"))).alias("wanted"))
-    sizes = F.sequence(F.ceil(F.size("wanted") / reach).cast("int"), F.floor(F.size("wanted") * reach).cast("int"))
-    known = known.select("licence", "wanted", F.explode(sizes).alias("size"))
-    longest = math.floor(reach * max((len(text.split()) for _, text in templates), default=0) * 2)
-
-    text = _plain(F.col("text"))
+    known = docs.sparkSession.createDataFrame(templates, "licence string, template string")
+    plain = _plain(F.col("template"))
+    known = known.select("licence", _pairs(plain).alias("wanted"), F.size(F.split(F.trim(plain), " +")).alias("length"))
+    hints = _hints(templates, least)
+
+    text = F.col("text")
     several = F.filter(F.split(text, r"\n ?\n"), lambda p: F.trim(p).contains("\n"))
-    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.concat(F.split(text, "\n"), several)).alias("place", "passage"))
-    spaces = F.length("passage") - F.length(F.translate("passage", " \n", ""))
-    passages = passages.where(spaces.between(1, longest + 2)).select("doc_id", "place", _pairs(F.col("passage")).alias("pairs"))
-    passages = passages.withColumn("size", F.size("pairs")).join(F.broadcast(known), "size")
-    common = F.size(F.array_intersect("pairs", "wanted"))
-    close = passages.withColumn("dice", 2 * common / (F.col("size") + F.size("wanted"))).where(F.col("dice") >= least)
-    best = close.groupBy("doc_id", "place").agg(F.max(F.struct("dice", "licence")).alias("best")).select("doc_id", "best.*")
+    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain(text).alias("text")).where(text.rlike(hints))
+    passages = passages.select("doc_id", F.size(F.split(text, "\n")).alias("n_lines"), F.posexplode(F.concat(F.split(text, "\n"), several)).alias("place", "passage"))
+    words = F.split(F.trim(F.regexp_replace("passage", r" *\n[ \n]*", "\n ")), " +")  # a line break stays with the word before it
+    passages = passages.where(F.col("passage").rlike(hints)).select("doc_id", "n_lines", "place", words.alias("words"), _pairs(F.col("passage")).alias("pairs"))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("common", F.size(F.array_intersect("pairs", "wanted")))
+        return rows.withColumn("dice", 2 * F.col("common") / (F.size("pairs") + F.size("wanted")))
+
+    near = compared(passages.join(F.broadcast(known))).where(F.col("common") >= F.size("wanted") * (least / (2 - least)) - 1e-9)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - F.col("length") + 1))
+    whole = F.col("dice") >= least
+    places = near.withColumn("whole", whole).withColumn("length", F.when(whole, F.size("words")).otherwise(F.col("length")))
+    places = places.withColumn("start", F.explode(F.when(whole, F.array(F.lit(1))).otherwise(starts)))
+    places = places.withColumn("window", F.concat_ws(" ", F.slice("words", F.col("start"), F.col("length"))))
+    places = compared(places.withColumn("pairs", _pairs(F.col("window")))).where(F.col("dice") >= least)
+    # What one line of a paragraph says is counted with that line.
+    lines = F.transform(F.split("window", "\n"), _pairs)
+    alone = F.exists(lines, lambda p: 2 * F.size(F.array_intersect(p, "wanted")) / (F.size(p) + F.size("wanted")) >= least)
+    places = places.withColumn("counted", F.col("whole") | (F.col("place") < F.col("n_lines")) | ~alone)
+    rank = F.when(F.col("whole"), F.col("dice")).otherwise(F.col("common")).alias("rank")
+    found = F.struct("whole", rank, "dice", "licence", "start", (F.col("start") + F.col("length")).alias("end"), "counted")
+    ranked = places.groupBy("doc_id", "place").agg(F.sort_array(F.collect_set(found), False).alias("ranked"))
+    apart = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, new: F.when(
+        F.exists(kept, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])), kept
+    ).otherwise(F.concat(kept, F.array(new))))
+    best = ranked.select("doc_id", F.explode(apart).alias("best")).select("doc_id", "best.*").where("counted")
     return best.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n_places"))
 
 

@@ -34,3 +34,26 @@ def test_notices(spark):
     assert found == expected
     assert found[7, "MIT"][0] > 0.95 and (5, "MIT") in found and (6, "MIT") in found
     assert scan_licences(frame.where("false"), TEMPLATES).count() == 0
+
+
+def test_notices_inside_longer_passages(spark):
+    """Made-up texts around real notices."""
+    story = "The river runs past seven lamps and an old stone bridge where nobody ever stops to look. "
+    gpl = TEMPLATES[-3][1]
+    cases = [
+        (story * 3 + "Released under the MIT License.", {"MIT": 1}),
+        (story + "Released under the MIT License. " + story + "Licensed under CC BY 4.0. " + story, {"MIT": 1, "CC-BY-4.0": 1}),
+        (story + "\nReleased under the MIT License.\n" + story, {"MIT": 1}),
+        (story + "\n" + story + "Released under\nthe MIT License. " + story, {"MIT": 1}),
+        (story + gpl.replace("either", "\neither") + "\n" + story, {"GPL-3.0": 1}),
+        ("Photo Ann Lee. Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0": 1}),
+        ("Released under the MIT License. " * 60, {"MIT": 1}),
+        (story + "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+         "the following conditions are met: " + story, {"BSD": 1}),
+        (story * 20, {}),
+    ]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = [{} for _ in cases]
+    for row in scan_licences(frame, TEMPLATES).collect():
+        found[row.doc_id][row.licence] = row.n_places
+    assert found == [expected for _, expected in cases]
