@@ -105,9 +105,13 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: floa
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - F.col("length") + 1))
     whole = F.col("dice") >= least
     places = near.withColumn("whole", whole).withColumn("length", F.when(whole, F.size("words")).otherwise(F.col("length")))
-    places = places.withColumn("start", F.explode(F.when(whole, F.array(F.lit(1))).otherwise(starts)))
-    places = places.withColumn("window", F.concat_ws(" ", F.slice("words", F.col("start"), F.col("length"))))
-    places = compared(places.withColumn("pairs", _pairs(F.col("window")))).where(F.col("dice") >= least)
+    # Windows are cut out before they become rows, or each row would hold a copy of the whole passage.
+    windows = F.transform(F.when(F.col("whole"), F.array(F.lit(1))).otherwise(starts), lambda start: F.struct(
+        start.alias("start"), F.concat_ws(" ", F.slice("words", start, F.col("length"))).alias("window")))
+    windows = F.explode(F.filter(windows, lambda w: w["window"].rlike(hints))).alias("part")
+    places = places.select("doc_id", "place", "n_lines", "licence", "wanted", "length", "whole", windows)
+    places = places.select("*", "part.*").withColumn("pairs", _pairs(F.col("window")))
+    places = compared(places).where(F.col("dice") >= least)
     # What one line of a paragraph says is counted with that line.
     lines = F.transform(F.split("window", "\n"), _pairs)
     alone = F.exists(lines, lambda p: 2 * F.size(F.array_intersect(p, "wanted")) / (F.size(p) + F.size("wanted")) >= least)
