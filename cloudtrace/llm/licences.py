@@ -4,7 +4,8 @@ Both sides are reduced to letters and digits in lower case, and compared by the
 word pairs. A coefficient of ``d`` needs a share of ``d / (2 - d)`` of a template's pairs, so texts without any of a few
 telling pairs are never compared.
 
-Null and empty texts have no notice. A repeated row counts once. Of equally close templates, the last by name wins.
+Null and empty texts have no notice. A repeated row counts once; different texts of one id, or without an id, have rows of
+their own. Of equally close templates, the last by name wins.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ def _hints(templates: list[tuple[str, str]], least: float) -> str:
         words = re.findall(r"[^\W_]+", text.lower())
         pairs = sorted(set(zip(words, words[1:])), key=lambda pair: (-min(map(len, pair)), pair))
         hints.update(pairs[: len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1])
-    return "|".join(rf"{a}[ \n]+{b}" for a, b in sorted(hints)) or "(?!)"
+    wanted = "|".join(rf"{a}[ \n]+{b}" for a, b in sorted(hints)) or "(?!)"
+    return rf"(?<![^ \n])(?:{wanted})"  # tried where a word begins only
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: float = 0.8) -> DataFrame:
@@ -92,10 +94,10 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: floa
 
     text = F.col("text")
     several = F.filter(F.split(text, r"\n ?\n"), lambda p: F.trim(p).contains("\n"))
-    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain(text).alias("text")).where(text.rlike(hints))
-    passages = passages.select("doc_id", F.size(F.split(text, "\n")).alias("n_lines"), F.posexplode(F.concat(F.split(text, "\n"), several)).alias("place", "passage"))
+    passages = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain(text).alias("text"), F.xxhash64("text").alias("key")).where(text.rlike(hints))
+    passages = passages.select("doc_id", "key", F.size(F.split(text, "\n")).alias("n_lines"), F.posexplode(F.concat(F.split(text, "\n"), several)).alias("place", "passage"))
     words = F.split(F.trim(F.regexp_replace("passage", r" *\n[ \n]*", "\n ")), " +")  # a line break stays with the word before it
-    passages = passages.where(F.col("passage").rlike(hints)).select("doc_id", "n_lines", "place", words.alias("words"), _pairs(F.col("passage")).alias("pairs"))
+    passages = passages.where(F.col("passage").rlike(hints)).select("doc_id", "key", "n_lines", "place", words.alias("words"), _pairs(F.col("passage")).alias("pairs"))
 
     def compared(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("common", F.size(F.array_intersect("pairs", "wanted")))
@@ -109,7 +111,7 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: floa
     windows = F.transform(F.when(F.col("whole"), F.array(F.lit(1))).otherwise(starts), lambda start: F.struct(
         start.alias("start"), F.concat_ws(" ", F.slice("words", start, F.col("length"))).alias("window")))
     windows = F.explode(F.filter(windows, lambda w: w["window"].rlike(hints))).alias("part")
-    places = places.select("doc_id", "place", "n_lines", "licence", "wanted", "length", "whole", windows)
+    places = places.select("doc_id", "key", "place", "n_lines", "licence", "wanted", "length", "whole", windows)
     places = places.select("*", "part.*").withColumn("pairs", _pairs(F.col("window")))
     places = compared(places).where(F.col("dice") >= least)
     # What one line of a paragraph says is counted with that line.
@@ -118,12 +120,13 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]], least: floa
     places = places.withColumn("counted", F.col("whole") | (F.col("place") < F.col("n_lines")) | ~alone)
     rank = F.when(F.col("whole"), F.col("dice")).otherwise(F.col("common")).alias("rank")
     found = F.struct("whole", rank, "dice", "licence", "start", (F.col("start") + F.col("length")).alias("end"), "counted")
-    ranked = places.groupBy("doc_id", "place").agg(F.sort_array(F.collect_set(found), False).alias("ranked"))
+    ranked = places.groupBy("doc_id", "key", "place").agg(F.sort_array(F.collect_set(found), False).alias("ranked"))
     apart = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, new: F.when(
         F.exists(kept, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])), kept
     ).otherwise(F.concat(kept, F.array(new))))
-    best = ranked.select("doc_id", F.explode(apart).alias("best")).select("doc_id", "best.*").where("counted")
-    return best.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n_places"))
+    best = ranked.select("doc_id", "key", F.explode(apart).alias("best")).select("doc_id", "key", "best.*").where("counted")
+    found = best.groupBy("doc_id", "key", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n_places"))
+    return found.drop("key")
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

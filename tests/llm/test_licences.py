@@ -57,3 +57,10 @@ def test_notices_inside_longer_passages(spark):
     for row in scan_licences(frame, TEMPLATES).collect():
         found[row.doc_id][row.licence] = row.n_places
     assert found == [expected for _, expected in cases]
+
+
+def test_texts_without_an_id(spark):
+    texts = ["Released under the MIT License.", "Some text that goes on for a while.\nReleased under the MIT License.", "Licensed under CC BY 4.0."]
+    frame = spark.createDataFrame([(None, text) for text in texts + texts[:1]], "doc_id long, text string")
+    found = sorted((r.licence, r.n_places) for r in scan_licences(frame, TEMPLATES).collect())
+    assert found == [("CC-BY-4.0", 1), ("MIT", 1), ("MIT", 1)]
