@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtrace.llm.batches import SPACE, slices, split_words, text_buffer
+from cloudtrace.llm.batches import SPACE, Words, slices, words_of
 from cloudtrace.llm.components import connected_components
 from cloudtrace.llm.tables import stored
 
@@ -32,37 +32,42 @@ from cloudtrace.llm.tables import stored
 GROUP_SIZE = 4096
 # Variants that are compared at once; a group with more is split by its next bits.
 VARIANTS_AT_ONCE = 4_000_000
+# Shingles that are hashed at once, about 100 kB of text.
+SHINGLES_AT_ONCE = 1 << 14
 
 
-def _lower_words(column: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Words in lower case (A to Z only) with one space between them: the text, word bounds and first words of rows."""
-    data, offsets = text_buffer(column)
-    words = split_words(data, offsets)
+def _lower(words: Words, first: int, after: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Some neighbouring words in lower case (A to Z only) with one space between them: the text and bounds of the words."""
+    begin = words.start[first]
+    data = words.data[begin : words.end[after - 1]]
+    start, end = words.start[first:after] - begin, words.end[first:after] - begin
     keep = ~SPACE[data]
-    keep[words.end[words.end < len(data)]] = True  # the byte after a word is its one space, or the next row's first
+    keep[end[:-1]] = True  # the byte after a word is its one space, or the next row's first
     place = np.append(0, np.cumsum(keep))
     data = np.where((data >= 65) & (data <= 90), data + 32, data)
     data = np.where(SPACE[data], 32, data).astype(np.uint8)[keep]
-    return data.tobytes(), place[words.start], place[words.end - 1] + 1, words.first
+    return data.tobytes(), place[start], place[end - 1] + 1
 
 
 def fingerprints(column: pa.Array, shingle: int) -> np.ndarray:
     """SimHash of every row: a bit is set if it is set in over half of the shingles' hashes."""
-    text, start, end, first = _lower_words(column)
-    counts = np.diff(first)
-    size = np.minimum(counts, shingle)
-    grams = np.where(counts > 0, counts - size + 1, 0)
-    row = np.repeat(np.arange(len(counts)), grams)
-    at = first[:-1][row] + np.arange(len(row)) - (np.cumsum(grams) - grams)[row]
-    digest = xxhash.xxh64_intdigest
-    spans = zip(start[at].tolist(), end[at + size[row] - 1].tolist())
-    hashes = np.array([digest(text[a:b], 42) for a, b in spans], np.uint64)
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    out, filled = np.zeros(len(counts), np.uint64), np.flatnonzero(grams)
-    if len(filled):
-        ones = np.add.reduceat(bits, (np.cumsum(grams) - grams)[filled], axis=0, dtype=np.int64)
-        out[filled] = np.packbits(2 * ones > grams[filled, None], axis=1).view(">u8").ravel()
-    return out
+    words = words_of(column)
+    size = np.minimum(words.counts, shingle)
+    grams = np.where(words.counts > 0, words.counts - size + 1, 0)
+    after = np.cumsum(grams)
+    digest, ones = xxhash.xxh64_intdigest, np.zeros((len(grams), 64), np.int64)
+    for begin in range(0, grams.sum(), SHINGLES_AT_ONCE):  # also within a long row
+        gram = np.arange(begin, min(begin + SHINGLES_AT_ONCE, after[-1]))
+        row = np.searchsorted(after, gram, "right")
+        head = words.first[row] + gram - (after - grams)[row]
+        tail = head + size[row] - 1
+        text, start, end = _lower(words, head[0], tail[-1] + 1)
+        spans = zip(start[head - head[0]].tolist(), end[tail - head[0]].tolist())
+        hashes = np.array([digest(text[a:b], 42) for a, b in spans], ">u8")
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+        new = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        ones[row[new]] += np.add.reduceat(bits, new, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > grams[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 @lru_cache(maxsize=64)

@@ -1,8 +1,11 @@
 """SimHash groups against a brute-force version."""
 
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -66,5 +69,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 100 for i in range(100, 161)} | {3: 3, 900: 3}
 
 
+def test_long_texts_take_little_memory():
+    words = [f"word{i % 1009}" for i in range(4_000_000)]
+    text = " ".join(words)
+    grams = Counter(tuple(words[i : i + 4]) for i in range(2018))  # every one of them comes again all 1009 words
+    grams = {gram: len(range(i, len(words) - 3, 1009)) for i, gram in enumerate(list(grams)[:1009])}
+    hashes = {xxhash.xxh64_intdigest(" ".join(gram).encode(), 42): n for gram, n in grams.items()}
+    wanted = sum(1 << b for b in range(64) if 2 * sum(n for h, n in hashes.items() if h >> b & 1) > len(words) - 3)
+    column = pa.array([None, text, "one more"])
+    tracemalloc.start()
+    found = simhash.fingerprints(column, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 30_000_000 and int(found[1]) == wanted
+    assert peak < 10 * len(text)
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
