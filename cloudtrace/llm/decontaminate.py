@@ -5,8 +5,8 @@ at least one piece must then occur unchanged (the pigeonhole principle), so one
 finds every place worth a look, and Myers' bit-parallel edit distance decides there. Letters and digits count, in
 lower case, with one space between words.
 
-Null and empty texts hold no item, and items with fewer than ``LEAST_CHARACTERS`` are no evidence and skipped. A
-repeated item or document gives a row for each distinct pair of ids.
+Items of fewer than ``EXACT_BELOW`` characters count only where they stand unchanged between whole words. Null and empty
+texts hold no item, and items without a letter or digit are in none. A repeated item or document gives a row for each distinct pair of ids.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ERROR_SHARE, LEAST_CHARACTERS = 0.08, 20
+ERROR_SHARE, EXACT_BELOW = 0.08, 20
 # Items are searched for in blocks of about this many characters, each in a pass of its own.
 BLOCK_CHARACTERS = 4_000_000
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
@@ -35,7 +35,7 @@ class Item:
 
     def __init__(self, item_id: int, text: str, error_share: float):
         self.item_id, self.text, self.size = item_id, text, len(text)
-        self.budget = int(len(text) * error_share)
+        self.budget = int(len(text) * error_share) if len(text) >= EXACT_BELOW else 0
         self.places: dict[str, int] = {}
         for i, character in enumerate(text):
             self.places[character] = self.places.get(character, 0) | 1 << i
@@ -82,6 +82,10 @@ def items_in(text: str, automaton: ahocorasick.Automaton) -> dict[int, int]:
     checked: set[tuple[Item, int]] = set()
     for end, owners in automaton.iter(text):
         for item, place in owners:
+            if item.size < EXACT_BELOW:
+                if text[max(0, end - place - 1) : end - place].strip() == text[end + 1 : end + 2].strip() == "":
+                    found[item.item_id] = 0
+                continue
             # One window serves a stretch of starts. Hits come in no order of starts: a piece may recur inside its item.
             stretch = 2 * item.budget + 1
             first = (end - place) // stretch * stretch
@@ -97,7 +101,7 @@ def items_in(text: str, automaton: ahocorasick.Automaton) -> dict[int, int]:
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     block, size = set(), 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").dropna().toLocalIterator():
-        if len(text := normalise(text)) >= LEAST_CHARACTERS:
+        if text := normalise(text):
             block.add((item_id, text))
             size += len(text)
         if size >= BLOCK_CHARACTERS:

@@ -71,6 +71,22 @@ def prefix_counts(text: str, content: str) -> list[int]:
     return counts + [base + n for n in _ordinary_counts(coder, text)]
 
 
+def fitting(text: str, room: int, content: str) -> int:
+    """Characters of the longest prefix with at most ``room`` tokens.
+
+    Counts depend on the prefix only, and every one is a count within the last token's length before it, plus one. So once
+    a stretch as long as the longest token has more than ``room`` throughout, no later prefix fits.
+    """
+    coder = encoder(content)
+    reach = max([coder.longest, *map(len, coder.special)])
+    size = room + reach
+    while True:
+        counts = prefix_counts(text[:size], content)
+        if size >= len(text) or min(counts[-reach:]) > room:
+            return max(i for i, n in enumerate(counts) if n <= room)
+        size *= 2
+
+
 def _spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Cut every row at its word ends, so that each span but the last of a row is white space and a word.
 
@@ -111,8 +127,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
                     whole = words.data[words.offsets[row] : bounds[span]].tobytes().decode()
                     rest = words.data[bounds[span] : bounds[span + 1]].tobytes().decode()
                     room = limit - int(counts[span] - counts[first[row]])
-                    inside = prefix_counts(rest, shared.value)
-                    fit[row] = len(whole) + max(i for i, n in enumerate(inside) if n <= room)
+                    fit[row] = len(whole) + fitting(rest, room, shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *map(pa.array, (np.diff(words.offsets), totals, totals > limit, fit))],
                     ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars"],

@@ -28,7 +28,7 @@ def test_leaks(spark):
     rng = random.Random(8)
     words = ["the", "of", "and", "river", "stone", "Été", "quick", "seven", "lamps", "under", "a"]
     say = lambda n: " ".join(rng.choices(words, k=n))
-    items = [(i, say(rng.randint(3, 50))) for i in range(25)] + [(98, None), (99, ""), (3, "another text of the same id")]
+    items = [(i, say(rng.randint(3, 50))) for i in range(25)] + [(97, "lamps, seven"), (98, None), (99, ""), (96, "?!"), (3, "another text of the same id")]
     docs = [None, "", say(400)]
     for _, item in items[:25]:
         letters = list(item)
@@ -40,7 +40,10 @@ def test_leaks(spark):
     expected = {}
     for doc_id, doc in enumerate(docs):
         for item_id, item in items:
-            if len(item := normalise(item)) >= 20:
+            if 0 < len(item := normalise(item)) < 20:
+                if f" {item} " in f" {normalise(doc)} ":
+                    expected[doc_id, item_id] = 0
+            elif item:
                 edits = plain_distance(item, normalise(doc))
                 if edits <= int(len(item) * ERROR_SHARE):
                     expected[doc_id, item_id] = min(edits, expected.get((doc_id, item_id), edits))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cloudtrace.llm.batches import words_of
-from cloudtrace.llm.token_counts import count_tokens, document_token_counts, prefix_counts
+from cloudtrace.llm.token_counts import count_tokens, fitting, prefix_counts
 from cloudtrace.llm.token_tables import TokenTable, encoder, tokenizer_file
 
 # Made-up texts: odd white space, special strings, contractions, other scripts.
@@ -53,6 +53,13 @@ def test_prefixes_over_a_special_string():
     assert prefix_counts(text, BYTE) == [len(library(BYTE, text[:i])) for i in range(len(text) + 1)]
 
 
+def test_budget_inside_long_text_without_spaces():
+    text = "日本語のテキスト、長い文章です。" * 60 + "<|endoftext|>" * 9 + "ab" * 300
+    counts = prefix_counts(text, BYTE)
+    for room in (0, 1, 7, 300, counts[960] - 1, counts[960] + 3, counts[-1] - 1, counts[-1]):
+        assert fitting(text, room, BYTE) == max(i for i, n in enumerate(counts) if n <= room)
+
+
 @pytest.mark.parametrize("content", [WORD], ids=["word"])
 def test_ids_of_words_join_to_those_of_the_text(content, data_root):
     import pyarrow as pa
