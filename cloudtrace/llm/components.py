@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudtrace.llm.tables import stored
+from cloudtrace.operators.lookup import join_summary
+
+# Tasks over which the links of one node are spread.
+SPREAD = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.selectExpr("b AS a", "a AS b"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) AS m")
-        large = both.where("b > a").join(least, "a").selectExpr("b AS a", "m AS b").distinct()
+        large = join_summary(both.where("b > a"), least, "a", ["b"], parts=SPREAD).selectExpr("b AS a", "m AS b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").selectExpr("b AS a", "m AS b").where("a <> b")
+        small = join_summary(large, least, "a", ["b"], parts=SPREAD).selectExpr("b AS a", "m AS b").where("a <> b")
         links = stored(small.unionByName(least.selectExpr("a", "m AS b")).distinct(), "links")

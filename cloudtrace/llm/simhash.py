@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudtrace.llm.batches import SPACE, Words, slices, words_of
-from cloudtrace.llm.components import connected_components
+from cloudtrace.llm.components import SPREAD, connected_components
 from cloudtrace.llm.tables import stored
+from cloudtrace.operators.lookup import join_summary
 
 # Distinct fingerprints that one group of leading bits holds, about.
 GROUP_SIZE = 4096
@@ -162,8 +163,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     groups = link_fingerprints(distinct.select("fingerprint"), distance).withColumnRenamed("node", "fingerprint")
     members = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = members.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select(
+    members = join_summary(members, least, "component", ["fingerprint"], parts=SPREAD).select("fingerprint", "component_id")
+    return join_summary(marked, members, "fingerprint", ["doc_id"], parts=SPREAD).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
