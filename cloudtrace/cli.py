@@ -3,7 +3,7 @@
     spark-submit --py-files cloudtrace.zip cloudtrace/cli.py instance --data-dir DIR --out OUT --instance-type vm --salt-file FILE
     spark-submit --py-files cloudtrace.zip cloudtrace/cli.py machine --data-dir DIR --out OUT --instance-type baremetal --salt-file FILE
     spark-submit --py-files cloudtrace.zip cloudtrace/cli.py backups --backup-dir DIR --name-regex 'backup_(\\d{8}).sql' --time-format yyyyMMdd --out OUT --instance-type vm --salt-file FILE
-    spark-submit --py-files cloudtrace.zip cloudtrace/cli.py sites --site kvm=DIR:vm --site chi=DIR:baremetal --out OUT --salt-file FILE
+    spark-submit --py-files cloudtrace.zip cloudtrace/cli.py sites --site kvm=DIR:vm --site metal=DIR:baremetal --out OUT --salt-file FILE
     spark-submit --py-files cloudtrace.zip cloudtrace/cli.py validate --data-dir DIR --quarantine OUT
 
 The session comes from ``spark-submit`` (cluster, executors, ``spark.checkpoint.dir``). The masking salt is

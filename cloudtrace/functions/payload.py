@@ -24,9 +24,9 @@ def json_flag(col: Column) -> Column:
 
 def variant_int(col: Column) -> Column:
     """BIGINT from a JSON integer or a string of digits only; NULL for anything else."""
-    text = F.try_variant_get(col, "$", "string")
-    number = F.schema_of_variant(col) == "BIGINT"
-    return F.when(number | text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    kind, text = F.schema_of_variant(col), F.try_variant_get(col, "$", "string")
+    digits = (kind == "STRING") & text.rlike(r"^[0-9]+\z")
+    return F.when((kind == "BIGINT") | digits, text.try_cast("bigint"))
 
 
 def variant_flag(col: Column) -> Column:

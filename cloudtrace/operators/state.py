@@ -81,6 +81,41 @@ def valid_spans(
     return spans.where(start <= end).select(key, *image, start.alias("valid_from"), end.alias("valid_to"))
 
 
+def join_spans(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of both sides that are valid on common days, with the first and last of these days.
+
+    Both sides have ``valid_from`` and ``valid_to``, as from :func:`valid_spans`. Long histories of one key meet month
+    by month rather than all against all, and a pair is kept in the month in which it begins.
+    """
+    months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("interval 1 month")))
+    right = right.withColumn("_month", months).withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+    pairs = left.withColumn("_month", months).join(right, [*on, "_month"]).withColumns({
+        "valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to"),
+    })
+    begins_here = F.trunc("valid_from", "month") == F.col("_month")
+    return pairs.where(begins_here & (F.col("valid_from") <= F.col("valid_to"))).drop("_month", "_from", "_to")
+
+
+def merged_spans(spans: DataFrame, key: str) -> DataFrame:
+    """The stretches of days on which any row of a key is valid; they neither overlap nor touch."""
+    order = Window.partitionBy(key).orderBy("valid_from")
+    before = F.max("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.select(key, "valid_from", "valid_to").withColumn(
+        "_starts", (before.isNull() | (F.col("valid_from") > F.date_add(before, 1))).cast("int")
+    )
+    numbered = starts.withColumn("_stretch", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_stretch").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
+    ).drop("_stretch")
+
+
+def constant_spans(spans: DataFrame, key: str) -> DataFrame:
+    """A key's days cut wherever one of its rows begins or ends; no row changes within a stretch."""
+    edges = spans.select(key, F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("valid_from")).distinct()
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return edges.withColumn("valid_to", F.date_sub(following, 1)).where(F.col("valid_to").isNotNull())
+
+
 def snapshot_time(day: Column, snapshot_hour: int = 1) -> Column:
     """When the copy of a day is taken: at ``snapshot_hour`` on the following day."""
     taken = F.date_add(day, 1)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cloudtrace.functions.masking import Masker, mask_column
 from cloudtrace.functions.timeparse import epoch_literal, parse_time, seconds_between
 from cloudtrace.operators.dedup import first_by
+from cloudtrace.operators.lookup import join_summary
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
 
@@ -99,13 +100,18 @@ def event_inserts(event_changes: DataFrame) -> DataFrame:
 
 def join_instance_action_events(registry: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
     """Inner-join instances to their actions, then to the actions' events; one row per joining event record."""
+    acted = actions_of_instances(registry, actions)
+    return events.join(acted, "action_id").withColumnRenamed("instance_uuid", "uuid").select(*JOINED_EVENT_COLUMNS)
+
+
+def actions_of_instances(registry: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each action with its instance's record; the actions of a busy instance are spread over tasks to meet it."""
     inst = registry.select(
         F.col("uuid").alias("instance_uuid"),
         F.col("host").alias("instance_host"),
         "node", "hostname", "user_id", "project_id", "vcpus", "memory_mb", "root_gb",
     )
-    acted = actions.select(F.col("id").alias("action_id"), "instance_uuid").join(inst, "instance_uuid")
-    return events.join(acted, "action_id").withColumnRenamed("instance_uuid", "uuid").select(*JOINED_EVENT_COLUMNS)
+    return join_summary(actions.select(F.col("id").alias("action_id"), "instance_uuid"), inst, "instance_uuid", ["action_id"])
 
 
 REGISTRY_FIELDS = ("uuid", "user_id", "project_id", "hostname", "host", "node", "vcpus", "memory_mb", "root_gb")

@@ -26,10 +26,19 @@ from cloudtrace.functions.timeparse import as_naive_time
 from cloudtrace.operators.events import emit, empty_properties, first_write_per_event
 from cloudtrace.operators.history import materialize
 from cloudtrace.operators.refine import refine_events
-from cloudtrace.operators.state import daily_states, snapshot_time, valid_spans
+from cloudtrace.operators.state import constant_spans, daily_states, join_spans, merged_spans, snapshot_time, valid_spans
 from cloudtrace.settings import COMPUTE_BINARY, DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
-from cloudtrace.sources.dumps import COMPLETED_PATTERN, dump_table_scan, readable_catalog, rows_of_lines, structural_lines
+from cloudtrace.sources.dumps import (
+    COMPLETED_PATTERN,
+    LINES_AT_ONCE,
+    dump_table_scan,
+    readable_catalog,
+    rows_of_lines,
+    stored_backups,
+    stored_table_rows,
+    structural_lines,
+)
 
 SNAPSHOT_COLUMNS = (
     "snapshot_time", "kind", "id", "host", "hypervisor_hostname", "binary", "disabled", "vcpus", "memory_mb",
@@ -88,17 +97,26 @@ def vm_daily_snapshots(
     )
 
 
+def _parts(table: DataFrame, *names: str) -> list[str]:
+    """Those of the columns that say which part of a snapshot series a row is from, if the table has them.
+
+    Snapshots of one database have none. Backups tell the ``server``, each with a series of its own, and the ``cell``.
+    """
+    return [name for name in names if name in table.columns]
+
+
 def node_service_pairs(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot, each compute-node row with the compute-service rows on the same host."""
+    """Per snapshot and cell, each compute-node row with the compute-service rows on the same host."""
+    parts = ["snapshot_time", *_parts(snapshots, "server", "cell")]
     nodes = snapshots.where(F.col("kind") == "node").select(
-        "snapshot_time", F.col("id").alias("node_id"), "host", "hypervisor_hostname", "vcpus", "memory_mb",
+        *parts, F.col("id").alias("node_id"), "host", "hypervisor_hostname", "vcpus", "memory_mb",
         "local_gb", "created_at", F.col("updated_at").alias("node_updated_at"), "deleted_at",
     )
     services = snapshots.where((F.col("kind") == "service") & (F.col("binary") == COMPUTE_BINARY)).select(
-        "snapshot_time", F.col("id").alias("service_id"), "host", "disabled",
+        *parts, F.col("id").alias("service_id"), "host", "disabled",
         F.col("updated_at").alias("service_updated_at"),
     )
-    return nodes.join(services, ["snapshot_time", "host"], "inner")
+    return nodes.join(services, [*parts, "host"], "inner")
 
 
 def snapshot_hosts_of(snapshots: DataFrame) -> DataFrame:
@@ -107,11 +125,11 @@ def snapshot_hosts_of(snapshots: DataFrame) -> DataFrame:
 
 
 def hosts_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Distinct (snapshot_time, host) of node-service pairs."""
+    """Distinct (snapshot_time, host) of node-service pairs, by server if they are from several."""
     return (
         pairs
         .where(F.col("hypervisor_hostname").isNotNull())
-        .select("snapshot_time", F.col("hypervisor_hostname").alias("host"))
+        .select("snapshot_time", *_parts(pairs, "server"), F.col("hypervisor_hostname").alias("host"))
         .distinct()
     )
 
@@ -134,9 +152,11 @@ def with_next_snapshot(catalog: DataFrame) -> DataFrame:
 
 def snapshot_deletes_of(hosts: DataFrame, catalog: DataFrame) -> DataFrame:
     """DELETE at the later snapshot for every host present in one snapshot and absent from the next."""
-    paired = hosts.join(catalog.where(F.col("next_time").isNotNull()), "snapshot_time", "inner")
-    following = hosts.select(F.col("snapshot_time").alias("next_time"), "host")
-    gone = paired.join(following, ["next_time", "host"], "left_anti")
+    series = _parts(hosts, "server")
+    catalog = catalog.where(F.col("next_time").isNotNull()).select("snapshot_time", "next_time", *series)
+    paired = hosts.join(catalog, ["snapshot_time", *series], "inner")
+    following = hosts.withColumnRenamed("snapshot_time", "next_time")
+    gone = paired.join(following, ["next_time", *series, "host"], "left_anti")
     return gone.select(
         F.col("next_time").alias("event_time"), "host", F.lit("DELETE").alias("event"),
         empty_properties().alias("properties"),
@@ -164,6 +184,7 @@ def _pair_events(pairs: DataFrame, seen: str, settings: TraceSettings) -> DataFr
         host.alias("host"),
         "node_id",
         "service_id",
+        *_parts(pairs, "cell"),
         F.inline(
             emit(
                 [
@@ -182,7 +203,7 @@ def events_from_pairs(pairs: DataFrame, settings: TraceSettings = DEFAULT_SETTIN
     """Raw hypervisor events of node-service pairs (see :func:`vm_snapshot_events_of`)."""
     events = _pair_events(pairs, "snapshot_time", settings)
     return events.groupBy("snapshot_time", "host", "event_time", "event").agg(
-        F.max_by("properties", F.struct("node_id", "service_id")).alias("properties")
+        F.max_by("properties", F.struct(*_parts(pairs, "cell"), "node_id", "service_id")).alias("properties")
     ).select("event_time", "host", "event", "properties", "snapshot_time")
 
 
@@ -203,30 +224,16 @@ def merge_snapshot_events(events: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def node_service_spans(spark: SparkSession, data_dir: str, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
-    """Compute-node rows with the compute-service rows on the same host, and the days on which both are valid.
-
-    Long histories on one host meet month by month rather than all against all; a pair is kept in the month in
-    which it begins.
-    """
+    """Compute-node rows with the compute-service rows on the same host, and the days on which both are valid."""
     nodes = valid_spans(cl.changes(spark, data_dir, cl.COMPUTE_NODES), "id", NODE_FIELDS, first_day, last_day)
     services = valid_spans(cl.changes(spark, data_dir, cl.SERVICES), "id", SERVICE_FIELDS, first_day, last_day)
-    months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("interval 1 month")))
-    nodes = nodes.where(F.col("hypervisor_hostname").isNotNull()).withColumn("month", months).select(
-        "month", "host", F.col("id").alias("node_id"), "hypervisor_hostname", "vcpus", "memory_mb", "local_gb",
-        "created_at", F.col("updated_at").alias("node_updated_at"), "deleted_at",
-        F.col("valid_from").alias("node_from"), F.col("valid_to").alias("node_to"),
-    )
-    services = services.where(F.col("binary") == COMPUTE_BINARY).withColumn("month", months).select(
-        "month", "host", F.col("id").alias("service_id"), "disabled", F.col("updated_at").alias("service_updated_at"),
-        F.col("valid_from").alias("service_from"), F.col("valid_to").alias("service_to"),
+    nodes = nodes.where(F.col("hypervisor_hostname").isNotNull()).withColumnsRenamed(
+        {"id": "node_id", "updated_at": "node_updated_at"}
     )
-    pairs = nodes.join(services, ["month", "host"]).withColumns({
-        "valid_from": F.greatest("node_from", "service_from"), "valid_to": F.least("node_to", "service_to"),
-    })
-    begins_here = F.trunc("valid_from", "month") == F.col("month")
-    return pairs.where(begins_here & (F.col("valid_from") <= F.col("valid_to"))).drop(
-        "month", "node_from", "node_to", "service_from", "service_to"
+    services = services.where(F.col("binary") == COMPUTE_BINARY).drop("binary").withColumnsRenamed(
+        {"id": "service_id", "updated_at": "service_updated_at"}
     )
+    return join_spans(nodes, services, ["host"])
 
 
 def earliest_events_of_spans(spans: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -296,18 +303,21 @@ def refine_vm_snapshot_events(
 # ---- bare metal -------------------------------------------------------------------------------------------
 
 
+# The tables that a bare-metal snapshot joins, with the columns it needs.
+BAREMETAL_IMAGES = {
+    "nodes": (cl.IRONIC_NODES, ["uuid", "maintenance", "updated_at"]),
+    "hosts": (cl.COMPUTEHOSTS, ["hypervisor_hostname", "created_at"]),
+    "capabilities": (cl.CAPABILITIES, ["computehost_id", "property_id", "capability_value", "created_at", "updated_at"]),
+    "names": (cl.RESOURCE_PROPERTIES, ["property_name"]),
+}
+
+
 def baremetal_daily_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Copies of the node, reservation-host, capability and property-name tables for every captured day."""
     days = capture_days(spark, data_dir)
-
-    def states(spec, fields):
-        return daily_states(cl.changes(spark, data_dir, spec), "id", fields, **days)
-
     return {
-        "nodes": states(cl.IRONIC_NODES, ["uuid", "maintenance", "updated_at"]),
-        "hosts": states(cl.COMPUTEHOSTS, ["hypervisor_hostname", "created_at"]),
-        "capabilities": states(cl.CAPABILITIES, ["computehost_id", "property_id", "capability_value", "created_at", "updated_at"]),
-        "names": states(cl.RESOURCE_PROPERTIES, ["property_name"]),
+        table: daily_states(cl.changes(spark, data_dir, spec), "id", fields, **days)
+        for table, (spec, fields) in BAREMETAL_IMAGES.items()
     }
 
 
@@ -361,37 +371,67 @@ def baremetal_snapshot_events_of(joined: DataFrame) -> DataFrame:
     Within a snapshot the joined rows of a node are taken in (host id, capability row id) order: the last
     value per name wins and the last row's host creation time is the CREATE time.
     """
+    per_node = _properties_of(joined, ["snapshot_time", "node_id"])
+    status = joined.select("snapshot_time", "node_id", "node_updated_at", "maintenance").distinct()
+    return _node_events(per_node, status.join(per_node, ["snapshot_time", "node_id"]), "snapshot_time")
+
+
+def _properties_of(joined: DataFrame, keys: list[str]) -> DataFrame:
+    """Per node and snapshot (or stretch of days): the property map and the times of creation and last change."""
     order = F.struct("computehost_id", "capability_row_id")
-    per_name = joined.groupBy("snapshot_time", "node_id", "capability_name").agg(
-        F.max_by("capability_value", order).alias("value")
+    per_name = joined.groupBy(*keys, "capability_name").agg(
+        F.max_by("capability_value", order).alias("value"),
+        F.max(F.struct(order.alias("order"), "create_date")).alias("last"),
+        F.max(F.greatest("cap_created_at", "cap_updated_at")).alias("changed"),
     )
-    maps = per_name.groupBy("snapshot_time", "node_id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("capability_name", "value")))).alias("properties")
+    return per_name.groupBy(*keys).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("capability_name", "value")))).alias("properties"),
+        F.max("last")["create_date"].alias("create_time"),
+        F.max("changed").alias("update_time"),
     )
-    times = joined.groupBy("snapshot_time", "node_id").agg(
-        F.max_by("create_date", order).alias("create_time"),
-        F.max(F.greatest("cap_created_at", "cap_updated_at")).alias("update_time"),
+
+
+def _node_events(per_node: DataFrame, status: DataFrame, seen: str) -> DataFrame:
+    """CREATE and UPDATE events of nodes with properties, and the status events of node rows; ``seen`` dates both."""
+    props = F.col("properties")
+    lifecycle = [("CREATE", F.col("create_time"), props, F.lit(True)), ("UPDATE", F.col("update_time"), props, F.lit(True))]
+    states = [
+        ("DISABLE", F.col("node_updated_at"), props, F.col("maintenance")),
+        ("ENABLE", F.col("node_updated_at"), props, ~F.col("maintenance")),
+    ]
+    parts = [rows.select(seen, F.col("node_id").alias("host"), F.inline(emit(events))) for rows, events in
+             ((per_node, lifecycle), (status, states))]
+    return parts[0].unionByName(parts[1]).select("event_time", "host", "event", "properties", seen)
+
+
+def baremetal_event_spans(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The events of :func:`baremetal_snapshot_events` without a copy of each row per day; ``valid_from`` is the day on
+    which an event is first seen with its properties.
+
+    Capabilities, names, reservation hosts and nodes are joined by the days on which their rows are valid. A node's
+    properties are put together once for each stretch of days in which none of them changes, and its status rows, which
+    change far more often, then meet these stretches.
+    """
+    days = capture_days(spark, data_dir)
+    nodes, hosts, capabilities, names = (
+        valid_spans(cl.changes(spark, data_dir, spec), "id", fields, **days) for spec, fields in BAREMETAL_IMAGES.values()
     )
-    status = joined.select("snapshot_time", "node_id", "node_updated_at", "maintenance").distinct()
-    per_node = times.join(maps, ["snapshot_time", "node_id"], "inner")
-    lifecycle = per_node.select(
-        "snapshot_time", F.col("node_id").alias("host"),
-        F.inline(emit([
-            ("CREATE", F.col("create_time"), F.col("properties"), F.lit(True)),
-            ("UPDATE", F.col("update_time"), F.col("properties"), F.lit(True)),
-        ])),
+    nodes = materialize(nodes.where(F.col("uuid").isNotNull()).drop("id").withColumnsRenamed(
+        {"uuid": "node_id", "updated_at": "node_updated_at"}
+    ).withColumn("maintenance", F.coalesce("maintenance", F.lit(False))))
+    names = names.where(F.col("property_name").isin(*settings.baremetal_properties)).withColumnsRenamed(
+        {"id": "property_id", "property_name": "capability_name"}
     )
-    status_events = status.join(maps, ["snapshot_time", "node_id"], "inner").where(
-        F.col("node_updated_at").isNotNull()
-    ).select(
-        "snapshot_time", F.col("node_id").alias("host"),
-        F.when(F.col("maintenance"), F.lit("DISABLE")).otherwise(F.lit("ENABLE")).alias("event"),
-        F.col("node_updated_at").alias("event_time"),
-        "properties",
+    hosts = hosts.withColumnsRenamed({"id": "computehost_id", "hypervisor_hostname": "node_id", "created_at": "create_date"})
+    capabilities = capabilities.withColumnsRenamed(
+        {"id": "capability_row_id", "created_at": "cap_created_at", "updated_at": "cap_updated_at"}
     )
-    return lifecycle.select("event_time", "host", "event", "properties", "snapshot_time").unionByName(
-        status_events.select("event_time", "host", "event", "properties", "snapshot_time")
-    ).where(F.col("host").isNotNull())
+    rows = join_spans(join_spans(capabilities, names, ["property_id"]), hosts, ["computehost_id"])
+    rows = materialize(join_spans(rows, merged_spans(nodes, "node_id"), ["node_id"]))
+    stretches = constant_spans(rows, "node_id").withColumns({"from": F.col("valid_from"), "to": F.col("valid_to")})
+    per_node = _properties_of(join_spans(rows, stretches, ["node_id"]), ["node_id", "from", "to"])
+    per_node = materialize(per_node.withColumnsRenamed({"from": "valid_from", "to": "valid_to"}))
+    return _node_events(per_node, join_spans(nodes, per_node, ["node_id"]), "valid_from")
 
 
 def baremetal_snapshot_join(spark: SparkSession, data_dir: str,
@@ -412,8 +452,8 @@ def baremetal_snapshot_events(spark: SparkSession, data_dir: str,
 def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str,
                                      settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bare-metal events from daily snapshots, earliest snapshot winning per event, refined."""
-    events = baremetal_snapshot_events(spark, data_dir, settings=settings)
-    return refine_events(earliest_snapshot_wins_of(events), settings.history_slice_seconds)
+    events = first_write_per_event(baremetal_event_spans(spark, data_dir, settings), ["valid_from"])
+    return refine_events(events, settings.history_slice_seconds)
 
 
 # ---- snapshots from SQL dumps -------------------------------------------------------------------------------
@@ -421,8 +461,8 @@ def refine_baremetal_snapshot_events(spark: SparkSession, data_dir: str,
 
 def vm_snapshots_from_dump_rows(rows: DataFrame) -> DataFrame:
     """Dump rows of ``compute_nodes`` and ``services`` (from :func:`cloudtrace.sources.dumps.dump_table_scan`)
-    in the snapshot-table form used by the hypervisor snapshot jobs."""
-    from cloudtrace.functions.payload import json_flag, json_int
+    in the snapshot-table form used by the hypervisor snapshot jobs; the database is the cell."""
+    from cloudtrace.functions.payload import json_int
     from cloudtrace.functions.timeparse import parse_time
 
     v = F.col("values")
@@ -430,23 +470,29 @@ def vm_snapshots_from_dump_rows(rows: DataFrame) -> DataFrame:
     def num(k: str) -> Column:
         return json_int(v[k])
 
+    parts = [F.col("database").alias("cell"), *map(F.col, _parts(rows, "server"))]
     common = [F.col("snapshot_time"), num("id").alias("id"), v["host"].alias("host")]
     nodes = rows.where(F.col("table") == "compute_nodes").select(
         *common[:1], F.lit("node").alias("kind"), *common[1:],
         v["hypervisor_hostname"].alias("hypervisor_hostname"), F.lit(None).cast("string").alias("binary"),
         F.lit(None).cast("boolean").alias("disabled"), num("vcpus").alias("vcpus"), num("memory_mb").alias("memory_mb"),
         num("local_gb").alias("local_gb"), parse_time(v["created_at"]).alias("created_at"),
-        parse_time(v["updated_at"]).alias("updated_at"), parse_time(v["deleted_at"]).alias("deleted_at"),
+        parse_time(v["updated_at"]).alias("updated_at"), parse_time(v["deleted_at"]).alias("deleted_at"), *parts,
     )
     services = rows.where(F.col("table") == "services").select(
         *common[:1], F.lit("service").alias("kind"), *common[1:],
         F.lit(None).cast("string").alias("hypervisor_hostname"), v["binary"].alias("binary"),
-        json_flag(v["disabled"]).alias("disabled"), F.lit(None).cast("long").alias("vcpus"),
+        _is_one(v["disabled"]).alias("disabled"), F.lit(None).cast("long").alias("vcpus"),
         F.lit(None).cast("long").alias("memory_mb"), F.lit(None).cast("long").alias("local_gb"),
         F.lit(None).cast("timestamp_ntz").alias("created_at"), parse_time(v["updated_at"]).alias("updated_at"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
+        F.lit(None).cast("timestamp_ntz").alias("deleted_at"), *parts,
     )
-    return nodes.unionByName(services).select(*SNAPSHOT_COLUMNS)
+    return nodes.unionByName(services).select(*SNAPSHOT_COLUMNS, "cell", *_parts(rows, "server"))
+
+
+def _is_one(value: Column) -> Column:
+    """Whether a flag of a dump is set."""
+    return F.coalesce(value == "1", F.lit(False))
 
 
 def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -456,11 +502,12 @@ def refine_vm_dump_events(snapshots: DataFrame, catalog: DataFrame, settings: Tr
     """
     pairs = materialize(node_service_pairs(snapshots))
     events = earliest_snapshot_wins_of(events_from_pairs(pairs, settings))
-    deletes = snapshot_deletes_of(hosts_from_pairs(pairs), catalog.select("snapshot_time", "next_time"))
+    deletes = snapshot_deletes_of(hosts_from_pairs(pairs), catalog)
     return refine_events(merge_snapshot_events(events, deletes), settings.history_slice_seconds)
 
 
-VM_TABLES = {"nova": ["compute_nodes", "services"]}
+# Tables of a hypervisor backup, in the database of each cell.
+VM_TABLES = ["compute_nodes", "services"]
 # Tables of a bare-metal backup. Older schemas hold capability names inline, newer ones in one of the lookup tables.
 BAREMETAL_TABLES = {"ironic": ["nodes"], "blazar": ["computehosts", "computehost_extra_capabilities"]}
 CAPABILITY_NAME_TABLES = ["extra_capabilities", "resource_properties"]
@@ -468,7 +515,6 @@ CAPABILITY_NAME_TABLES = ["extra_capabilities", "resource_properties"]
 
 def baremetal_snapshots_from_dump_rows(rows: DataFrame) -> dict[str, DataFrame]:
     """Dump rows of the bare-metal tables as the arguments of :func:`baremetal_snapshot_join_of`; ids stay text."""
-    from cloudtrace.functions.payload import json_flag
     from cloudtrace.functions.timeparse import parse_time
 
     v = F.col("values")
@@ -478,7 +524,7 @@ def baremetal_snapshots_from_dump_rows(rows: DataFrame) -> dict[str, DataFrame]:
 
     created, updated = (parse_time(v[name]).alias(name) for name in ("created_at", "updated_at"))
     return {
-        "nodes": table(["nodes"], v["uuid"].alias("uuid"), json_flag(v["maintenance"]).alias("maintenance"), updated),
+        "nodes": table(["nodes"], v["uuid"].alias("uuid"), _is_one(v["maintenance"]).alias("maintenance"), updated),
         "hosts": table(["computehosts"], v["hypervisor_hostname"].alias("hypervisor_hostname"), created),
         "capabilities": table(
             ["computehost_extra_capabilities"], v["computehost_id"].alias("computehost_id"),
@@ -489,10 +535,6 @@ def baremetal_snapshots_from_dump_rows(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Lines of a stored backup that are searched for their database and table as one piece.
-LINES_AT_ONCE = 1000
-
-
 def baremetal_backup_rows(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Node, reservation-host and capability rows joined within each SQL backup of the table ``backup_lines``.
 
@@ -526,10 +568,34 @@ def refine_baremetal_dump_events(rows: DataFrame, settings: TraceSettings = DEFA
 
 def refine_backup_events(spark: SparkSession, catalog: DataFrame, instance_type: str,
                          settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The machine events of the readable backups of a catalog, refined; other backups are skipped."""
-    tables = VM_TABLES if instance_type == "vm" else BAREMETAL_TABLES
-    catalog = readable_catalog(spark, catalog, tables)
+    """The machine events of the readable backups of a catalog, refined; other backups are skipped.
+
+    Hypervisors come from the databases of all cells of the settings that a backup holds.
+    """
+    tables = dict.fromkeys(settings.cells, VM_TABLES) if instance_type == "vm" else BAREMETAL_TABLES
+    catalog = readable_catalog(spark, catalog, tables, any_database=instance_type == "vm")
     if instance_type == "vm":
         return refine_vm_dump_events(vm_snapshots_from_dump_rows(dump_table_scan(spark, catalog, tables)), catalog, settings)
     tables = tables | {"blazar": tables["blazar"] + CAPABILITY_NAME_TABLES}
     return refine_baremetal_dump_events(dump_table_scan(spark, catalog, tables), settings)
+
+
+# ---- backups that are stored as tables of lines ---------------------------------------------------------------
+
+
+def stored_backup_catalog(spark: SparkSession, data_dir: str, name_regex: str = r"mysql_backup_\d{8}-\d{6}\.sql") -> DataFrame:
+    """The bare-metal backups of the table ``backup_lines`` whose names match, in the order of their times."""
+    return stored_backups(spark, data_dir, "backup_lines", name_regex)[0]
+
+
+def stored_backup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the bare-metal tables in all complete backups of the table ``backup_lines``."""
+    catalog, lines = stored_backups(spark, data_dir, "backup_lines")
+    return stored_table_rows(catalog, lines, BAREMETAL_TABLES)[1]
+
+
+def refine_stored_vm_backup_events(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hypervisor events of the backups in the table ``vm_backup_lines``, from the databases of all cells, refined."""
+    catalog, lines = stored_backups(spark, data_dir, "vm_backup_lines")
+    catalog, rows = stored_table_rows(catalog, lines, dict.fromkeys(settings.cells, VM_TABLES), any_database=True)
+    return refine_vm_dump_events(vm_snapshots_from_dump_rows(rows), catalog, settings)

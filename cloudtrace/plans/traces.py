@@ -67,6 +67,13 @@ def machine_trace_vm_snapshots(spark: SparkSession, data_dir: str,
     return machine_trace(refined, spark, "vm", salt, settings)
 
 
+def machine_trace_vm_backups(spark: SparkSession, data_dir: str,
+                             salt: str | None = None, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The hypervisor machine trace from stored SQL backups, over all cells of their databases."""
+    refined = snapshots.refine_stored_vm_backup_events(spark, data_dir, settings)
+    return machine_trace(refined, spark, "vm", salt, settings)
+
+
 def rack_ranks(spark: SparkSession, data_dir: str, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rack dictionary of the refined hypervisor events: (rack, 0-based rank in byte order)."""
     return publish.rack_ranks_of(machines_vm.refine_vm_events(spark, data_dir, settings), settings.vm_rack_property)
@@ -132,10 +139,10 @@ def multi_site_traces(
     """Both traces for every site with one shared salt, written under ``<out>/<site>_cloud_trace_<date>/``.
 
     ``sites`` maps a site name to (data folder, instance type). By default the folder holds two sites: the
-    virtual-machine cloud (``kvm``) and the bare-metal cloud (``chi``). Rack ranks are computed per site.
+    virtual-machine cloud (``vm``) and the bare-metal cloud (``baremetal``). Rack ranks are computed per site.
     Returns one row per written trace: site, run date, trace kind, path and row count (read back).
     """
-    site_map = sites or {"kvm": (data_dir, "vm"), "chi": (data_dir, "baremetal")}
+    site_map = sites or {kind: (data_dir, kind) for kind in ("vm", "baremetal")}
     base = (out_dir or work_dir(spark, "sites")).rstrip("/")
     day = run_date or _dt.date.today()
     stamp = day.strftime("%Y_%m_%d")

@@ -27,7 +27,12 @@ def _not_one_object(name: str) -> Column:
     """Whether a text is anything but one JSON object; as an array's element, nothing may stand beside it."""
     alone = F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit("]")))
     second = F.try_variant_get(alone, "$[1]", "variant")
-    return alone.isNull() | second.isNotNull() | F.json_object_keys(name).isNull()
+    odd = alone.isNull() | second.isNotNull()
+    # A repeated name is no error in JSON, but variants refuse it; such texts are read again as a map.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    entries = F.from_json(F.concat(F.lit("["), F.col(name), F.lit("]")), "array<map<string,string>>", strict)
+    object_with_repeats = (F.size(entries) == 1) & entries[0].isNotNull() & F.rtrim(F.col(name)).endswith("}")
+    return F.json_object_keys(name).isNull() | F.when(odd, ~F.coalesce(object_with_repeats, F.lit(False))).otherwise(F.lit(False))
 
 
 def checked_rows(raw: DataFrame, table: str) -> DataFrame:

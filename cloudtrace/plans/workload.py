@@ -1,14 +1,19 @@
-"""What the traces say about the cloud's load: instance lifetimes, failing steps, and use of hypervisors."""
+"""What the traces say about the cloud: instance lifetimes, demand, users, failing steps, and use of hypervisors."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudtrace.functions.timeparse import seconds_between
-from cloudtrace.operators.history import asof_join, materialize
+from cloudtrace.operators.dedup import last_by
+from cloudtrace.operators.history import asof_join, last_before, materialize, time_slice
+from cloudtrace.operators.refine import LIFECYCLE, STATUS
 from cloudtrace.plans import machines_vm, traces
 from cloudtrace.plans.publish import HOST_COLUMN
+from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
 
 TERMINATE, SUCCESS, ERROR = "compute_terminate_instance", "Success", "Error"
@@ -19,6 +24,11 @@ def workload_of(trace: DataFrame) -> DataFrame:
 
     An instance ends with its last successful termination; without one it still runs, and end and lifetime are NULL.
     """
+    return _lifetimes_of(trace).drop("last_sec")
+
+
+def _lifetimes_of(trace: DataFrame) -> DataFrame:
+    """The workload, with the latest finish of any of an instance's steps as last_sec."""
     ended = (F.col("EVENT") == TERMINATE) & (F.col("RESULT") == SUCCESS)
     per_instance = trace.groupBy("INSTANCE_UUID").agg(
         F.max("USER_ID").alias("USER_ID"),
@@ -27,10 +37,11 @@ def workload_of(trace: DataFrame) -> DataFrame:
         F.max(F.when(ended, F.col("FINISH_SEC"))).alias("end_sec"),
         F.count("*").alias("steps"),
         F.count_if(F.col("RESULT") == ERROR).alias("failed_steps"),
+        F.max("FINISH_SEC").alias("last_sec"),
     )
     return per_instance.select(
         "INSTANCE_UUID", "USER_ID", "vcpus", "memory_mb", "root_gb", "arrival_sec", "end_sec",
-        (F.col("end_sec") - F.col("arrival_sec")).alias("lifetime_sec"), "steps", "failed_steps",
+        (F.col("end_sec") - F.col("arrival_sec")).alias("lifetime_sec"), "steps", "failed_steps", "last_sec",
     )
 
 
@@ -39,6 +50,137 @@ def instance_workload(spark: SparkSession, data_dir: str, salt: str | None = Non
     return workload_of(traces.instance_trace_audit_vm(spark, data_dir, salt))
 
 
+# Seconds of a day, and of the slices in which running totals are summed up side by side.
+DAY_SECONDS, SLICE_SECONDS = 86_400, 3_600
+
+
+def demand_of(trace: DataFrame, settings: TraceSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The most instances, vCPUs and memory in use at one moment of each day on which any instance runs.
+
+    An instance runs from its first start to its end, or to the last finish of the trace. Its arrival and end are marks that
+    raise and lower the totals; marks of one moment count together. Totals run slice by slice, each from the sum of all
+    earlier slices, so no task sees the whole history.
+    """
+    lifetimes = materialize(_lifetimes_of(trace).select("arrival_sec", "end_sec", "last_sec", "vcpus", "memory_mb"))
+    last = lifetimes.agg(F.max("last_sec").alias("trace_end"))
+    runs = lifetimes.where("arrival_sec IS NOT NULL").join(F.broadcast(last)).select(
+        F.col("arrival_sec").alias("start"), F.coalesce("end_sec", "trace_end").alias("end"),
+        F.lit(1).cast("long").alias("instances"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("vcpus", "memory_mb")),
+    ).where("start < end")
+    totals = ["instances", "vcpus", "memory_mb"]
+    marks = runs.select(F.inline(F.array(
+        F.struct(F.col("start").alias("at"), *totals), F.struct(F.col("end").alias("at"), *((-F.col(c)).alias(c) for c in totals))
+    )))
+
+    epoch = _dt.datetime.fromisoformat(settings.epoch)
+    of_day = (epoch - epoch.replace(hour=0, minute=0, second=0, microsecond=0)).total_seconds()
+    day = F.floor((F.col("at") + of_day) / DAY_SECONDS)
+    days = runs.agg(F.min("start").alias("at"), F.max("end").alias("end")).where("at IS NOT NULL").select(
+        F.explode(F.sequence(day, F.floor((F.col("end") + of_day) / DAY_SECONDS))).alias("day")
+    )
+    # Every day has a mark at its beginning, when what arrived earlier still runs.
+    midnights = days.select((F.col("day") * DAY_SECONDS - of_day).alias("at"), *(F.lit(0).cast("long").alias(c) for c in totals))
+    moments = marks.unionByName(midnights).groupBy("at").agg(*(F.sum(c).alias(c) for c in totals))
+    moments = materialize(moments.withColumn("slice", F.floor(F.col("at") / SLICE_SECONDS)))
+
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row for each hour of the trace
+    carried = moments.groupBy("slice").agg(*(F.sum(c).alias(c) for c in totals)).select(
+        "slice", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"earlier_{c}") for c in totals)
+    )
+    within = Window.partitionBy("slice").orderBy("at")
+    running = moments.join(carried, "slice").select(
+        day.alias("day"), *((F.sum(c).over(within) + F.col(f"earlier_{c}")).alias(c) for c in totals)
+    )
+    peaks = running.groupBy("day").agg(*(F.max(c).alias(f"peak_{c}") for c in totals)).where("peak_instances > 0")
+    return peaks.withColumn("day", F.date_add(F.lit(epoch.date()), F.col("day").cast("int")))
+
+
+def demand_peaks_daily(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    """How large the cloud had to be on each day, from the virtual-machine instance trace."""
+    return demand_of(traces.instance_trace_audit_vm(spark, data_dir, salt))
+
+
+def groups_of_users(workload: DataFrame) -> DataFrame:
+    """How many users share the set of instance sizes they used with how many others; groups of one can be recognised.
+
+    A set of sizes is compared by its number of sizes and two hashes over them, so that no user's sizes are collected.
+    """
+    sizes = ("vcpus", "memory_mb", "root_gb")
+    used = workload.where("USER_ID <> ''").select("USER_ID", *sizes).distinct()
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), F.struct(*sizes))).alias(f"sizes_{seed}") for seed in (1, 2)]
+    profiles = used.groupBy("USER_ID").agg(F.count("*").alias("n_sizes"), *hashes)
+    groups = profiles.groupBy("n_sizes", "sizes_1", "sizes_2").agg(F.count("*").alias("group_size"))
+    return groups.groupBy("group_size").agg(F.count("*").alias("groups"), F.sum("group_size").alias("users"))
+
+
+def recognisable_users(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    """Groups of masked users of the instance trace that can't be told apart by the sizes of their instances."""
+    return groups_of_users(instance_workload(spark, data_dir, salt))
+
+
+def availability_of(machines: DataFrame) -> DataFrame:
+    """How long the machines of each rack existed in each month, and how much of that they were available.
+
+    A host's history is cut at its events. Each piece has the state that the events before it left, and the last one ends
+    with the whole trace. A machine is disabled from a DISABLE to the next ENABLE, and available before the first DISABLE.
+    """
+    rack = F.col("PROPERTIES")["rack"].cast("long")
+    events = machines.select(F.col(HOST_COLUMN).alias("host"), F.col("EVENT_TIME").alias("until"), F.col("EVENT").alias("event"), rack.alias("rack"))
+    end = events.agg(F.max("until").alias("until"))
+    events = events.where("event <> 'UPDATE'")
+    # The closing row comes after all events of its moment.
+    closing = events.select("host").distinct().join(F.broadcast(end)).selectExpr("host", "until", "'~' AS event", "NULL AS rack")
+    pieces = last_before(
+        materialize(events.unionByName(closing)), ["host"], ["until", "event"],
+        {
+            "since": F.col("until"),
+            "life": F.when(F.col("event").isin(*LIFECYCLE), F.struct("event", "rack")),
+            "status": F.when(F.col("event").isin(*STATUS), F.col("event")),
+        },
+        time_slice("until"),
+    ).where("life.event = 'CREATE' AND since < until")
+    months = F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))
+    begin, after = F.col("month").cast("timestamp_ntz"), F.add_months("month", 1).cast("timestamp_ntz")
+    monthly = pieces.select("host", "life.rack", "since", "until", "status", F.explode(months).alias("month")).withColumn(
+        "hours", seconds_between(F.greatest("since", begin), F.least("until", after)) / 3600
+    )
+    off = F.when(F.col("status") == "DISABLE", F.col("hours")).otherwise(F.lit(0.0))
+    per_host = monthly.where("hours > 0").groupBy("rack", "month", "host").agg(F.sum("hours").alias("hours"), F.sum(off).alias("off"))
+    per_rack = per_host.groupBy("rack", "month").agg(
+        F.count("*").alias("hosts"), F.sum("hours").alias("machine_hours"), F.sum("off").alias("disabled_hours")
+    )
+    available = 100 * (F.col("machine_hours") - F.col("disabled_hours")) / F.col("machine_hours")
+    return per_rack.withColumn("available_percent", available)
+
+
+def machine_availability_monthly(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    """Existence and availability of hypervisors per rack and month, from the published machine trace."""
+    return availability_of(traces.machine_trace_vm_audit(spark, data_dir, salt))
+
+
+def causes_of(changes: DataFrame) -> DataFrame:
+    """Failed steps by event and by the exception at the end of their traceback.
+
+    ``changes`` are those of action events; a step counts as its last change says. The cause is the last line that isn't
+    blank, up to its first colon.
+    """
+    blanks = F.lit(" \t\r")
+    text = F.rtrim(F.col("traceback"), F.lit(" \t\r\n"))
+    cause = F.when(text != "", F.trim(F.substring_index(F.substring_index(text, "\n", -1), ":", 1), blanks))
+    seen = changes.where("audit_event_type <> 'DELETE' AND id IS NOT NULL").withColumn("cause", cause)
+    steps = last_by(seen, ["id"], ["audit_changed_at", "audit_id"], ["event", "result", "host", "finish_time", "cause"])
+    return steps.where(F.col("result") == ERROR).groupBy("event", "cause").agg(
+        F.count("*").alias("steps"), F.count_distinct(F.nullif("host", F.lit(""))).alias("hosts"),
+        F.max("finish_time").alias("last_finish"),
+    )
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed steps of the action-event change log by cause, which the published trace leaves out."""
+    fields = ("id", "event", "result", "host", "traceback", "finish_time")
+    return causes_of(cl.changes(spark, data_dir, cl.ACTION_EVENTS, fields))
+
+
 def failures_by_machine_state(steps: DataFrame, machines: DataFrame) -> DataFrame:
     """How often steps fail per rack and state of the machine, from the two published traces.
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -129,14 +130,33 @@ ALL_CHANGE_LOGS = (
 )
 
 
-def change_log_path(data_dir: str, table: str) -> str:
-    """Location of a change-log dataset inside a data folder (``<dir>/<table>.parquet``)."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+# An exported dataset may carry the name of its database, and the capabilities that of their whole table.
+DATABASE_PREFIXES = ("", "openstack_audit.")
+FULL_NAMES = {"audit_blazar_extra_capabilities": "audit_blazar_computehost_extra_capabilities"}
+
+
+def change_log_paths(data_dir: str, table: str) -> list[str]:
+    """Where a change-log dataset may lie in a data folder, ``<dir>/<table>.parquet`` first."""
+    names = [table, *(FULL_NAMES[t] for t in (table,) if t in FULL_NAMES)]
+    return [f"{data_dir.rstrip('/')}/{prefix}{name}.parquet" for prefix in DATABASE_PREFIXES for name in names]
 
 
 def read_change_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The raw change log, envelope and JSON text, as stored."""
-    return spark.read.parquet(change_log_path(data_dir, table))
+    return find_change_log(spark, data_dir, table)[1]
+
+
+def find_change_log(spark: SparkSession, data_dir: str, table: str) -> tuple[str, DataFrame]:
+    """The path and rows of a change log, under the first of its names that exists."""
+    missing = None
+    for path in change_log_paths(data_dir, table):
+        try:
+            return path, spark.read.parquet(path)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = missing or problem
+    raise missing
 
 
 def _typed(value, name: str, kind: str):

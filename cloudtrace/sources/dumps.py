@@ -17,11 +17,13 @@ the rows of the wanted tables are read directly from the text with Spark:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cloudtrace.operators.history import last_before
+from cloudtrace.operators.history import last_before, materialize
 
 # One parenthesised tuple of an extended INSERT (quoted strings may hold parentheses, commas and escapes).
 TUPLE_PATTERN = r"\((?:[^()']++|'(?:[^'\\]++|\\.)*+')*+\)"
@@ -33,7 +35,8 @@ COLUMN_PATTERN = r"^\s+`([^`]+)`\s"
 INSERT_PATTERN = r"^INSERT INTO `([^`]+)` VALUES "
 # Trailer line written by mysqldump when a dump finished; a file without it was cut short.
 COMPLETED_PATTERN = r"^-- Dump completed"
-_BACKSLASH = "\ue000"  # placeholder for an escaped backslash while other escapes are decoded
+# Lines of a stored backup that are searched for their database and table as one piece.
+LINES_AT_ONCE = 1000
 
 
 def snapshot_catalog(
@@ -79,10 +82,16 @@ def _group_count(regex: str) -> int:
 def _unescape(quoted: Column) -> Column:
     """MySQL string literal (with quotes) -> its text."""
     body = F.regexp_extract(quoted, r"(?s)^'(.*)'\z", 1)
-    s = F.regexp_replace(body, r"\\\\", _BACKSLASH)
-    for esc, repl in (("n", "\n"), ("r", "\r"), ("t", "\t"), ("0", "\u0000"), ("Z", "\u001a"), ("b", "\b"), ("'", "'"), ('"', '"')):
-        s = F.regexp_replace(s, r"\\" + esc, repl.replace("\\", "\\\\"))
-    return F.regexp_replace(s, _BACKSLASH, r"\\")
+    escapes = (("n", "\n"), ("r", "\r"), ("t", "\t"), ("0", "\u0000"), ("Z", "\u001a"), ("b", "\b"), ("'", "'"), ('"', '"'))
+
+    def decode(part: Column) -> Column:
+        for letter, character in escapes:
+            part = F.replace(part, F.lit("\\" + letter), F.lit(character))
+        return part
+
+    # Between escaped backslashes, every backslash begins an escape.
+    decoded = F.array_join(F.transform(F.split(body, r"\\\\"), decode), "\\")
+    return F.when(body.contains("\\"), decoded).otherwise(body)
 
 
 def _field_value(token: Column) -> Column:
@@ -128,23 +137,20 @@ def _scan_context(lines: DataFrame) -> DataFrame:
     )
 
 
-def backup_readability(spark: SparkSession, paths: Sequence[str], tables: Mapping[str, Sequence[str]]) -> DataFrame:
-    """(path, readable): a backup is readable when it finished (dump trailer present) and defines every
-    wanted table. An unreadable backup is skipped as a snapshot; a present but empty table is not."""
-    scanned = _scan_context(read_dump_lines(spark, paths))
+def backup_readability(lines: DataFrame, tables: Mapping[str, Sequence[str]], any_database: bool = False) -> DataFrame:
+    """(path, readable) of the backups with any structural line: a backup is readable when it finished (dump trailer
+    present) and defines every wanted table, or with ``any_database`` all those of one database at least. An unreadable
+    backup is skipped as a snapshot; a present but empty table is not."""
+    scanned = _scan_context(lines)
     wanted_pairs = [(db, t) for db, names in tables.items() for t in names]
     for db, t in wanted_pairs:
         cond = (F.col("database") == db) & F.col("line").rlike(CREATE_PATTERN) & (F.col("table_def.name") == t)
         scanned = scanned.withColumn(f"_has_{db}_{t}", cond)
     flags = [F.max(F.col(f"_has_{db}_{t}").cast("int")).alias(f"_has_{db}_{t}") for db, t in wanted_pairs]
     per_file = scanned.groupBy("path").agg(F.max(F.col("line").rlike(COMPLETED_PATTERN).cast("int")).alias("_done"), *flags)
-    readable = F.col("_done") == 1
-    for db, t in wanted_pairs:
-        readable = readable & (F.col(f"_has_{db}_{t}") == 1)
-    files = spark.createDataFrame([(p,) for p in paths], "path string")
-    return files.join(per_file.select("path", readable.alias("readable")), "path", "left").select(
-        "path", F.coalesce(F.col("readable"), F.lit(False)).alias("readable")
-    )
+    databases = [reduce(and_, (F.col(f"_has_{db}_{t}") == 1 for t in names)) for db, names in tables.items()]
+    readable = (F.col("_done") == 1) & reduce(or_ if any_database else and_, databases)
+    return per_file.select("path", readable.alias("readable"))
 
 
 def dump_table_rows(
@@ -197,16 +203,58 @@ def rows_of_lines(lines: DataFrame, tables: Mapping[str, Sequence[str]]) -> Data
     )
 
 
-def readable_catalog(spark: SparkSession, catalog: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The catalog restricted to readable backups, with ``next_time`` recomputed over them, so that a
-    snapshot difference compares consecutive readable backups."""
+def readable_catalog(
+    spark: SparkSession, catalog: DataFrame, tables: Mapping[str, Sequence[str]], any_database: bool = False
+) -> DataFrame:
+    """The catalog restricted to readable backups (see :func:`backup_readability`), with ``next_time`` recomputed over
+    them, so that a snapshot difference compares consecutive readable backups."""
     paths = [r["path"] for r in catalog.select("path").collect()]
     if not paths:
         return catalog
-    ok = backup_readability(spark, paths, tables).where("readable").select("path")
-    kept = catalog.join(ok, "path", "inner")
-    w = Window.orderBy("snapshot_time", "path")
-    return kept.drop("next_time").withColumn("next_time", F.lead("snapshot_time").over(w))
+    return _readable(catalog, backup_readability(read_dump_lines(spark, paths), tables, any_database))
+
+
+def _readable(catalog: DataFrame, readability: DataFrame) -> DataFrame:
+    kept = catalog.drop("next_time").join(readability.where("readable").select("path"), "path")
+    return kept.withColumn("next_time", F.lead("snapshot_time").over(_series(kept)))
+
+
+def _series(catalog: DataFrame) -> WindowSpec:
+    """The order of a catalog's backups; stored backups have a series for each server."""
+    order = ("snapshot_time", "path")
+    return Window.partitionBy("server").orderBy(*order) if "server" in catalog.columns else Window.orderBy(*order)
+
+
+def stored_backups(spark: SparkSession, data_dir: str, table: str, name_regex: str = "") -> tuple[DataFrame, DataFrame]:
+    """Catalog and structural lines of SQL backups that are kept line by line in a table of the data folder.
+
+    The table has file_name, modified_at, line_id and line, and perhaps server. The catalog is like that of
+    :func:`snapshot_catalog`, with the server of each backup ('' if the table names none), whose backups are a series of
+    their own; the number ``snapshot_id`` counts within it.
+    """
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    server = F.coalesce("server", F.lit("")) if "server" in raw.columns else F.lit("")
+    raw = raw.where(F.col("file_name").rlike(f"^(?:{name_regex})")).select(
+        server.alias("server"), F.concat(server, F.lit("/"), "file_name").alias("path"), F.col("file_name").alias("name"),
+        F.col("modified_at").alias("snapshot_time"), F.col("line_id").alias("pos"), "line",
+    )
+    files = raw.groupBy("server", "path", "name", "snapshot_time").agg(F.sum(F.octet_length("line") + 1).alias("length"))
+    series = _series(files)
+    catalog = files.select(
+        F.row_number().over(series).alias("snapshot_id"), "server", "path", "name", "length", "snapshot_time",
+        F.lead("snapshot_time").over(series).alias("next_time"),
+    )
+    return catalog, structural_lines(raw.select("path", F.floor(F.col("pos") / LINES_AT_ONCE).alias("split"), "pos", "line"))
+
+
+def stored_table_rows(
+    catalog: DataFrame, lines: DataFrame, tables: Mapping[str, Sequence[str]], any_database: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The readable backups of :func:`stored_backups`, and their rows of the wanted tables, as from :func:`dump_table_scan`."""
+    readable = materialize(_readable(catalog, backup_readability(lines, tables, any_database)))
+    entries = readable.select("path", "server", "snapshot_id", "snapshot_time")
+    rows = rows_of_lines(lines.join(entries.select("path"), "path", "left_semi"), tables).join(entries, "path")
+    return readable, rows.select("server", "snapshot_id", "snapshot_time", "database", "table", "row", "values")
 
 
 def dump_table_scan(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloudtrace.operators.lookup import join_summary
-from cloudtrace.plans.instances import join_instance_action_events
+from cloudtrace.plans.instances import actions_of_instances, join_instance_action_events
 
 ROWS = 30_000
 
@@ -38,6 +38,17 @@ def test_summary_join_spreads_a_busy_key(shuffled, busy):
     assert largest_task(joined) < 3 * ROWS / 16
 
 
+def test_actions_of_a_busy_instance_are_spread(shuffled):
+    """One instance has a third of all actions; they meet its single registry row in many tasks."""
+    busy = F.when(F.col("id") % 3 == 0, F.lit("busy")).otherwise(F.concat(F.lit("i"), "id"))
+    actions = shuffled.range(ROWS).select("id", busy.alias("instance_uuid"))
+    fields = ["host", "node", "hostname", "user_id", "project_id", "vcpus", "memory_mb", "root_gb"]
+    registry = actions.groupBy(F.col("instance_uuid").alias("uuid")).agg(*(F.first(F.lit("x")).alias(f) for f in fields))
+    acted = actions_of_instances(registry, actions)
+    assert acted.count() == ROWS
+    assert largest_task(acted) < 3 * ROWS / 16
+
+
 def test_events_of_a_busy_instance_stay_spread_by_action(shuffled):
     actions = shuffled.range(3000).select(
         "id", F.when(F.col("id") % 3 == 0, F.lit("busy")).otherwise(F.concat(F.lit("i"), "id")).alias("instance_uuid")

@@ -1,13 +1,14 @@
 """SQL dump extraction and the snapshot catalog, on small dump files written by the test (all made up)."""
 
 import bz2
+import datetime as dt
 import gzip
 import json
 import os
 
 from cloudtrace.cli import run
-from cloudtrace.plans.snapshots import refine_backup_events
-from cloudtrace.sources.dumps import dump_table_scan, readable_catalog, snapshot_catalog
+from cloudtrace.plans.snapshots import refine_backup_events, refine_stored_vm_backup_events
+from cloudtrace.sources.dumps import dump_table_scan, readable_catalog, rows_of_lines, snapshot_catalog, structural_lines
 
 DUMP_A = """-- dump written by the test
 USE `nova`;
@@ -133,6 +134,54 @@ def test_long_strings_and_cut_archives(spark, tmp_path):
     assert [len(r["values"]["hypervisor_hostname"]) for r in rows] == [7 * 15000 + 6] * 2
 
 
+def _cell_dump(cells):
+    """Hypervisors by cell, as (node id, host, service's host); the made-up hosts have eight CPUs times their id."""
+    lines = []
+    for cell, rows in cells.items():
+        lines += [f"USE `{cell}`;", "CREATE TABLE `compute_nodes` (", "  `id` int(11) NOT NULL,", "  `host` varchar(255),",
+                  "  `hypervisor_hostname` varchar(255),", "  `vcpus` int(11),", "  `created_at` datetime", ") ENGINE=InnoDB;"]
+        lines += [f"INSERT INTO `compute_nodes` VALUES ({i},'{h}','{h}',{8 * i},'2016-01-01 00:00:00');" for i, h, _ in rows]
+        lines += ["CREATE TABLE `services` (", "  `id` int(11) NOT NULL,", "  `host` varchar(255),",
+                  "  `binary` varchar(255),", "  `disabled` tinyint(1),", "  `updated_at` datetime", ") ENGINE=InnoDB;"]
+        lines += [f"INSERT INTO `services` VALUES ({i},'{s}','nova-compute',0,'2016-01-01 00:00:00');" for i, _, s in rows]
+    return "\n".join([*lines, "-- Dump completed on the test day"]) + "\n"
+
+
+def test_hypervisors_of_all_cells(spark, tmp_path):
+    """A service that was left in another cell doesn't count, and neither does a cell that a backup lacks."""
+    both = {"nova": [(1, "a", "a"), (2, "b", "gone")], "nova_cell0": [(1, "c", "c"), (2, "d", "b")]}
+    dumps = [_cell_dump(both), _cell_dump({"nova": both["nova"]})]
+    for day, text in enumerate(dumps, 1):
+        _write(str(tmp_path), f"backup_2024010{day}.sql", text, "plain")
+    catalog = snapshot_catalog(spark, str(tmp_path), r"backup_(\d{8}).sql", time_format="yyyyMMdd")
+    wanted = {("a", "CREATE", "8"), ("a", "ENABLE", "8"), ("c", "CREATE", "8"), ("c", "ENABLE", "8"), ("c", "DELETE", None)}
+    events = refine_backup_events(spark, catalog, "vm").collect()
+    assert {(e.host, e.event, e.properties.get("vcpu_capability")) for e in events} == wanted
+
+    # The same backups stored line by line, by two servers that each have a series of their own.
+    rows, times = [], [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)]
+    for server in ("one", "two"):
+        for day, (time, text) in enumerate(zip(times, dumps if server == "one" else dumps[:1] * 2)):
+            text = text if server == "one" else text.replace("'a'", "'x'").replace("'c'", "'y'")
+            rows += [(len(rows) + i, server, f"b{day}.sql", time, line) for i, line in enumerate(text.splitlines())]
+    schema = "line_id long, server string, file_name string, modified_at timestamp_ntz, line string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/vm_backup_lines.parquet")
+    events = refine_stored_vm_backup_events(spark, str(tmp_path)).collect()
+    others = {(h, e, "8") for h in "xy" for e in ("CREATE", "ENABLE")}
+    assert {(e.host, e.event, e.properties.get("vcpu_capability")) for e in events} == wanted | others
+
+
+def test_text_of_dumps_is_kept_to_the_character(spark):
+    """Escapes are undone in one pass, and rare characters stay as they are."""
+    texts = ["\ue000 private", "a\\\\'b", "tail\\", "\\n is no break", "tab\there\r\n", 'say "hi"', "", "\\\\'"]
+    escape = lambda t: t.replace("\\", "\\\\").replace("'", "\\'").replace('"', '\\"').replace("\n", "\\n").replace("\r", "\\r").replace("\t", "\\t")
+    values = ",".join(f"({i},'{escape(t)}')" for i, t in enumerate(texts))
+    lines = ["USE `nova`;", "CREATE TABLE `t` (", "  `id` int(11),", "  `v` text", f"INSERT INTO `t` VALUES {values};"]
+    frame = spark.createDataFrame([("f", 0, i, line) for i, line in enumerate(lines)], "path string, split long, pos long, line string")
+    rows = rows_of_lines(structural_lines(frame), {"nova": ["t"]}).collect()
+    assert [r["values"]["v"] for r in sorted(rows, key=lambda r: r["row"]["i"])] == texts
+
+
 def _baremetal_dump(value, updated, maintenance, node_updated, lookup):
     name = "`capability_id` int(11)" if lookup else "`capability_name` varchar(255)"
     lines = [

@@ -132,22 +132,22 @@ def test_invalid_payloads_decode_to_nulls_or_fail_when_strict(spark, change_log_
 
 
 def test_numbers_and_flags_keep_their_json_type(spark, change_log_dir):
-    values = [1, True, "1", "true", 0, None, -5, "-5", "48", "48\n", 1.5, "2024-01-01T00:00:00\n"]
+    values = [1, True, "1", "true", 0, None, -5, "-5", "48", "48\n", 1.5, "2024-01-01T00:00:00\n", 48.0]
     folder = change_log_dir(
         "audit_ironic_nodes",
         [(i, "INSERT", dt.datetime(2024, 1, 1), {"id": v, "maintenance": v, "updated_at": v}) for i, v in enumerate(values)],
     )
     rows = changelog.changes(spark, folder, changelog.IRONIC_NODES).orderBy("audit_id").collect()
-    assert [r.maintenance for r in rows] == [True, True] + [False] * 10
-    assert [r.id for r in rows] == [1, None, 1, None, 0, None, -5, None, 48, None, None, None]
-    assert [r.updated_at for r in rows] == [None] * 12
+    assert [r.maintenance for r in rows] == [True, True] + [False] * 11
+    assert [r.id for r in rows] == [1, None, 1, None, 0, None, -5, None, 48, None, None, None, None]
+    assert [r.updated_at for r in rows] == [None] * 13
 
 
 def test_only_one_json_object_is_a_good_payload(spark):
-    texts = ['{"a": 1}', ' {"a": {}}\n', '{"a": 1} x', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", "[1]", "", None]
+    texts = ['{"a": 1}', ' {"a": {}}\n', '{"a": 1} x', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", "[1]", "", None, '{"a": 1, "a": 2}', '{"a": 1, "a": 2} x']
     raw = spark.createDataFrame([(i, "INSERT", dt.datetime(2024, 1, 1), t) for i, t in enumerate(texts)], "audit_id long, audit_event_type string, audit_changed_at timestamp_ntz, data string")
     rows = checked_rows(raw, "t").orderBy("audit_id").collect()
-    assert [r.bad_json for r in rows] == [False, False] + [True] * 7
+    assert [r.bad_json for r in rows] == [False, False] + [True] * 7 + [False, True]
 
 
 def test_json_text_survives_line_separators(spark):

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cloudtrace.functions.masking import masker_preset
@@ -11,6 +13,7 @@ from cloudtrace.plans.api_trace import trace_from_api_rows
 from cloudtrace.plans.relational import relational_instance_trace
 from cloudtrace.plans.snapshots import baremetal_snapshot_events_of, baremetal_snapshot_join_of
 from cloudtrace.plans.traces import multi_site_traces
+from cloudtrace.sources import changelog
 from cloudtrace.sources.api import api_flatten
 
 NONE = masker_preset("none")
@@ -73,11 +76,11 @@ def test_baremetal_snapshot_join_old_generation_inline_names(spark):
 def test_multi_site_traces_share_one_salt(spark, sf0001, tmp_path):
     out = multi_site_traces(spark, sf0001, salt="site-salt", out_dir=str(tmp_path), run_date=dt.date(2024, 5, 6))
     rows = {(r["site"], r["trace"]): r for r in out.collect()}
-    assert set(rows) == {("kvm", "instance"), ("kvm", "machine"), ("chi", "instance"), ("chi", "machine")}
+    assert set(rows) == {("vm", "instance"), ("vm", "machine"), ("baremetal", "instance"), ("baremetal", "machine")}
     assert all("_cloud_trace_2024_05_06/" in r["path"] for r in rows.values())
-    kvm_hosts = {json.loads(r["value"])["HOST_NAME (PHYSICAL)"] for r in spark.read.text(rows[("kvm", "machine")]["path"]).collect()}
-    inst_hosts = {json.loads(r["value"])["HOST_NAME (PHYSICAL)"] for r in spark.read.text(rows[("kvm", "instance")]["path"]).collect()}
-    assert kvm_hosts & inst_hosts  # the same hypervisors get the same masks in both traces
+    vm_hosts = {json.loads(r["value"])["HOST_NAME (PHYSICAL)"] for r in spark.read.text(rows[("vm", "machine")]["path"]).collect()}
+    inst_hosts = {json.loads(r["value"])["HOST_NAME (PHYSICAL)"] for r in spark.read.text(rows[("vm", "instance")]["path"]).collect()}
+    assert vm_hosts & inst_hosts  # the same hypervisors get the same masks in both traces
 
 
 def test_trace_preview(spark, sf0001):
@@ -114,9 +117,20 @@ def test_live_listing_only(spark, sf001):
 def test_cli_sites_and_validate(spark, sf0001, tmp_path):
     from cloudtrace.cli import run
 
-    out = run(["sites", "--site", f"kvm={sf0001}:vm", "--site", f"chi={sf0001}:baremetal", "--out", str(tmp_path / "sites")], spark)
+    out = run(["sites", "--site", f"kvm={sf0001}:vm", "--site", f"metal={sf0001}:baremetal", "--out", str(tmp_path / "sites")], spark)
     folders = sorted(p.name for p in (tmp_path / "sites").iterdir())
-    assert len(folders) == 2 and folders[0].startswith("chi_cloud_trace_") and folders[1].startswith("kvm_cloud_trace_")
+    assert len(folders) == 2 and folders[0].startswith("kvm_cloud_trace_") and folders[1].startswith("metal_cloud_trace_")
     q = run(["validate", "--data-dir", sf0001, "--quarantine", str(tmp_path / "q")], spark)
     assert q.endswith("/q")
     assert out.endswith("/sites")
+
+
+def test_exported_file_names(spark, change_log_dir):
+    """Datasets may be named after their database, and the capabilities after their whole table."""
+    rows = [(1, "INSERT", T, {"id": "c1", "capability_value": "v", "uuid": "u", "vcpus": 48})]
+    for name in ("openstack_audit.audit_nova_instances", "openstack_audit.audit_blazar_computehost_extra_capabilities"):
+        folder = change_log_dir(name, rows)
+    assert [r.capability_value for r in changelog.scan_changes(spark, folder, changelog.CAPABILITIES).collect()] == ["v"]
+    assert [r.uuid for r in changelog.scan_changes(spark, folder, changelog.INSTANCES).collect()] == ["u"]
+    with pytest.raises(AnalysisException, match="audit_nova_services.parquet"):
+        changelog.read_change_log(spark, folder, "audit_nova_services")
