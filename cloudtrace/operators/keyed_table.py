@@ -5,8 +5,8 @@ folder, and then adds one row for each of them to ``commits``, which says where
 fails before that leaves the table as it was, and merging the same changes again changes no row. Nothing is deleted:
 old folders can be removed once no reader needs them.
 
-One merge at a time may run on a table. A table keeps the number of buckets it was made with; choose it so that one
-bucket suits one task.
+One merge at a time may run on a table. A table keeps the number of buckets it was made with. By default that suits the first
+merge; where later ones bring far more keys, choose it so that one bucket suits one task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from cloudtrace.operators.history import materialize
 from cloudtrace.operators.state import CHANGED_AT, LAST_AUDIT_ID, changes_to_state_rows
 
 _BUCKET = "_bucket"
+# Rows of a bucket when a table is made, about.
+BUCKET_ROWS = 250_000
 _COMMITS = "version long, bucket int, buckets int, folder string"
 
 
@@ -47,12 +49,12 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
     return _rows_of(spark, path, _newest_buckets(spark, path))
 
 
-def merge_into_table(path: str, changes: DataFrame, key: str, image: Sequence[str], buckets: int = 64) -> DataFrame:
+def merge_into_table(path: str, changes: DataFrame, key: str, image: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Merge decoded changes into the table at ``path`` and return all of its rows, tombstones included."""
     spark = changes.sparkSession
     commits = _newest_buckets(spark, path)
-    buckets = commits[0].buckets if commits else buckets
     incoming = materialize(changes_to_state_rows(changes, key, image))
+    buckets = commits[0].buckets if commits else buckets or 1 + incoming.count() // BUCKET_ROWS
     columns = incoming.columns
     bucket = F.pmod(F.hash(key), F.lit(buckets)).alias(_BUCKET)
     touched = {row[0] for row in incoming.select(bucket).distinct().collect()}

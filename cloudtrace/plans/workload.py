@@ -11,6 +11,7 @@ from cloudtrace.functions.timeparse import seconds_between
 from cloudtrace.operators.dedup import last_by
 from cloudtrace.operators.history import asof_join, last_before, materialize, time_slice
 from cloudtrace.operators.refine import LIFECYCLE, STATUS
+from cloudtrace.operators.state import merged_spans
 from cloudtrace.plans import machines_vm, traces
 from cloudtrace.plans.publish import HOST_COLUMN
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
@@ -212,27 +213,60 @@ def step_failures_by_machine_state(spark: SparkSession, data_dir: str, salt: str
     return failures_by_machine_state(steps, machines)
 
 
+def _daily_use(pieces: DataFrame) -> DataFrame:
+    """Instances and vCPU hours of each host and day, of pieces of time in which an instance (uuid) is on a host.
+
+    Whole days in the middle of a piece are not listed one by one: a piece raises its host's totals on the day after it
+    begins and lowers them on the day it ends. Only the days at its ends have hours of their own.
+    """
+    first, last = F.to_date("since"), F.to_date("until")
+    midnight, next_midnight = last.cast("timestamp_ntz"), F.date_add(first, 1).cast("timestamp_ntz")
+    none, whole = F.lit(0.0), 24.0 * F.col("vcpus")
+    used = lambda start, end: F.col("vcpus") * seconds_between(start, end) / 3600
+    mark = lambda day, hours, change: F.struct(day.alias("day"), hours.alias("hours"), change.alias("change"))
+    hours = pieces.select("host", F.lit(0).alias("instances"), F.inline(
+        F.when(first == last, F.array(mark(first, used(F.col("since"), F.col("until")), none))).otherwise(F.array(
+            mark(first, used(F.col("since"), next_midnight), none), mark(F.date_add(first, 1), none, whole),
+            mark(last, used(midnight, F.col("until")), -whole),
+        ))
+    ))
+    days = pieces.select(
+        F.struct("uuid", "host").alias("tenant"), first.alias("valid_from"), F.date_sub(last, (F.col("until") == midnight).cast("int")).alias("valid_to")
+    )
+    present = merged_spans(days, "tenant").select("tenant.host", F.inline(F.array(
+        F.struct(F.lit(1).alias("instances"), F.col("valid_from").alias("day")),
+        F.struct(F.lit(-1).alias("instances"), F.date_add("valid_to", 1).alias("day")),
+    ))).select("host", "instances", "day", none.alias("hours"), none.alias("change"))
+    marks = hours.unionByName(present).groupBy("host", "day").agg(*(F.sum(c).alias(c) for c in ("instances", "hours", "change")))
+    order = Window.partitionBy("host").orderBy("day")  # one row for each day at most
+    running = marks.select(
+        "host", F.col("day").alias("start"), "hours", F.sum("instances").over(order).alias("instances"),
+        F.sum("change").over(order).alias("change"), F.date_sub(F.lead("day").over(order), 1).alias("end"),
+    ).where("instances > 0")
+    own = F.when(F.col("day") == F.col("start"), F.col("hours")).otherwise(none)
+    return running.withColumn("day", F.explode(F.sequence("start", "end"))).select(
+        "host", "day", "instances", (F.col("change") + own).alias("vcpu_hours")
+    )
+
+
 def allocation_of(instances: DataFrame, versions: DataFrame) -> DataFrame:
     """Instances, vCPU hours and utilisation of every hypervisor and day.
 
     ``instances`` are changes of instances, ``versions`` those of hypervisors. An instance occupies its node from one
     change to its next, the last one until the end of the capture, unless it is deleted. Utilisation may exceed 1.
     """
-    last = instances.agg(F.max("audit_changed_at").alias("last_change"))
-    order = Window.partitionBy("uuid").orderBy("audit_changed_at", "audit_id")
-    held = instances.where("uuid IS NOT NULL").withColumn("next_change", F.lead("audit_changed_at").over(order))
-    held = held.where("audit_event_type <> 'DELETE' AND deleted_at IS NULL").join(F.broadcast(last)).select(
-        "uuid", F.col("node").alias("host"), F.coalesce("vcpus", F.lit(0)).alias("vcpus"),
-        F.col("audit_changed_at").alias("start"), F.coalesce("next_change", "last_change").alias("end"),
-    )
-    held = held.where("start < end").join(versions.select("host").distinct(), "host", "left_semi")
-    midnight = F.col("day").cast("timestamp_ntz")
+    last = instances.agg(F.max("audit_changed_at").alias("until"))
+    occupied = (F.col("audit_event_type") != "DELETE") & F.col("deleted_at").isNull()
+    image = F.struct(F.col("node").alias("host"), F.coalesce("vcpus", F.lit(0)).alias("vcpus"), occupied.alias("occupied"))
+    changes = instances.where("uuid IS NOT NULL").select("uuid", F.col("audit_changed_at").alias("until"), "audit_id", image.alias("held"))
+    closing = changes.select("uuid").distinct().join(F.broadcast(last)).selectExpr("uuid", "until", f"{2**63 - 1} AS audit_id", "NULL AS held")
+    pieces = last_before(
+        materialize(changes.unionByName(closing)), ["uuid"], ["until", "audit_id"],
+        {"since": F.col("until"), "before": F.col("held")}, time_slice("until"),
+    ).where("before.occupied AND since < until").select("uuid", "before.host", "before.vcpus", "since", "until")
+    pieces = materialize(pieces.join(versions.select("host").distinct(), "host", "left_semi"))
+    used = _daily_use(pieces)
     next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
-    daily = held.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end")))).withColumn(
-        "hours", seconds_between(F.greatest("start", midnight), F.least("end", next_midnight)) / 3600
-    )
-    per_instance = daily.where("hours > 0").groupBy("host", "day", "uuid").agg(F.sum(F.col("vcpus") * F.col("hours")).alias("vcpu_hours"))
-    used = per_instance.groupBy("host", "day").agg(F.count("*").alias("instances"), F.sum("vcpu_hours").alias("vcpu_hours"))
     used = materialize(used.withColumn("day_end", next_midnight - F.expr("INTERVAL '0.000001' SECOND")))
     sized = asof_join(
         used, versions.withColumnRenamed("vcpus", "capacity_vcpus"), by="host", left_time="day_end", right_time="audit_time",

@@ -48,15 +48,19 @@ def apply_change_stream(
     text_capture_time: bool = False,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Start a stream that merges every new change-log file in ``change_dir`` into ``state_path``."""
+    """Start a stream that merges every new change-log file in ``change_dir`` into ``state_path``.
+
+    A table that the stream makes is divided into ``buckets``; its first batch says little about its later size.
+    """
     reader = spark.readStream.schema(change_log_schema(text_capture_time))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.parquet(change_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(state_path, decode_changes(batch, spec), key, image)
+        merge_into_table(state_path, decode_changes(batch, spec), key, image, buckets)
 
     writer = raw.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,6 +1,8 @@
 """Load and use of machines, worked out by hand on a few made-up rows."""
 
 import datetime as dt
+import random
+from collections import defaultdict
 
 from cloudtrace.plans.snapshots import baremetal_backup_rows
 from cloudtrace.plans.workload import allocation_of, failures_by_machine_state, workload_of
@@ -65,6 +67,36 @@ def test_allocation_splits_days_and_stops_at_deletion(spark):
     ]
 
 
+def test_allocation_equals_a_plain_count(spark):
+    """Random histories of made-up instances, counted hour by hour."""
+    rng, changes, end = random.Random(3), [], 24 * 30 + 7
+    for uuid in "abcdefghij":
+        hours = sorted({rng.choice([24 * rng.randrange(30), rng.randrange(end)]) for _ in range(rng.randrange(1, 9))})
+        for hour in hours:
+            kind, gone = rng.choice(["UPDATE", "UPDATE", "UPDATE", "DELETE"]), rng.random() < 0.1
+            node = rng.choice(["m", "n", "unknown", None])
+            changes.append((len(changes), kind, at(hour), uuid, node, rng.choice([1, 4, None]), at(0) if gone else None, hour))
+    changes.append((999, "DELETE", at(end), "z", "m", 1, None, end))
+    wanted = defaultdict(lambda: [set(), 0])
+    for uuid in "abcdefghij":
+        own = [c for c in changes if c[3] == uuid]
+        for change, until in zip(own, [c[7] for c in own[1:]] + [end]):
+            if change[1] != "DELETE" and not change[6] and change[4] in ("m", "n"):
+                for hour in range(change[7], until):
+                    day = wanted[change[4], at(hour).date()]
+                    day[0].add(uuid)
+                    day[1] += change[5] or 0
+    instances = spark.createDataFrame(
+        [c[:7] for c in changes],
+        "audit_id long, audit_event_type string, audit_changed_at timestamp_ntz, uuid string, node string, vcpus long, deleted_at timestamp_ntz",
+    )
+    versions = spark.createDataFrame(
+        [(1, "m", at(0), 16), (2, "n", at(0), 0)], "audit_id long, host string, audit_time timestamp_ntz, vcpus long"
+    )
+    found = {(r.host, r.day): (r.instances, r.vcpu_hours) for r in allocation_of(instances, versions).collect()}
+    assert found == {key: (len(uuids), hours) for key, (uuids, hours) in wanted.items()} and len(found) > 30
+
+
 def backup(name_column, names=()):
     """Lines of a small SQL backup."""
     tables = {
