@@ -25,7 +25,7 @@ from cloudtrace.llm.tables import dealt, numbered, stored
 from cloudtrace.session import work_dir
 
 # Text of one slice, on average.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _KEYS = "slice long, line long, docs long"
 
 
@@ -88,10 +88,12 @@ class Lines:
         solid = np.flatnonzero(~SPACE[self.data])
         first, after = np.searchsorted(solid, self.start), np.searchsorted(solid, self.end)
         self.hash = np.zeros(len(self.start), np.int64)
-        letters = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
         full = np.flatnonzero(after > first)
         begin, end = solid[first[full]], solid[after[full] - 1] + 1
-        long = letters[end] - letters[begin] >= max(1, shortest)
+        long = np.ones(len(full), bool)
+        if shortest > 1:
+            letters = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+            long = letters[end] - letters[begin] >= shortest
         lower = np.where((self.data >= 65) & (self.data <= 90), self.data + 32, self.data).astype(np.uint8)
         self.hash[full[long]] = span_hashes(lower, begin[long], end[long]).view(np.int64)
 
