@@ -143,8 +143,11 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, threshold: float
 
 
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Scores of all documents; a fifth of them, by checksum of the id, is held out from learning."""
+    """Scores of all documents; a fifth of them, by checksum of the id, is held out from learning.
+
+    Documents without an id have no label to learn from, and don't count as held out.
+    """
     docs, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     scores = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -3,13 +3,49 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudtrace.session import work_dir
 
 
+# Folders of the tables stored in the present block of ``working_tables``.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """A block that doesn't leave its intermediate tables behind.
+
+    Yields a function that deletes all tables stored in the block so far except the newest; call it when nothing but that
+    one is read any more.
+    """
+    made: list[str] = []
+
+    def clear() -> None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder in made[:-1]:
+            path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path(folder), True)
+        del made[:-1]
+
+    outer = _made.set(made)
+    try:
+        yield clear
+    finally:
+        _made.reset(outer)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, or one like it that no column has."""
+    while name.lower() in (column.lower() for column in docs.columns):
+        name += "_"
+    return name
+
+
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
@@ -17,6 +53,8 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """
     path = work_dir(table.sparkSession, purpose)
     table.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

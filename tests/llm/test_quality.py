@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cloudtrace.llm import line_rules, quality_model
@@ -75,6 +77,25 @@ def test_quality_scores_on_held_out_documents(tables):
     assert (rows.predicted == (rows.score >= 0.3)).all()
 
 
+def test_margins_equal_the_sum_over_all_pairs():
+    """The linear-time formula against every pair of features, and the features against the words they stand for."""
+    rng = np.random.default_rng(5)
+    counts, size = [1, 7, 30], 50
+    model = quality_model.FactorisationMachine(0.3, rng.normal(size=size), rng.normal(size=(size, 4)))
+    feature, value = rng.integers(0, size, sum(counts)), rng.normal(size=sum(counts))
+    first = np.cumsum(counts) - counts
+    found, _ = model.margins(first, feature, value)
+    for margin, a, n in zip(found, first, counts):
+        own = list(zip(feature[a : a + n], value[a : a + n]))
+        wanted = 0.3 + sum(model.weights[f] * v for f, v in own)
+        wanted += sum(model.factors[f] @ model.factors[g] * v * w for (f, v), (g, w) in combinations(own, 2))
+        assert abs(margin - wanted) < 1e-9
+    row, feature, value = quality_model.features_of(pa.array(["a b a", "b", None]), np.zeros(3))
+    words = [{f: v for r, f, v in zip(row, feature, value) if r == i and f < quality_model.WORD_BUCKETS} for i in range(3)]
+    assert [len(w) for w in words] == [2, 1, 0] and words[1].keys() < words[0].keys()
+    assert all(abs(v - 0.5**0.5) < 1e-6 for v in words[0].values())
+
+
 def test_odd_and_no_rows(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_chars long")
     labels = spark.createDataFrame([], "doc_id long, quality int")
