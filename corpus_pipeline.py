@@ -15,32 +15,32 @@ from cloudtrace.llm.line_rules import fit_line_field, judge_lines
 from cloudtrace.llm.packing import pack
 from cloudtrace.llm.simhash import near_duplicates
 from cloudtrace.llm.substrings import remove_repeats
-from cloudtrace.llm.tables import numbered, stored
+from cloudtrace.llm.tables import free_name, numbered, stored, working_tables
 from cloudtrace.llm.token_tables import tokenizer_file
 
-KEY = "row_key"
 
-
-def _by_key(rows: DataFrame) -> DataFrame:
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
     """Numbered texts, with the key as their doc_id."""
-    return rows.select(F.col(KEY).alias("doc_id"), "text")
+    return rows.select(F.col(key).alias("doc_id"), "text")
 
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     field = fit_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rows = numbered(docs, KEY)
-    good = judge_lines(_by_key(rows), field).where("kept").select(F.col("doc_id").alias(KEY))
-    return rows.join(good, KEY, "left_semi").select(docs.columns)
+    key = free_name(docs, "row_key")
+    rows = numbered(docs, key)
+    good = judge_lines(_by_key(rows, key), field).where("kept").select(F.col("doc_id").alias(key))
+    return rows.join(good, key, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates: the first by doc_id, one without a doc_id only if none has any."""
-    rows = numbered(docs, KEY)
-    groups = near_duplicates(_by_key(rows), shingle=4, distance=4).select(F.col("doc_id").alias(KEY), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first")
-    firsts = rows.select("doc_id", KEY).join(groups, KEY).groupBy("component_id").agg(first).select(f"first.{KEY}")
-    return rows.join(firsts, KEY, "left_semi").select(docs.columns)
+    key = free_name(docs, "row_key")
+    rows = numbered(docs, key)
+    groups = near_duplicates(_by_key(rows, key), shingle=4, distance=4).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")
+    firsts = rows.select("doc_id", key).join(groups, key).groupBy("component_id").agg(first).select(f"first.{key}")
+    return rows.join(firsts, key, "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    rows = numbered(docs, KEY)
-    leaks = find_leaks(_by_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
+    key = free_name(docs, "row_key")
+    rows = numbered(docs, key)
+    leaks = find_leaks(_by_key(rows, key), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; every stage's result is stored before the next one reads it."""
+    """Apply all stages to the documents; every stage's result is stored before the next one reads it.
+
+    What a stage stored on its way, and the result of the stage before, is deleted once its own result is there.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with working_tables(spark) as clear:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            clear()
     return docs
