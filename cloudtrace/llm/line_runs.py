@@ -105,7 +105,7 @@ def drop_common_lines(docs: DataFrame, least: int = 10, shortest: int = 1, batch
     (other lines, joined by line breaks), n_lines (before) and n_dropped.
     """
     rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row")
-    rows, _ = dealt(rows.withColumnsRenamed({"doc_id": "id", "row": "doc_id"}), SLICE_BYTES)
+    rows, _ = dealt(rows.withColumnsRenamed({"doc_id": "id", "row": "doc_id"}), SLICE_BYTES, distinct=True)
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cloudtrace.session import work_dir
 
 
+# What a row counts for beside its text, so that many empty ones fill a slice, too.
+ROW_BYTES = 8
 # Folders of the tables stored in the present block of ``working_tables``.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
@@ -63,11 +65,22 @@ def numbered(docs: DataFrame, key: str) -> DataFrame:
     return stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
 
 
-def dealt(docs: DataFrame, slice_bytes: int) -> tuple[DataFrame, int]:
+def dealt(docs: DataFrame, slice_bytes: int, distinct: bool = False) -> tuple[DataFrame, int]:
     """Deal documents by a hash of doc_id into slices of about ``slice_bytes`` of text; returns the number of slices too.
 
-    Documents without an id are dealt by their text.
+    Documents without an id are dealt by their text. If the rows of one id, or equal texts without an id, would fill a slice
+    between them, every row is dealt by a key of its own instead, so that they spread over all slices. ``distinct`` says that
+    no id repeats, which saves looking for such rows.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = math.ceil((size + 1) / slice_bytes)
-    return docs.withColumn("slice", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(slices))), slices
+    owner, size = F.coalesce("doc_id", F.xxhash64("text")), F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    sizes = docs.select(owner.alias("owner"), size.alias("size"))
+    if distinct:
+        total, repeated = sizes.agg(F.sum("size")).first()[0], None
+    else:
+        sizes = sizes.groupBy("owner").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        total, repeated = sizes.agg(F.sum("size"), F.max(F.when(F.col("n") > 1, F.col("size")))).first()
+    slices = math.ceil(((total or 0) + 1) / slice_bytes)
+    spare = free_name(docs, "row_key")
+    if (repeated or 0) > slice_bytes:
+        docs, owner = numbered(docs, spare), F.xxhash64(spare)
+    return docs.withColumn("slice", F.pmod(F.xxhash64(owner), F.lit(slices))).drop(spare), slices
