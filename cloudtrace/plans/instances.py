@@ -6,11 +6,12 @@ Plan shape:
 * actions: INSERT images, optional creation-time bounds, first image per id (same aggregate);
 * events: INSERT images with replayed copies removed by a hash ``distinct`` (a single action with a huge
   number of event rows is still spread over many tasks);
-* (instances x actions) on ``uuid``, both one narrow row per creation, then x events on the action id. The
+* (instances x actions) on ``uuid``, with the actions of an instance in lists, then x events on the action id. The
   events, by far the largest input, are shuffled once for the joins and never by instance, so a busy instance's
   events stay spread by their actions.
 
-Null keys never match in the joins.
+Null keys never match in the joins. Both are asked to merge sorted rows: Spark takes decoded change logs for far smaller
+than they are, and would broadcast whole tables through the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from cloudtrace.functions.masking import Masker, mask_column
 from cloudtrace.functions.timeparse import epoch_literal, parse_time, seconds_between
 from cloudtrace.operators.dedup import first_by
-from cloudtrace.operators.lookup import join_summary
 from cloudtrace.settings import DEFAULT_SETTINGS, TraceSettings
 from cloudtrace.sources import changelog as cl
 
@@ -101,17 +101,27 @@ def event_inserts(event_changes: DataFrame) -> DataFrame:
 def join_instance_action_events(registry: DataFrame, actions: DataFrame, events: DataFrame) -> DataFrame:
     """Inner-join instances to their actions, then to the actions' events; one row per joining event record."""
     acted = actions_of_instances(registry, actions)
-    return events.join(acted, "action_id").withColumnRenamed("instance_uuid", "uuid").select(*JOINED_EVENT_COLUMNS)
+    return events.join(acted.hint("merge"), "action_id").withColumnRenamed("instance_uuid", "uuid").select(*JOINED_EVENT_COLUMNS)
+
+
+# Actions whose ids agree in all but their last bits travel in one list.
+LIST_BITS = 10
 
 
 def actions_of_instances(registry: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each action with its instance's record; the actions of a busy instance are spread over tasks to meet it."""
+    """Each action with its instance's record.
+
+    Actions meet the record in lists of up to 2 ** LIST_BITS ids. The lists are dealt out again before they are unpacked, so
+    the actions of a busy instance are spread over tasks, and no record is copied for instances with few actions.
+    """
     inst = registry.select(
         F.col("uuid").alias("instance_uuid"),
         F.col("host").alias("instance_host"),
         "node", "hostname", "user_id", "project_id", "vcpus", "memory_mb", "root_gb",
     )
-    return join_summary(actions.select(F.col("id").alias("action_id"), "instance_uuid"), inst, "instance_uuid", ["action_id"])
+    lists = actions.groupBy("instance_uuid", F.shiftright("id", LIST_BITS).alias("_list")).agg(F.collect_list("id").alias("_ids"))
+    met = lists.join(inst.hint("merge"), "instance_uuid").repartition("instance_uuid", "_list")
+    return met.withColumn("action_id", F.explode("_ids")).drop("_list", "_ids")
 
 
 REGISTRY_FIELDS = ("uuid", "user_id", "project_id", "hostname", "host", "node", "vcpus", "memory_mb", "root_gb")

@@ -58,3 +58,8 @@ def test_machine_plans_stay_jvm_side_without_products(spark, sf0001, name):
     plan = _plan(MACHINE_JOBS[name](spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
+
+
+def test_change_logs_are_not_broadcast_to_join_them(spark, sf0001):
+    """Their estimated size says nothing about their real one, so even small ones meet by shuffles."""
+    assert "Broadcast" not in _plan(instances.instance_action_events(spark, sf0001))
