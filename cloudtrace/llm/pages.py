@@ -1,11 +1,11 @@
-"""Main text of web pages, by their markup and by what neighbouring pages share.
+"""Main text of web pages, by what neighbouring pages share and by their markup.
 
-Markup that names its purpose is settled page by page: menus, adverts, forms and the like go, and where a page
-has an ``article`` or ``main`` element, that is its text. Pages without one are paired with their neighbours in
-the order of URL paths on the same host; a longest common subsequence aligns the lines of both, and the shared lines,
-which belong to the site's template, are deleted.
+Markup that names its purpose, such as menus, adverts and forms, goes first. Then every page is paired with its
+neighbours in the order of URL paths on the same host. A longest common subsequence aligns the lines of both, and the
+shared lines, which belong to the site's template, are deleted. Articles of a site may share passages too, so where a page
+has an ``article`` or ``main`` element, the markup has the last word: what is inside stays, and the rest goes.
 
-Null and empty pages give an empty text. A page whose host has no other such page keeps all its lines, as does one without
+Null and empty pages give an empty text. A page whose host has no other page keeps all its lines, as does one without
 a URL. Fetches of one URL are one page here, and pages with equal lines are no neighbours of each other, or they would
 delete each other's text.
 """
@@ -16,14 +16,12 @@ import html
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudtrace.operators.lookup import join_summary
-
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>""",
     re.S,
@@ -55,8 +53,9 @@ _AROUND = set(
 )
 
 
-_TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
-_PAIRS = pa.schema([("url", pa.string()), ("before", pa.list_(pa.string())), ("after", pa.list_(pa.string()))])
+_BLOCKS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("blocks", pa.list_(pa.string())), ("main", pa.list_(pa.bool_()))])
+_PAIRS = pa.schema([("url", pa.string()), ("before", pa.list_(pa.int64())), ("after", pa.list_(pa.int64()))])
+_TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_shared", pa.int64())])
 _ADDRESS = r"^(?:[^/?#]*//)?([^/?#]*)([^?#]*)"  # host and path of a URL
 
 
@@ -76,6 +75,12 @@ def _headings(markup: str) -> list[str]:
 
 def blocks_of(page: str) -> list[str]:
     """Text blocks of a page in order: those of its ``article`` and ``main`` elements, or all if it has none."""
+    blocks, main = marked_blocks(page)
+    return blocks if main is None else [text for text, inside in zip(blocks, main) if inside]
+
+
+def marked_blocks(page: str) -> tuple[list[str], list[bool] | None]:
+    """All text blocks of a page in order, and which are in an ``article`` or ``main`` element, if it has any."""
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     inside, settled, at = 0, False, 0
@@ -136,12 +141,12 @@ def blocks_of(page: str) -> list[str]:
     if not dropped:
         parts.append(page[at:])
     close()
-    return [text for text, main in blocks if main or not settled]
+    return [text for text, _ in blocks], [main for _, main in blocks] if settled else None
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Positions of the lines that a longest common subsequence aligns with lines of another page."""
-    places: dict[str, list[int]] = {}
+def shared_lines(lines: list, others: list) -> set[int]:
+    """Positions of the lines, or their hashes, that a longest common subsequence aligns with those of another page."""
+    places: dict = {}
     for place, line in enumerate(others):
         places.setdefault(line, []).insert(0, place)
     ends: list[int] = []
@@ -162,49 +167,56 @@ def _neighbours(pages: Iterator[dict]) -> Iterator[dict]:
     """For each URL of pages in order, the lines of the nearest different pages of its host on both sides."""
     urls, own, before = [], None, []
     for page in chain(pages, [None]):
-        if own and page and (page["host"], page["blocks"]) == (own["host"], own["blocks"]):
+        if own and page and (page["host"], page["lines"]) == (own["host"], own["lines"]):
             urls.append(page["url"])
             continue
         same_host = own and page and page["host"] == own["host"]
-        yield from ({"url": url, "before": before, "after": page["blocks"] if same_host else []} for url in urls)
-        before = own["blocks"] if same_host else []
+        yield from ({"url": url, "before": before, "after": page["lines"] if same_host else []} for url in urls)
+        before = own["lines"] if same_host else []
         own, urls = page, [page["url"]] if page else []
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """Main text of every page; ``pages`` needs page_id, url and html. Returns page_id, url, text and n_chars.
+    """Main text of every page; ``pages`` needs page_id, url and html.
 
-    Of pages without a main element, one of each URL stands in the order of host and path. The order is dealt by ranges, so
-    one large host is spread over many tasks, and a page at the edge of a range has a neighbour on the inner side only.
+    Returns page_id, url, text, n_shared (lines that a neighbouring page has too) and n_chars. One page of each URL stands in
+    the order of host and path. The order is dealt by ranges, so one large host is spread over many tasks, and a page at the
+    edge of a range has a neighbour on the inner side only. Neighbours travel as hashes of their lines.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = pa.array([blocks_of(page.as_py() or "") for page in batch.column("html")], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), blocks], ["page_id", "url", "blocks"])
+            blocks, main = zip(*(marked_blocks(page.as_py() or "") for page in batch.column("html"))) if len(batch) else ((), ())
+            columns = [batch.column("page_id"), batch.column("url"), pa.array(blocks, _BLOCKS.types[2]), pa.array(main, _BLOCKS.types[3])]
+            yield pa.RecordBatch.from_arrays(columns, schema=_BLOCKS)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _neighbours(row for batch in batches for row in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist([row], _PAIRS)
+        rows = _neighbours(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(rows, 1000)):
+            yield pa.RecordBatch.from_pylist(some, _PAIRS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (row for batch in batches for row in batch.to_pylist()):
-            shared = shared_lines(page["blocks"], page["before"] or []) | shared_lines(page["blocks"], page["after"] or [])
-            text = "\n".join(block for i, block in enumerate(page["blocks"]) if i not in shared)
-            yield pa.RecordBatch.from_pylist([{"page_id": page["page_id"], "url": page["url"], "text": text}], _TEXTS)
-
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    settled = F.col("html").rlike(r"(?i)<(article|main)[\s>]")
-    schema = "page_id long, url string, blocks array<string>"
-    texts = pages.where(settled).mapInArrow(read, schema).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+        for batch in batches:
+            texts = []
+            for page in batch.to_pylist():
+                lines, main = page["lines"], page["main"]
+                shared = shared_lines(lines, page["before"] or []) | shared_lines(lines, page["after"] or [])
+                kept = (block for i, block in enumerate(page["blocks"]) if (i not in shared if main is None else main[i]))
+                texts.append({"page_id": page["page_id"], "url": page["url"], "text": "\n".join(kept), "n_shared": len(shared)})
+            yield pa.RecordBatch.from_pylist(texts, _TEXTS)
+
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    pages = pages.mapInArrow(read, "page_id long, url string, blocks array<string>, main array<boolean>")
+    lines = F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines")
+    one = pages.where("url IS NOT NULL").select("url", "page_id", lines)
+    one = one.groupBy("url").agg(F.min_by("lines", F.struct("page_id", "lines")).alias("lines"))
     host, path = (F.regexp_extract("url", _ADDRESS, i) for i in (1, 2))
-    others = pages.where(~settled).mapInArrow(read, schema)
-    one = others.where("url IS NOT NULL").groupBy("url").agg(F.min_by("blocks", F.struct("page_id", "blocks")).alias("blocks"))
     order = ["host", "path", "url"]
     one = one.withColumns({"host": host, "path": path}).repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = one.select("url", "host", "blocks").mapInArrow(pair, "url string, before array<string>, after array<string>")
-    compared = join_summary(others, pairs, "url", ["page_id"], "left", parts=8)
-    texts = texts.unionByName(compared.mapInArrow(compare, "page_id long, url string, text string"))
+    pairs = one.select("url", "host", "lines").mapInArrow(pair, "url string, before array<long>, after array<long>")
+    # Both sides are shuffled for the join alone, so Spark can split a URL with very many fetches.
+    compared = pages.join(pairs.hint("merge"), "url", "left").select("page_id", "url", "blocks", "main", lines, "before", "after")
+    texts = compared.mapInArrow(compare, "page_id long, url string, text string, n_shared long")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -41,6 +41,17 @@ def test_shared_lines_go(spark):
     assert len(found) == 5
 
 
+def test_pages_with_and_without_an_article_are_neighbours(spark):
+    """A page without one loses the lines it shares with articles' pages; a passage that two articles share stays."""
+    page = "<body><div>Welcome</div><article><p>{}</p><p>Same passage</p></article><div>Contact us</div>".format
+    plain = "<body><div>Welcome</div><p>two</p><div>Contact us</div>"
+    rows = [(1, "http://e.example/1", page("one")), (2, "http://e.example/2", plain), (3, "http://e.example/3", page("three")),
+            (4, "http://e.example/4", page("four"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: (r.text, r.n_shared) for r in main_text(pages).collect()}
+    assert found == {1: ("one\nSame passage", 2), 2: ("two", 2), 3: ("three\nSame passage", 3), 4: ("four\nSame passage", 3)}
+
+
 def test_comments_and_headlines_of_articles():
     page = """<article class="post comments-open"><header class="entry-header"><nav>Up</nav><h1 class="title">Big
       <i>News</i> &amp; more</h1><p>By Ann Lee</p></header><p>Text.</p><div class="post-header">Old <h2>Part</h2></div>
