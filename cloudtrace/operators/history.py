@@ -14,7 +14,9 @@ host, which sends each host's full history to a single task; one busy host then
 4. rows take the in-slice value, else the carried one.
 
 The result is exactly that of the single window (tested against it), and the plan has one shuffle of the
-event data plus shuffles of the per-slice summary, whose size is bounded by (keys x slices).
+event data plus shuffles of the per-slice summary, whose size is bounded by (keys x slices). That grows with the
+hosts, so the summary meets the rows by a merge of both and is never broadcast through the driver; the rows lie
+sorted by key and slice already.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ def last_before(
     carried = per_slice.select(
         *part, *[F.last(tmp_bucket[n], ignorenulls=True).over(w_carry).alias(tmp_carry[n]) for n in names]
     )
-    joined = within.join(carried, part, "left")
+    joined = within.join(carried.hint("merge"), part, "left")
     return joined.withColumns({n: F.coalesce(F.col(tmp_in[n]), F.col(tmp_carry[n])) for n in names}).drop(
         _SLICE, *tmp_in.values(), *tmp_carry.values()
     )

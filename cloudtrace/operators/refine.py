@@ -49,9 +49,10 @@ def trim_before_create(events: DataFrame) -> DataFrame:
     first_create = events.where(F.col("event") == "CREATE").groupBy("host").agg(
         F.min("event_time").alias("_first_create")
     )
-    # Every event name sorts at or after CREATE, so "at or after (t, CREATE)" is "time >= t".
+    # Every event name sorts at or after CREATE, so "at or after (t, CREATE)" is "time >= t". The summary grows with the
+    # hosts and is copied, which Spark's size estimate leaves out, so both sides are merged rather than broadcast.
     return (
-        join_summary(events, first_create, "host", ["event_time", "event"])
+        join_summary(events, first_create.hint("merge"), "host", ["event_time", "event"])
         .where(F.col("event_time") >= F.col("_first_create"))
         .select(*EVENT_COLUMNS)
     )

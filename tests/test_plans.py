@@ -6,6 +6,7 @@ import io
 import pytest
 
 from cloudtrace.functions.masking import masker_preset
+from cloudtrace.operators.refine import refine_events, trim_before_create
 from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, scans
 
 MASK = masker_preset("sha2-salted", "plan-salt")
@@ -63,3 +64,13 @@ def test_machine_plans_stay_jvm_side_without_products(spark, sf0001, name):
 def test_change_logs_are_not_broadcast_to_join_them(spark, sf0001):
     """Their estimated size says nothing about their real one, so even small ones meet by shuffles."""
     assert "Broadcast" not in _plan(instances.instance_action_events(spark, sf0001))
+
+
+def test_histories_of_hosts_are_not_broadcast(spark):
+    """What is known of each host, or of each of its days, grows with the cloud, so it meets the events by shuffles."""
+    events = spark.range(100).selectExpr(
+        "timestamp_ntz'2024-01-01' + make_dt_interval(id) AS event_time", "concat('h', id % 7) AS host",
+        "if(id < 7, 'CREATE', 'UPDATE') AS event", "map('rack', string(id)) AS properties",
+    )
+    assert "Broadcast" not in _plan(trim_before_create(events))
+    assert "Broadcast" not in _plan(refine_events(events))
