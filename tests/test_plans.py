@@ -6,6 +6,7 @@ import io
 import pytest
 
 from cloudtrace.functions.masking import masker_preset
+from cloudtrace.operators.history import asof_join
 from cloudtrace.operators.refine import refine_events, trim_before_create
 from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, scans
 
@@ -74,3 +75,10 @@ def test_histories_of_hosts_are_not_broadcast(spark):
     )
     assert "Broadcast" not in _plan(trim_before_create(events))
     assert "Broadcast" not in _plan(refine_events(events))
+
+
+def test_asof_join_is_not_broadcast(spark):
+    """Steps of all hosts meet the states of these by shuffles."""
+    steps = spark.range(50).selectExpr("id", "concat('h', id % 7) AS host", "timestamp_ntz'2024-01-01' + make_dt_interval(id) AS t")
+    states = steps.selectExpr("host", "t AS since", "id AS state")
+    assert "Broadcast" not in _plan(asof_join(steps, states, "host", "t", "since", "state", ["state"]))
