@@ -82,3 +82,13 @@ def test_asof_join_is_not_broadcast(spark):
     steps = spark.range(50).selectExpr("id", "concat('h', id % 7) AS host", "timestamp_ntz'2024-01-01' + make_dt_interval(id) AS t")
     states = steps.selectExpr("host", "t AS since", "id AS state")
     assert "Broadcast" not in _plan(asof_join(steps, states, "host", "t", "since", "state", ["state"]))
+
+
+TRACE_JOBS = {
+    "finished_events": instances.finished_events,
+}
+
+
+@pytest.mark.parametrize("name", sorted(TRACE_JOBS))
+def test_trace_jobs_do_not_broadcast_change_logs(spark, sf0001, name):
+    assert "Broadcast" not in _plan(TRACE_JOBS[name](spark, sf0001))
