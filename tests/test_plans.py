@@ -8,7 +8,7 @@ import pytest
 from cloudtrace.functions.masking import masker_preset
 from cloudtrace.operators.history import asof_join
 from cloudtrace.operators.refine import refine_events, trim_before_create
-from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, scans
+from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, scans, traces, workload
 
 MASK = masker_preset("sha2-salted", "plan-salt")
 
@@ -85,6 +85,7 @@ def test_asof_join_is_not_broadcast(spark):
 
 
 TRACE_JOBS = {
+    "demand_peaks_daily": lambda s, d: workload._lifetimes_of(traces.instance_trace_audit_vm(s, d, "s")),
     "finished_events": instances.finished_events,
 }
 
