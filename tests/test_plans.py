@@ -88,6 +88,7 @@ TRACE_JOBS = {
     "demand_peaks_daily": lambda s, d: workload._lifetimes_of(traces.instance_trace_audit_vm(s, d, "s")),
     "event_duration_quantiles": lambda s, d: traces.event_duration_quantiles(s, d, "s"),
     "finished_events": instances.finished_events,
+    "flavor_popularity": lambda s, d: traces.flavor_popularity(s, d, "s"),
 }
 
 
