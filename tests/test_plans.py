@@ -89,6 +89,7 @@ TRACE_JOBS = {
     "event_duration_quantiles": lambda s, d: traces.event_duration_quantiles(s, d, "s"),
     "finished_events": instances.finished_events,
     "flavor_popularity": lambda s, d: traces.flavor_popularity(s, d, "s"),
+    "instance_trace_audit_baremetal": lambda s, d: traces.instance_trace_audit_baremetal(s, d, "s"),
 }
 
 
