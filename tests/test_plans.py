@@ -90,6 +90,7 @@ TRACE_JOBS = {
     "finished_events": instances.finished_events,
     "flavor_popularity": lambda s, d: traces.flavor_popularity(s, d, "s"),
     "instance_trace_audit_baremetal": lambda s, d: traces.instance_trace_audit_baremetal(s, d, "s"),
+    "instance_trace_audit_vm": lambda s, d: traces.instance_trace_audit_vm(s, d, "s"),
 }
 
 
