@@ -8,7 +8,7 @@ import pytest
 from cloudtrace.functions.masking import masker_preset
 from cloudtrace.operators.history import asof_join
 from cloudtrace.operators.refine import refine_events, trim_before_create
-from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, scans, traces, workload
+from cloudtrace.plans import analysis, current, instances, machines_baremetal, machines_vm, publish, scans, traces, workload
 
 MASK = masker_preset("sha2-salted", "plan-salt")
 
@@ -91,6 +91,7 @@ TRACE_JOBS = {
     "flavor_popularity": lambda s, d: traces.flavor_popularity(s, d, "s"),
     "instance_trace_audit_baremetal": lambda s, d: traces.instance_trace_audit_baremetal(s, d, "s"),
     "instance_trace_audit_vm": lambda s, d: traces.instance_trace_audit_vm(s, d, "s"),
+    "csv": lambda s, d: publish.instance_trace_csv_table(instances.instance_trace_audit(s, d, "vm", MASK), "vm"),
 }
 
 
