@@ -95,6 +95,7 @@ TRACE_JOBS = {
     "instance_trace_preview": lambda s, d: traces.instance_trace_preview(s, d, "s"),
     "instance_workload": lambda s, d: workload.instance_workload(s, d, "s"),
     "union_cells": lambda s, d: traces.union_cells(s, d, {"a": d, "b": d}, "s"),
+    "recognisable_users": lambda s, d: workload.recognisable_users(s, d, "s"),
 }
 
 
