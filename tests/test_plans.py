@@ -96,6 +96,7 @@ TRACE_JOBS = {
     "instance_workload": lambda s, d: workload.instance_workload(s, d, "s"),
     "union_cells": lambda s, d: traces.union_cells(s, d, {"a": d, "b": d}, "s"),
     "recognisable_users": lambda s, d: workload.recognisable_users(s, d, "s"),
+    "distinct_users_monthly": lambda s, d: traces.distinct_users_monthly(s, d, "s"),
 }
 
 
