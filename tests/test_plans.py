@@ -92,6 +92,7 @@ TRACE_JOBS = {
     "instance_trace_audit_baremetal": lambda s, d: traces.instance_trace_audit_baremetal(s, d, "s"),
     "instance_trace_audit_vm": lambda s, d: traces.instance_trace_audit_vm(s, d, "s"),
     "csv": lambda s, d: publish.instance_trace_csv_table(instances.instance_trace_audit(s, d, "vm", MASK), "vm"),
+    "jsonl": lambda s, d: publish.instance_trace_lines(instances.instance_trace_audit(s, d, "vm", MASK), "vm"),
     "instance_trace_preview": lambda s, d: traces.instance_trace_preview(s, d, "s"),
     "instance_workload": lambda s, d: workload.instance_workload(s, d, "s"),
     "union_cells": lambda s, d: traces.union_cells(s, d, {"a": d, "b": d}, "s"),
